@@ -11,33 +11,28 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class DateLayout:
-    """One accepted layout: a display name, a full-match regex and the group order of (Y, m, d)."""
+    """One accepted layout: a display name, a full-match shape pattern and the Spark date pattern."""
 
     name: str
     pattern: str
-    year_group: int
-    month_group: int
-    day_group: int
+    spark_format: str
 
 
 # The five accepted release-date layouts, tried in this order; the first that yields a real
 # calendar date wins. Y is four digits, m and d one or two digits.
 RELEASE_DATE_LAYOUTS = (
-    DateLayout("Y-m-d", r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$", 1, 2, 3),
-    DateLayout("d/m/Y", r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", 3, 2, 1),
-    DateLayout("m/d/Y", r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", 3, 1, 2),
-    DateLayout("d-m-Y", r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$", 3, 2, 1),
-    DateLayout("Y/m/d", r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})$", 1, 2, 3),
+    DateLayout("Y-m-d", r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$", "yyyy-M-d"),
+    DateLayout("d/m/Y", r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}$", "d/M/yyyy"),
+    DateLayout("m/d/Y", r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}$", "M/d/yyyy"),
+    DateLayout("d-m-Y", r"^[0-9]{1,2}-[0-9]{1,2}-(?!0000)[0-9]{4}$", "d-M-yyyy"),
+    DateLayout("Y/m/d", r"^(?!0000)[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$", "yyyy/M/d"),
 )
 
 
 def _layout_candidate(raw: Column, layout: DateLayout) -> Column:
-    y = F.regexp_extract(raw, layout.pattern, layout.year_group)
-    m = F.regexp_extract(raw, layout.pattern, layout.month_group)
-    d = F.regexp_extract(raw, layout.pattern, layout.day_group)
-    iso = F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
-    # Year 0000 does not exist in the proleptic calendar used by the feed producers.
-    return F.when(raw.rlike(layout.pattern) & (y != F.lit("0000")), F.try_to_date(iso, "yyyy-MM-dd"))
+    # The pattern fixes the digit counts (Spark's parser alone would also take "2023-001-05" or
+    # a five-digit year, and year 0000); the parser then rejects dates that do not exist.
+    return F.when(raw.rlike(layout.pattern), F.try_to_date(raw, layout.spark_format))
 
 
 def parse_date_layouts(raw: Column, layouts=RELEASE_DATE_LAYOUTS) -> Column:

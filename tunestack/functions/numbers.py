@@ -33,8 +33,8 @@ _MIN_NORMAL = 2.2250738585072014e-308
 
 
 def ascii_digits(text: Column) -> Column:
-    """Replace every Unicode decimal digit with its ASCII digit."""
-    return F.translate(text, _UNICODE_DIGITS, _ASCII_EQUIVALENTS)
+    """Replace every Unicode decimal digit with its ASCII digit (pure-ASCII text is returned as is)."""
+    return F.when(text.rlike(r"[^\x00-\x7f]"), F.translate(text, _UNICODE_DIGITS, _ASCII_EQUIVALENTS)).otherwise(text)
 
 
 def float_literal_text(stripped: Column) -> Column:

@@ -14,8 +14,13 @@ _EDGE_WS = f"^{_CLASS}+|{_CLASS}+$"
 
 
 def strip_ws(col: Column) -> Column:
-    """Remove leading and trailing Unicode whitespace (tabs, newlines, NBSP, ...). NULL stays NULL."""
-    return F.regexp_replace(col, _EDGE_WS, "")
+    """Remove leading and trailing Unicode whitespace (tabs, newlines, NBSP, ...). NULL stays NULL.
+
+    Most values have no edge whitespace, so only the first and last characters are tested before
+    running the (position-scanning) strip pattern.
+    """
+    edges = F.concat(F.left(col, F.lit(1)), F.right(col, F.lit(1)))
+    return F.when(edges.rlike(_CLASS), F.regexp_replace(col, _EDGE_WS, "")).otherwise(col)
 
 
 def stripped_or_empty(col: Column) -> Column:

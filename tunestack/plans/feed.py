@@ -16,7 +16,7 @@ from tunestack.functions.dates import timestamp_lit
 from tunestack.operators.validation import failed_checks, join_messages
 from tunestack.plans import rules
 from tunestack.plans.schema import FEED_COLUMNS, STAGED_TYPES
-from tunestack.session import materialize
+from tunestack.session import materialize, spread_for_cpu
 
 FAILED_COL = "failed_checks"
 
@@ -66,7 +66,7 @@ def validate_materialized(df: DataFrame, run_ts: _dt.datetime, with_failed_check
     into each downstream filter or aggregate (which would evaluate the rules again and exceed
     the generated-code size limits).
     """
-    return materialize(validate(df, run_ts, with_failed_checks))
+    return materialize(validate(spread_for_cpu(df), run_ts, with_failed_checks))
 
 
 def with_iso_release_date(annotated: DataFrame) -> DataFrame:
@@ -132,3 +132,12 @@ def reason_counts(annotated: DataFrame, by: str = "drop_file") -> DataFrame:
 def numeric_literal(col_name: str):
     """Normalized numeric literal of a feed column (NULL when not numeric)."""
     return numbers.float_literal_text(text.stripped_or_empty(F.col(col_name)))
+
+
+FILE_LINEAGE = ("drop_file", "line_no", "landed_at")
+
+
+def valid_typed_rows(feed_rows: DataFrame, run_ts: _dt.datetime, lineage: tuple[str, ...] = FILE_LINEAGE) -> DataFrame:
+    """Valid feed records, typed as in staging, keeping their file lineage columns."""
+    annotated = validate_materialized(feed_rows, run_ts)
+    return stage(cleansed(annotated, lineage), run_ts, lineage).drop("_loaded_at")

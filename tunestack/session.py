@@ -62,11 +62,25 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Eagerly checkpoint ``df`` into the shared checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
-    Reliable checkpoints survive executor loss (unlike local checkpoints) and are read back as
-    a plain scan.
+    This cuts lineage like a reliable checkpoint (it survives executor loss, unlike a local
+    checkpoint) but computes the rows only once and lets later readers prune columns.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_work_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over all cores when the scan yields fewer partitions than cores.
+
+    Row validation is CPU-bound regex work. Large inputs already arrive in many splits and are
+    left alone (no shuffle); a small table stored as one file would otherwise run on one core.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -1,0 +1,48 @@
+"""A folder of immutable table versions: each merge writes a new version, readers take the latest.
+
+Writing a complete new version and only then treating it as current keeps a failed or repeated
+run from leaving a half-written table, and never overwrites data that is being read.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class VersionedTable:
+    """Versions live in ``<path>/version=<n>``; a version is committed once Spark wrote ``_SUCCESS``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+    def versions(self) -> list[int]:
+        fs, root, jvm = self._fs()
+        if not fs.exists(root):
+            return []
+        out = []
+        for st in fs.listStatus(root):
+            name = st.getPath().getName()
+            if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                out.append(int(name.split("=", 1)[1]))
+        return sorted(out)
+
+    def latest(self) -> DataFrame | None:
+        v = self.versions()
+        return self.spark.read.parquet(f"{self.path}/version={v[-1]}") if v else None
+
+    def commit(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the next version and return it read back."""
+        fs, root, jvm = self._fs()
+        taken = []
+        if fs.exists(root):
+            taken = [int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(root)
+                     if s.getPath().getName().startswith("version=")]
+        n = max(taken, default=0) + 1
+        df.write.mode("errorifexists").parquet(f"{self.path}/version={n}")
+        return self.spark.read.parquet(f"{self.path}/version={n}")
