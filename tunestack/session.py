@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as _dt
-import os
 import tempfile
 import uuid
 
@@ -55,11 +54,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, never-before-used folder under :func:`checkpoint_root` for one run's outputs."""
-    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """A fresh, never-before-used folder path under :func:`checkpoint_root` for one run's outputs.
+
+    The folder is not created; the first write creates it.
+    """
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
@@ -69,7 +68,7 @@ def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
     checkpoint) but computes the rows only once and lets later readers prune columns.
     """
     path = new_work_dir(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
