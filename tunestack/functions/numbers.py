@@ -13,7 +13,7 @@ import unicodedata
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Every non-ASCII Unicode decimal digit (category Nd) and the ASCII digit it stands for,
@@ -27,6 +27,7 @@ _DIGITPART = r"[0-9](?:_?[0-9])*"
 _NUMBER = rf"(?:{_DIGITPART}(?:\.(?:{_DIGITPART})?)?|\.{_DIGITPART})"
 FLOAT_LITERAL = rf"^(?:[+-]?{_NUMBER}(?:[eE][+-]?{_DIGITPART})?|[+-]?(?i:inf|infinity|nan))$"
 ASCII_INTEGER = r"^[+-]?[0-9]+$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(?:\.[0-9]*)?$"
 ASCII_DECIMAL = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 
 _MIN_NORMAL = 2.2250738585072014e-308
@@ -44,45 +45,41 @@ def float_literal_text(stripped: Column) -> Column:
     the literal pattern ('' when it does not match), underscores dropped, '' turned into NULL.
     """
     whole = F.regexp_extract(ascii_digits(stripped), FLOAT_LITERAL, 0)
-    return F.nullif(F.regexp_replace(whole, "_", ""), F.lit(""))
+    general = F.nullif(F.regexp_replace(whole, "_", ""), F.lit(""))
+    # Fast path: a plain ASCII decimal (the usual case) is already its own normalized literal.
+    return F.when(stripped.rlike(PLAIN_DECIMAL), stripped).otherwise(general)
 
 
 def float_value(literal: Column) -> Column:
     """Double value of a normalized literal (as returned by :func:`float_literal_text`).
 
-    A signed ``nan`` is read as ``nan``; the input appears once in the expression tree.
+    The direct cast handles everything but a signed ``nan``, which is read as ``nan``.
     """
-    return F.regexp_replace(literal, r"^[+-](?=(?i)nan$)", "").try_cast("double")
+    signed_nan = F.lower(literal).isin("+nan", "-nan")
+    return F.coalesce(literal.try_cast("double"), F.when(signed_nan, F.lit(float("nan"))))
 
 
 def _strip_zeros(digits: Column) -> Column:
     return F.regexp_replace(digits, r"^0+|0+$", "")
 
 
-def add_float_reprs(df: DataFrame, specs: Sequence[tuple[str, str, Column, str]]) -> DataFrame:
-    """Add shortest round-trip renderings (``150.0``, ``-1e-05``, ``1e+16``, ``nan``, ``inf``).
+def float_reprs(items: Sequence[tuple[str, Column, Column, Column]]) -> Column:
+    """``map<name, text>``: shortest round-trip renderings (``150.0``, ``-1e-05``, ``1e+16``, ``nan``).
 
-    ``specs`` holds ``(literal_col, value_col, when, out_col)``: ``literal_col`` is a normalized
-    literal from :func:`float_literal_text`, ``value_col`` its double value, and the rendering is
-    computed only where ``when`` holds (elsewhere ``out_col`` is NULL), so valid rows pay nothing.
+    ``items`` holds ``(name, literal, value, when)``: a normalized literal from
+    :func:`float_literal_text`, its double value, and the condition under which the value must be
+    rendered (typically "fails its rule"). Only those entries are rendered, inside array
+    lambdas, so a valid row pays for an empty array and the generated code stays small.
 
-    When the literal has at most 15 significant digits and a normal magnitude, its own digits are
-    the shortest form and are used directly; other values use the digits of the JVM's
-    double-to-text conversion. The work is split over several projections so that each
-    intermediate value is computed once per row.
+    When the literal has at most 15 significant digits and a normal magnitude, its own digits
+    are the shortest form; other values use the digits of the JVM's double-to-text conversion.
     """
-    cols = list(df.columns)
-    stage = df
-    tmp = []
-
-    def t(out: str, name: str) -> str:
-        n = f"__{out}_{name}"
-        tmp.append(n)
-        return n
-
-    exprs = []
-    for lit_c, val_c, when, out in specs:
-        lit, v = F.col(lit_c), F.col(val_c)
+    arr = F.array(*[F.struct(F.lit(n).alias("name"), lit.alias("lit"), v.alias("v"), w.alias("w"))
+                    for n, lit, v, w in items])
+    todo = F.filter(arr, lambda x: F.coalesce(x["w"], F.lit(False)))
+
+    def first(x):
+        lit, v = x["lit"], x["v"]
         unsigned = F.regexp_replace(lit, r"^[+-]", "")
         sig_len = F.length(_strip_zeros(F.regexp_replace(F.regexp_extract(unsigned, r"^([0-9.]*)", 1), r"\.", "")))
         use_text = (sig_len <= 15) & (F.abs(v) >= F.lit(_MIN_NORMAL)) & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf")))
@@ -92,34 +89,28 @@ def add_float_reprs(df: DataFrame, specs: Sequence[tuple[str, str, Column, str]]
             .when(v == F.lit(float("-inf")), F.lit("-inf"))
             .when(v == F.lit(0.0), F.when(lit.startswith("-"), F.lit("-0.0")).otherwise(F.lit("0.0")))
         )
-        exprs += [
-            F.when(when, special).alias(t(out, "special")),
-            F.when(when & special.isNull(), F.when(use_text, unsigned).otherwise(F.abs(v).cast("string"))).alias(t(out, "src")),
-            (v < F.lit(0.0)).alias(t(out, "neg")),
-        ]
-    stage = stage.select(*cols, *exprs)
-    exprs = []
-    for _, _, _, out in specs:
-        src = F.col(f"__{out}_src")
-        mant = F.regexp_extract(src, r"^([0-9]*\.?[0-9]*)", 1)
-        exprs += [
-            F.regexp_extract(mant, r"^([0-9]*)", 1).alias(t(out, "int")),
-            F.concat(F.regexp_extract(mant, r"^([0-9]*)", 1), F.regexp_extract(mant, r"\.([0-9]*)$", 1)).alias(t(out, "digits")),
-            F.coalesce(F.regexp_extract(src, r"[eE]([+-]?[0-9]+)$", 1).try_cast("int"), F.lit(0)).alias(t(out, "exp")),
-        ]
-    stage = stage.select("*", *exprs)
-    exprs = []
-    for _, _, _, out in specs:
-        digits = F.col(f"__{out}_digits")
-        lead = F.length(digits) - F.length(F.regexp_replace(digits, r"^0+", ""))
-        exprs += [
-            _strip_zeros(digits).alias(t(out, "sig")),
-            (F.length(F.col(f"__{out}_int")) - F.lit(1) - lead + F.col(f"__{out}_exp")).alias(t(out, "e")),
-        ]
-    stage = stage.select("*", *exprs)
-    exprs = []
-    for _, _, _, out in specs:
-        sig, e = F.col(f"__{out}_sig"), F.col(f"__{out}_e")
+        src = F.when(use_text, unsigned).otherwise(F.abs(v).cast("string"))
+        return F.struct(x["name"].alias("name"), special.alias("special"), src.alias("src"), (v < F.lit(0.0)).alias("neg"))
+
+    def second(x):
+        mant = F.regexp_extract(x["src"], r"^([0-9]*\.?[0-9]*)", 1)
+        return F.struct(
+            x["name"].alias("name"), x["special"].alias("special"), x["neg"].alias("neg"),
+            F.regexp_extract(mant, r"^([0-9]*)", 1).alias("int"),
+            F.concat(F.regexp_extract(mant, r"^([0-9]*)", 1), F.regexp_extract(mant, r"\.([0-9]*)$", 1)).alias("digits"),
+            F.coalesce(F.regexp_extract(x["src"], r"[eE]([+-]?[0-9]+)$", 1).try_cast("int"), F.lit(0)).alias("exp"),
+        )
+
+    def third(x):
+        lead = F.length(x["digits"]) - F.length(F.regexp_replace(x["digits"], r"^0+", ""))
+        return F.struct(
+            x["name"].alias("name"), x["special"].alias("special"), x["neg"].alias("neg"),
+            _strip_zeros(x["digits"]).alias("sig"),
+            (F.length(x["int"]) - F.lit(1) - lead + x["exp"]).alias("e"),
+        )
+
+    def fourth(x):
+        sig, e = x["sig"], x["e"]
         rest = F.substring(sig, e + F.lit(2), F.lit(1 << 20))
         fixed_pos = F.concat(F.rpad(sig, e + F.lit(1), F.lit("0")), F.lit("."),
                              F.when(rest == F.lit(""), F.lit("0")).otherwise(rest))
@@ -127,15 +118,14 @@ def add_float_reprs(df: DataFrame, specs: Sequence[tuple[str, str, Column, str]]
         sci = F.concat(
             F.substring(sig, 1, 1),
             F.when(F.length(sig) > 1, F.concat(F.lit("."), F.substring(sig, F.lit(2), F.lit(1 << 20)))).otherwise(F.lit("")),
-            F.lit("e"),
-            F.when(e < 0, F.lit("-")).otherwise(F.lit("+")),
-            F.lpad(F.abs(e).cast("string"), 2, "0"),
+            F.lit("e"), F.when(e < 0, F.lit("-")).otherwise(F.lit("+")), F.lpad(F.abs(e).cast("string"), 2, "0"),
         )
         body = F.when((e >= 0) & (e < 16), fixed_pos).when((e < 0) & (e >= -4), fixed_neg).otherwise(sci)
-        rendered = F.concat(F.when(F.col(f"__{out}_neg"), F.lit("-")).otherwise(F.lit("")), body)
-        exprs.append(F.coalesce(F.col(f"__{out}_special"), F.when(F.col(f"__{out}_src").isNotNull(), rendered)).alias(out))
-    stage = stage.select("*", *exprs)
-    return stage.drop(*tmp)
+        rendered = F.concat(F.when(x["neg"], F.lit("-")).otherwise(F.lit("")), body)
+        return F.struct(x["name"].alias("key"), F.coalesce(x["special"], rendered).alias("value"))
+
+    staged = F.transform(F.transform(F.transform(F.transform(todo, first), second), third), fourth)
+    return F.map_from_entries(staged)
 
 
 def fits_integer(stripped: Column, spark_type: str) -> Column:

@@ -9,18 +9,17 @@ from pyspark.sql import functions as F
 # (Unicode White_Space plus the four ASCII information separators 0x1C-0x1F).
 WHITESPACE_CODEPOINTS = tuple(c for c in range(0x110000) if chr(c).isspace())
 
-_CLASS = "[" + "".join(f"\\x{{{c:x}}}" for c in WHITESPACE_CODEPOINTS) + "]"
-_EDGE_WS = f"^{_CLASS}+|{_CLASS}+$"
+
+
+WHITESPACE_CHARS = "".join(chr(c) for c in WHITESPACE_CODEPOINTS)
 
 
 def strip_ws(col: Column) -> Column:
     """Remove leading and trailing Unicode whitespace (tabs, newlines, NBSP, ...). NULL stays NULL.
 
-    Most values have no edge whitespace, so only the first and last characters are tested before
-    running the (position-scanning) strip pattern.
+    Uses Spark's native character-set trim (no regular expression per row).
     """
-    edges = F.concat(F.left(col, F.lit(1)), F.right(col, F.lit(1)))
-    return F.when(edges.rlike(_CLASS), F.regexp_replace(col, _EDGE_WS, "")).otherwise(col)
+    return F.btrim(col, F.lit(WHITESPACE_CHARS))
 
 
 def stripped_or_empty(col: Column) -> Column:

@@ -24,9 +24,14 @@ class RuleCheck:
 
 
 def join_messages(messages: Sequence[Column], sep: str = "; ") -> Column:
-    """Join the non-NULL messages in order; NULL when every message is NULL."""
-    arr = F.array_compact(F.array(*messages))
-    return F.when(F.size(arr) > 0, F.array_join(arr, sep))
+    """Join the non-NULL messages in order; NULL when every message is NULL.
+
+    The array filter is a higher-order function, which Spark evaluates outside whole-stage code
+    generation: a projection holding dozens of rule messages then compiles into small split
+    methods instead of one huge fused method that the JIT would refuse to compile.
+    """
+    joined = F.array_join(F.filter(F.array(*messages), lambda m: m.isNotNull()), sep)
+    return F.nullif(joined, F.lit(""))
 
 
 def failed_checks(checks: Sequence[RuleCheck]) -> Column:
@@ -37,7 +42,7 @@ def failed_checks(checks: Sequence[RuleCheck]) -> Column:
             for c in checks
         ]
     )
-    return F.array_compact(tagged)
+    return F.filter(tagged, lambda t: t.isNotNull())
 
 
 def quarantine_split(annotated: DataFrame, valid_col: str = "is_valid") -> tuple[DataFrame, DataFrame]:

@@ -19,6 +19,7 @@ from tunestack.plans.schema import FEED_COLUMNS, STAGED_TYPES
 from tunestack.session import materialize, spread_for_cpu
 
 FAILED_COL = "failed_checks"
+FAILED_TYPE = "array<struct<column:string,check:string>>"
 
 
 def validate(df: DataFrame, run_ts: _dt.datetime, with_failed_checks: bool = False) -> DataFrame:
@@ -31,28 +32,21 @@ def validate(df: DataFrame, run_ts: _dt.datetime, with_failed_checks: bool = Fal
     rules is added as well.
     """
     today = dates.utc_date_of(run_ts)
-    prepared = rules.prepare(df)
+    prepared = rules.prepare(df).select("*", rules.passes(today).alias("is_valid"))
     base = rules.base_checks(today)
     fit = rules.type_fit_checks()
-    # Materialize each rule's message once; the reason and the failure list both read them.
-    msgs = prepared.select(
-        *df.columns, rules.DATE_COL, rules.passes(today).alias("is_valid"),
-        *[c.message.alias(f"__b{i}") for i, c in enumerate(base)],
-        *[c.message.alias(f"__f{i}") for i, c in enumerate(fit)],
-    )
-    base_reason = join_messages([F.col(f"__b{i}") for i in range(len(base))])
-    fit_reason = join_messages([F.col(f"__f{i}") for i in range(len(fit))])
-    with_base = msgs.select("*", base_reason.alias("__base"))
+    valid = F.col("is_valid")
+    # Messages are built only for rejected rows; type fit is reported only when no other rule failed.
+    reason = F.when(~valid, F.coalesce(join_messages([c.message for c in base]), join_messages([c.message for c in fit])))
     extra = []
     if with_failed_checks:
-        named = [rules.RuleCheck(c.column, c.check, F.col(f"__b{i}")) for i, c in enumerate(base)]
-        named += [rules.RuleCheck(c.column, c.check, F.when(F.col("__base").isNull(), F.col(f"__f{i}")))
-                  for i, c in enumerate(fit)]
-        extra = [failed_checks(named).alias(FAILED_COL)]
-    return with_base.select(
+        no_base = join_messages([c.message for c in base]).isNull()
+        named = list(base) + [rules.RuleCheck(c.column, c.check, F.when(no_base, c.message)) for c in fit]
+        extra = [F.when(~valid, failed_checks(named)).otherwise(F.array().cast(FAILED_TYPE)).alias(FAILED_COL)]
+    return prepared.select(
         *df.columns,
         F.coalesce(F.date_format(F.col(rules.DATE_COL), "yyyy-MM-dd"), F.col("release_date")).alias("release_date_iso"),
-        F.coalesce(F.col("__base"), fit_reason).alias("error_reason"),
+        reason.alias("error_reason"),
         "is_valid",
         *extra,
     )

@@ -93,8 +93,7 @@ def val(c: str) -> str:
     return f"__v_{c}"
 
 
-def rep(c: str) -> str:
-    return f"__r_{c}"
+REPRS_COL = "__reprs"
 
 
 DATE_COL = "__date"
@@ -108,10 +107,11 @@ def prepare(df: DataFrame) -> DataFrame:
     literals = [numbers.float_literal_text(F.col(s(c))).alias(lit_(c)) for c in NUMERIC_COLUMNS]
     step2 = step1.select("*", *literals, dates.parse_date_layouts(F.col(s("release_date"))).alias(DATE_COL))
     values = [numbers.float_value(F.col(lit_(c))).alias(val(c)) for c in NUMERIC_COLUMNS]
-    step3 = step2.select("*", *values)
-    specs = [(lit_(r.column), val(r.column), F.col(lit_(r.column)).isNotNull() & r.fails(F.col(val(r.column))), rep(r.column))
+    fails = [(F.col(lit_(r.column)).isNotNull() & r.fails(F.col(val(r.column)))).alias(f"__x_{r.column}")
              for r in NUMERIC_RULES]
-    return numbers.add_float_reprs(step3, specs)
+    step3 = step2.select("*", *values).select("*", *fails)
+    items = [(r.column, F.col(lit_(r.column)), F.col(val(r.column)), F.col(f"__x_{r.column}")) for r in NUMERIC_RULES]
+    return step3.select("*", numbers.float_reprs(items).alias(REPRS_COL))
 
 
 def helper_columns(df: DataFrame) -> list[str]:
@@ -141,9 +141,11 @@ def date_checks(today: _dt.date) -> list[RuleCheck]:
 def numeric_checks() -> list[RuleCheck]:
     out = []
     for r in NUMERIC_RULES:
-        lit_c, shown = F.col(lit_(r.column)), F.col(rep(r.column))
+        lit_c = F.col(lit_(r.column))
+        shown = F.element_at(F.col(REPRS_COL), F.lit(r.column))
         out.append(RuleCheck(r.column, "not_numeric", F.when(lit_c.isNull(), F.lit(f"{r.column} is not numeric"))))
-        out.append(RuleCheck(r.column, "range", F.when(shown.isNotNull(), F.concat(F.lit(f"{r.column} {r.stem}: "), shown))))
+        out.append(RuleCheck(r.column, "range",
+                             F.when(F.col(f"__x_{r.column}"), F.concat(F.lit(f"{r.column} {r.stem}: "), shown))))
     return out
 
 
