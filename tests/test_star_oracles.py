@@ -13,7 +13,7 @@ STAR_QUERIES = [
     "country_top_artists", "label_stream_share", "artist_catalog_summary", "fact_null_id_counts",
     "tracks_without_album", "explicit_share_by_genre", "album_most_streamed_version",
     "album_attribute_conflicts", "album_key_collisions", "artist_fk_match_rate", "layer_row_counts",
-    "top_tracks", "top_artists_report", "genre_trend_report",
+    "top_tracks", "top_artists_report", "genre_trend_report", "artist_release_cadence",
 ]
 CHECK_QUERIES = [
     "check_null_track_ids", "check_duplicate_track_ids", "check_duplicate_stream_keys",

@@ -222,3 +222,9 @@ def album_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyed.join(counts, "album_id", "left_semi").groupBy("album_id").agg(
         F.count(F.lit(1)).alias("pairs"), F.sort_array(F.collect_list("name")).alias("names"))
 
+
+
+def artist_release_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per artist: number of distinct release dates, first/last release and median gap in days."""
+    _, artists, _, fact = _star(spark, tables_dir)
+    return marts.artist_release_cadence(fact, artists)

@@ -145,3 +145,25 @@ def genre_trend_report(monthly: DataFrame, k: int = 20) -> DataFrame:
     )
     order = [F.col("release_month").desc_nulls_first(), F.col("total_streams").desc_nulls_first(), F.col("genre").asc_nulls_last()]
     return top_k(rows, order, k).drop("release_month")
+
+
+def artist_release_cadence(fact: DataFrame, artists: DataFrame) -> DataFrame:
+    """Per artist: distinct release dates, first and last, and the exact median gap in days.
+
+    Gaps are taken between consecutive distinct release dates of the artist; the window runs
+    over one row per (artist, date), and the median uses bucketed exact selection.
+    """
+    from pyspark.sql import Window
+
+    from tunestack.operators.stats import exact_medians
+
+    dates = fact.filter(F.col("artist_id").isNotNull() & F.col("release_date").isNotNull()) \
+        .select("artist_id", "release_date").distinct()
+    w = Window.partitionBy("artist_id").orderBy("release_date")
+    gaps = dates.withColumn("gap", F.datediff("release_date", F.lag("release_date").over(w)))
+    summary = dates.groupBy("artist_id").agg(
+        F.count(F.lit(1)).alias("releases"), F.min("release_date").alias("first_release"),
+        F.max("release_date").alias("last_release"))
+    median_gap = exact_medians(gaps.filter(F.col("gap").isNotNull()), "artist_id", "gap", "median_gap_days")
+    return summary.join(median_gap, "artist_id", "left").join(artists.select("artist_id", "artist_name"), "artist_id") \
+        .select("artist_id", "artist_name", "releases", "first_release", "last_release", "median_gap_days")
