@@ -32,24 +32,25 @@ def validate(df: DataFrame, run_ts: _dt.datetime, with_failed_checks: bool = Fal
     rules is added as well.
     """
     today = dates.utc_date_of(run_ts)
-    prepared = rules.prepare(df).select("*", rules.passes(today).alias("is_valid"))
+    is_valid, iso, reason, failed = rules.cached_columns(("validate", today, with_failed_checks),
+                                                          lambda: _validation_columns(today, with_failed_checks))
+    prepared = rules.prepare(df).select("*", is_valid)
+    return prepared.select(*df.columns, iso, reason, "is_valid", *failed)
+
+
+def _validation_columns(today: _dt.date, with_failed_checks: bool):
     base = rules.base_checks(today)
     fit = rules.type_fit_checks()
     valid = F.col("is_valid")
     # Messages are built only for rejected rows; type fit is reported only when no other rule failed.
     reason = F.when(~valid, F.coalesce(join_messages([c.message for c in base]), join_messages([c.message for c in fit])))
-    extra = []
+    failed = []
     if with_failed_checks:
         no_base = join_messages([c.message for c in base]).isNull()
         named = list(base) + [rules.RuleCheck(c.column, c.check, F.when(no_base, c.message)) for c in fit]
-        extra = [F.when(~valid, failed_checks(named)).otherwise(F.array().cast(FAILED_TYPE)).alias(FAILED_COL)]
-    return prepared.select(
-        *df.columns,
-        F.coalesce(F.date_format(F.col(rules.DATE_COL), "yyyy-MM-dd"), F.col("release_date")).alias("release_date_iso"),
-        reason.alias("error_reason"),
-        "is_valid",
-        *extra,
-    )
+        failed = [F.when(~valid, failed_checks(named)).otherwise(F.array().cast(FAILED_TYPE)).alias(FAILED_COL)]
+    iso = F.coalesce(F.date_format(F.col(rules.DATE_COL), "yyyy-MM-dd"), F.col("release_date")).alias("release_date_iso")
+    return rules.passes(today).alias("is_valid"), iso, reason.alias("error_reason"), failed
 
 
 def validate_materialized(df: DataFrame, run_ts: _dt.datetime, with_failed_checks: bool = False) -> DataFrame:

@@ -80,6 +80,22 @@ TYPE_FIT_ORDER = (
 
 MIN_RELEASE_YEAR = 1900
 
+_COLUMN_CACHE: dict = {}
+
+
+def cached_columns(key, build):
+    """Build a rule expression once per Spark context and reuse it.
+
+    Rule Columns are plain expression trees over column names, so they can be shared by every
+    DataFrame of a session; building them costs thousands of calls into the JVM.
+    """
+    from pyspark import SparkContext
+
+    k = (id(SparkContext._active_spark_context), key)
+    if k not in _COLUMN_CACHE:
+        _COLUMN_CACHE[k] = build()
+    return _COLUMN_CACHE[k]
+
 # Helper column names added by :func:`prepare`.
 def s(c: str) -> str:
     return f"__s_{c}"
@@ -99,19 +115,26 @@ REPRS_COL = "__reprs"
 DATE_COL = "__date"
 
 
-def prepare(df: DataFrame) -> DataFrame:
-    """Add stripped text, parsed numbers and the parsed date as helper columns (one pass)."""
+def _prepare_columns():
     stripped = [text.stripped_or_empty(F.col(c)).alias(s(c)) for c in
                 ("track_id", "track_name", "artist_name", "release_date", "explicit") + NUMERIC_COLUMNS]
-    step1 = df.select("*", *stripped)
     literals = [numbers.float_literal_text(F.col(s(c))).alias(lit_(c)) for c in NUMERIC_COLUMNS]
-    step2 = step1.select("*", *literals, dates.parse_date_layouts(F.col(s("release_date"))).alias(DATE_COL))
+    date = dates.parse_date_layouts(F.col(s("release_date"))).alias(DATE_COL)
     values = [numbers.float_value(F.col(lit_(c))).alias(val(c)) for c in NUMERIC_COLUMNS]
     fails = [(F.col(lit_(r.column)).isNotNull() & r.fails(F.col(val(r.column)))).alias(f"__x_{r.column}")
              for r in NUMERIC_RULES]
-    step3 = step2.select("*", *values).select("*", *fails)
     items = [(r.column, F.col(lit_(r.column)), F.col(val(r.column)), F.col(f"__x_{r.column}")) for r in NUMERIC_RULES]
-    return step3.select("*", numbers.float_reprs(items).alias(REPRS_COL))
+    reprs = numbers.float_reprs(items).alias(REPRS_COL)
+    return stripped, literals, date, values, fails, reprs
+
+
+def prepare(df: DataFrame) -> DataFrame:
+    """Add stripped text, parsed numbers, the parsed date and failure renderings as helper columns."""
+    stripped, literals, date, values, fails, reprs = cached_columns("prepare", _prepare_columns)
+    step1 = df.select("*", *stripped)
+    step2 = step1.select("*", *literals, date)
+    step3 = step2.select("*", *values).select("*", *fails)
+    return step3.select("*", reprs)
 
 
 def helper_columns(df: DataFrame) -> list[str]:
