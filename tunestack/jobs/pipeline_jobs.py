@@ -10,7 +10,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tunestack.plans import feed, pipeline, star
 from tunestack.plans.schema import FEED_COLUMNS, FACT_COLUMNS

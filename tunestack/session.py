@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: Run time used when a job is not given one: the pinned business run of the sample feed.
 DEFAULT_RUN_TS = _dt.datetime(2026, 1, 1, 0, 0, 0, tzinfo=_dt.timezone.utc)
@@ -81,5 +82,7 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        # Hash on every column: deterministic placement (safe to recompute after a lost task)
+        # without the extra local sort that round-robin repartitioning performs.
+        return df.repartition(cores, *[F.col(c) for c in df.columns])
     return df
