@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tunestack.operators import quality
 from tunestack.plans import checks, feed, marts, star
 from tunestack.plans.schema import FEED_COLUMNS, TYPED_VIEW_COLUMNS
+from tunestack.session import materialize
 from tunestack.sources.sinks import Warehouse, write_partitions_by_file
 
 STAGING_TABLE = "stg_spotify_tracks"
@@ -87,42 +88,63 @@ DAILY_REPORT_SCHEMA = (
 GATE_COLUMNS = ("null_track_ids", "duplicate_track_ids", "invalid_duration", "invalid_popularity", "invalid_danceability")
 
 
+def gate_counts_per_file(staged: DataFrame) -> DataFrame:
+    """The five counting gate checks for every file's staged rows, in one grouped pass.
+
+    Equal to running each check on a staging table holding one file's rows; duplicate track ids
+    are counted per (file, track) first, so no file's rows are gathered in one place.
+    """
+    preds = checks.check_predicates()
+    counts = staged.groupBy("drop_file").agg(
+        F.count(F.lit(1)).alias("staged_rows"),
+        *[F.count_if(preds[c]).alias(c) for c in GATE_COLUMNS if c != "duplicate_track_ids"])
+    dups = staged.groupBy("drop_file", "track_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1) \
+        .groupBy("drop_file").agg(F.count(F.lit(1)).alias("duplicate_track_ids"))
+    return counts.join(dups, "drop_file", "left").fillna(0, ["duplicate_track_ids"])
+
+
 def daily_runs(spark: SparkSession, drops: DataFrame, feed_rows: DataFrame, wh: Warehouse, areas: DailyRunAreas,
                run_ts: _dt.datetime) -> DataFrame:
     """Run the daily job for every landed file, one file at a time in landing order.
 
-    Per file: write its cleansed rows and its rejects (under its run date), replace the staging
-    table, run the gate, and only when the gate passes rebuild star and marts and archive the
-    raw file. A failed gate leaves every built table as it was.
+    Per file: its cleansed rows and its rejects (under its run date) are written, the staging
+    table is replaced with its typed valid rows, the gate runs, and only when the gate passes are
+    star and marts rebuilt and the raw file archived. A failed gate leaves every built table as
+    it was.
 
-    All files are validated in one pass first (materialized, split by file); each run then reads
-    only its own file's slice.
+    Work that does not depend on earlier files runs once for all of them: validation (one
+    materialized pass), the cleansed and dead-letter writes (one write each, one partition per
+    file) and the gate counts (one grouped pass). The sequential loop only replaces staging,
+    rebuilds after a passing gate and archives.
     """
     wh.ensure()
     annotated = feed.validate_materialized(feed_rows, run_ts)
-    order = drops.select("drop_file", "run_date", "landed_at").orderBy("landed_at", "drop_file").collect()
     dated = annotated.join(drops.select("drop_file", "run_date"), "drop_file")
+    write_partitions_by_file(feed.cleansed(dated, ("run_date", "drop_file", "line_no")), areas.cleansed, ["run_date", "drop_file"])
+    write_partitions_by_file(feed.rejected(dated, run_ts, ("run_date", "drop_file", "line_no")), areas.rejected,
+                             ["run_date", "drop_file"])
+    staged_all = materialize(feed.stage(feed.cleansed(annotated, ("drop_file",)), run_ts, ("drop_file",)), "staged_by_file")
+    totals = {r["drop_file"]: (int(r["total"]), int(r["valid"])) for r in
+              annotated.groupBy("drop_file").agg(F.count(F.lit(1)).alias("total"), F.count_if("is_valid").alias("valid")).collect()}
+    gates = {r["drop_file"]: r for r in gate_counts_per_file(staged_all).collect()}
+    order = drops.select("drop_file", "run_date", "landed_at").orderBy("landed_at", "drop_file").collect()
     report = []
     for f in order:
-        mine = dated.filter(F.col("drop_file") == f["drop_file"])
-        counts = mine.agg(F.count(F.lit(1)).alias("total"), F.count_if("is_valid").alias("valid")).collect()[0]
-        total, valid = int(counts["total"]), int(counts["valid"])
-        clean = feed.cleansed(mine, ("drop_file", "line_no"))
-        write_partitions_by_file(clean.withColumn("run_date", F.lit(f["run_date"])), areas.cleansed, ["run_date", "drop_file"])
-        bad = feed.rejected(mine, run_ts, ("drop_file", "line_no")).withColumn("run_date", F.lit(f["run_date"]))
-        if total - valid:
-            write_partitions_by_file(bad, areas.rejected, ["run_date", "drop_file"])
-        staged = wh.replace_table(feed.stage(feed.cleansed(mine), run_ts), wh.silver, STAGING_TABLE)
+        name = f["drop_file"]
+        total, valid = totals.get(name, (0, 0))
+        wh.replace_table(staged_all.filter(F.col("drop_file") == name).drop("drop_file"), wh.silver, STAGING_TABLE)
+        g = gates.get(name)
+        actuals = {c: (int(g[c]) if g is not None else 0) for c in GATE_COLUMNS}
+        actuals["row_count_match"] = int(g["staged_rows"]) if g is not None else 0
         gate = checks.staging_checks(valid)
-        actuals = quality.measure_checks(staged, gate)
         failed = quality.first_failure(gate, actuals)
         if failed is None:
             typed = wh.replace_view(wh.silver, "stg_tracks_typed", typed_view_sql(wh.silver))
-            for name, df in build_star(typed, run_ts).items():
-                wh.replace_table(df, wh.silver if name in SILVER_TABLES else wh.gold, name)
+            for tname, df in build_star(typed, run_ts).items():
+                wh.replace_table(df, wh.silver if tname in SILVER_TABLES else wh.gold, tname)
             if total:
-                raw = mine.select("drop_file", "line_no", *FEED_COLUMNS).withColumn("run_date", F.lit(f["run_date"]))
+                raw = dated.filter(F.col("drop_file") == name).select("run_date", "drop_file", "line_no", *FEED_COLUMNS)
                 write_partitions_by_file(raw, areas.archive, ["run_date", "drop_file"])
-        report.append((f["drop_file"], f["run_date"], total, valid, total - valid,
+        report.append((name, f["run_date"], total, valid, total - valid,
                        *[actuals[c] for c in GATE_COLUMNS], failed is None, None if failed is None else failed.name))
     return spark.createDataFrame(report, DAILY_REPORT_SCHEMA)
