@@ -82,7 +82,7 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        # Hash on every column: deterministic placement (safe to recompute after a lost task)
+        # Hash on the columns: deterministic placement (safe to recompute after a lost task)
         # without the extra local sort that round-robin repartitioning performs.
         return df.repartition(cores, *[F.col(c) for c in df.columns])
     return df
