@@ -68,3 +68,15 @@ def test_made_up_file_with_quotes_newlines_and_bom(spark):
     assert rows[5]["track_name"] is None and rows[5]["label"] == ''
     heads = csv_lines.headers(cleaned).collect()[0]
     assert heads["has_bom"] and heads["header"] == ["track_id", "track_name", "label"]
+
+
+def test_scan_csv_files_from_disk(spark, tmp_path):
+    # Made-up feed files on disk: one with a BOM, CRLF endings and a quoted newline, one with swapped columns.
+    (tmp_path / "a.csv").write_bytes('﻿track_id,track_name,label\r\nt1,"two\r\nlines",L1\r\nt2,plain,L2\r\n'.encode())
+    (tmp_path / "b.csv").write_text("track_name,track_id,label\nname b,t3,L3\nshort\n")
+    bound = csv_lines.scan_csv_files(spark, str(tmp_path), ["track_id", "track_name", "label"], optional_last="label")
+    rows = {(r["file_name"].rsplit("/", 1)[-1], r["record_no"]): r for r in bound.collect()}
+    assert rows[("a.csv", 1)]["track_name"] == "two\nlines" and rows[("a.csv", 1)]["accepted"]
+    assert rows[("a.csv", 2)]["track_id"] == "t2"
+    assert rows[("b.csv", 1)]["track_id"] == "t3" and rows[("b.csv", 1)]["track_name"] == "name b"
+    assert not rows[("b.csv", 2)]["accepted"]

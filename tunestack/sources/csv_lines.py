@@ -94,3 +94,27 @@ def bind_by_header(recs: DataFrame, heads: DataFrame, columns: Sequence[str], op
     ]
     return joined.select("file_name", F.col("record_no").cast("bigint"), "record", n_fields.cast("int").alias("field_count"),
                          n_head.cast("int").alias("expected_count"), accepted.alias("accepted"), *bound)
+
+
+def read_lines(spark, path: str) -> DataFrame:
+    """Physical lines of the text files under ``path`` as (file_name, line_no, text).
+
+    Files are read in splits by Spark's text source. A row's position comes from
+    ``monotonically_increasing_id`` (split index in the high bits, row index within the split in
+    the low bits), which is deterministic for a given file layout; line numbers are then a
+    blocked running count per file with one block per split, so no file is held by one task.
+    """
+    raw = spark.read.text(path).select(
+        F.input_file_name().alias("file_name"), F.col("value").alias("text"),
+        F.monotonically_increasing_id().alias("__pos"), F.lit(1).alias("__one"))
+    numbered = running_sum(raw, ["file_name"], "__pos", "__one", "line_no", block_rows=1 << 33)
+    return numbered.select("file_name", F.col("line_no").cast("bigint"), "text")
+
+
+def scan_csv_files(spark, path: str, columns: Sequence[str], optional_last: str | None = None) -> DataFrame:
+    """Header CSV files under ``path`` parsed record by record and bound to each file's header by name.
+
+    Returns the bound records with ``accepted`` telling whether the field count fits the header.
+    """
+    cleaned = clean_lines(read_lines(spark, path))
+    return bind_by_header(records(cleaned), headers(cleaned), columns, optional_last)
