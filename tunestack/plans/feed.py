@@ -61,7 +61,8 @@ def validate_materialized(df: DataFrame, run_ts: _dt.datetime, with_failed_check
     into each downstream filter or aggregate (which would evaluate the rules again and exceed
     the generated-code size limits).
     """
-    return materialize(validate(spread_for_cpu(df), run_ts, with_failed_checks))
+    # Stored split by validity: each side of the quarantine reads only its own files.
+    return materialize(validate(spread_for_cpu(df), run_ts, with_failed_checks), "validated", ("is_valid",))
 
 
 def with_iso_release_date(annotated: DataFrame) -> DataFrame:

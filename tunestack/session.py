@@ -62,15 +62,20 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
+def materialize(df: DataFrame, name: str = "materialized", partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
     This cuts lineage like a reliable checkpoint (it survives executor loss, unlike a local
-    checkpoint) but computes the rows only once and lets later readers prune columns.
+    checkpoint) but computes the rows only once and lets later readers prune columns. With
+    ``partition_by``, filters on those columns become partition pruning when read back.
     """
     path = new_work_dir(df.sparkSession, name)
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    # Reading with the written schema keeps partition columns' types (no type inference from paths).
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def spread_for_cpu(df: DataFrame) -> DataFrame:
