@@ -1,4 +1,4 @@
-"""A plain-Python restatement of the feed row rules, used as the brute-force reference in tests.
+"""A plain-Python restatement of the feed row rules, used as the brute-force check in tests.
 
 It works one record at a time with Python's own ``float``, ``repr`` and ``datetime``; the library
 does the same work as Spark Column expressions.

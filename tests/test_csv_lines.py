@@ -14,7 +14,7 @@ from tunestack.plans.schema import FEED_COLUMNS
 from tunestack.sources import csv_lines
 
 
-def _reference(path: str):
+def _csv_module_parse(path: str):
     by_file = defaultdict(list)
     for r in pq.read_table(path).to_pylist():
         by_file[r["file_name"]].append((r["line_no"], r["text"]))
@@ -39,7 +39,7 @@ def _reference(path: str):
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 def test_scan_and_quarantine_match_csv_module(spark, data_root, folder):
     tables = f"{data_root}/{folder}"
-    accepted, malformed, _ = _reference(f"{tables}/feed_lines.parquet")
+    accepted, malformed, _ = _csv_module_parse(f"{tables}/feed_lines.parquet")
     got = {(r["file_name"], r["record_no"]): tuple(r[c] for c in FEED_COLUMNS)
            for r in file_jobs.feed_file_scan(spark, tables).collect()}
     bad = {(r["file_name"], r["record_no"]): (r["field_count"], r["expected_count"])

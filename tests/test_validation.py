@@ -1,4 +1,4 @@
-"""Row validation against the plain-Python reference, on whole sample tables and made-up rows."""
+"""Row validation against a plain-Python restatement of the rules, on whole sample tables and made-up rows."""
 
 from __future__ import annotations
 
@@ -108,7 +108,7 @@ def test_staged_values_of_made_up_rows(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
-def test_whole_feed_matches_reference(spark, data_root, folder):
+def test_whole_feed_matches_plain_python(spark, data_root, folder):
     tables = f"{data_root}/{folder}"
     got = {(r["drop_file"], r["line_no"]): (r["error_reason"], r["release_date_iso"])
            for r in validation_jobs.validate_track_rows(spark, tables).collect()}
@@ -132,7 +132,7 @@ def test_split_and_counts_are_whole(spark, data_root, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_reason_counts_match_reference(spark, data_root, folder):
+def test_reason_counts_match_plain_python(spark, data_root, folder):
     tables = f"{data_root}/{folder}"
     records = pq.read_table(f"{tables}/track_feed.parquet").to_pylist()
     expected_fail = 0

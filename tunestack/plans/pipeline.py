@@ -14,7 +14,7 @@ from tunestack.plans.schema import FEED_COLUMNS, TYPED_VIEW_COLUMNS
 from tunestack.session import materialize
 from tunestack.sources.sinks import Warehouse, write_partitions_by_file
 
-STAGING_TABLE = "stg_spotify_tracks"
+STAGING_TABLE = "stg_tracks"
 
 
 def typed_view_sql(db: str) -> str:
