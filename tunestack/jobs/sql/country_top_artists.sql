@@ -1,43 +1,46 @@
 -- Top ten artists by streams per country, ties at the cut kept.
-WITH typed AS (
-    SELECT track_id, track_name, artist_name, album_name, release_date, genre, duration_ms,
-           CASE WHEN duration_ms IS NOT NULL
-                THEN CAST(sign(duration_ms) * ((2 * abs(duration_ms) * 100 + 60000) // 120000) AS DOUBLE) / 100 END AS duration_min,
-           popularity, danceability, energy, key, loudness, mode, instrumentalness, tempo, stream_count,
-           country, explicit, label,
-           CAST(date_trunc('month', release_date) AS DATE) AS release_month,
-           CAST(year(release_date) AS INTEGER) AS release_year
-    FROM staged_tracks
-),
-dim_artist AS (
-    SELECT md5(artist_name) AS artist_id, artist_name
-    FROM (SELECT DISTINCT artist_name FROM typed WHERE artist_name IS NOT NULL)
-),
-dim_album AS (
-    SELECT md5(concat_ws('-', album_name, coalesce(artist_name, '_dbt_utils_surrogate_key_null_'))) AS album_id,
-           md5(coalesce(artist_name, '_dbt_utils_surrogate_key_null_')) AS artist_id,
-           album_name, artist_name, label, genre, release_date, CAST(year(release_date) AS INTEGER) AS release_year
-    FROM (
-        SELECT DISTINCT ON (album_name, artist_name) album_name, artist_name, label, genre, release_date
-        FROM typed WHERE album_name IS NOT NULL
-        ORDER BY album_name, artist_name, release_date ASC NULLS LAST, label ASC NULLS LAST, genre ASC NULLS LAST
-    )
-),
-fact AS (
-    SELECT md5(concat_ws('-', coalesce(t.track_id, '_dbt_utils_surrogate_key_null_'),
-                              coalesce(t.country, '_dbt_utils_surrogate_key_null_'))) AS stream_id,
-           t.track_id, a.artist_id, b.album_id, t.track_name, t.country, t.genre, t.explicit,
-           t.danceability, t.energy, t.key, t.loudness, t.mode, t.instrumentalness, t.tempo,
-           t.duration_ms, t.duration_min, t.popularity, t.stream_count, t.release_date,
-           t.release_month, t.release_year, TIMESTAMPTZ '2026-01-01 00:00:00+00' AS loaded_at
-    FROM typed t
-    LEFT JOIN dim_artist a ON t.artist_name = a.artist_name
-    LEFT JOIN dim_album b ON t.album_name = b.album_name AND t.artist_name = b.artist_name
-),
-per AS (
-    SELECT f.country, a.artist_name, sum(f.stream_count) AS total_streams, count(DISTINCT f.track_id) AS track_count
-    FROM fact f JOIN dim_artist a ON f.artist_id = a.artist_id
-    WHERE f.country IS NOT NULL GROUP BY 1, 2
-),
-ranked AS (SELECT *, rank() OVER (PARTITION BY country ORDER BY total_streams DESC NULLS FIRST) AS rank FROM per)
-SELECT * FROM ranked WHERE rank <= 10
+SELECT * REPLACE (CAST(total_streams AS DECIMAL(20,0)) AS total_streams)
+FROM (
+    WITH typed AS (
+        SELECT track_id, track_name, artist_name, album_name, release_date, genre, duration_ms,
+               CASE WHEN duration_ms IS NOT NULL
+                    THEN CAST(sign(duration_ms) * ((2 * abs(duration_ms) * 100 + 60000) // 120000) AS DOUBLE) / 100 END AS duration_min,
+               popularity, danceability, energy, key, loudness, mode, instrumentalness, tempo, stream_count,
+               country, explicit, label,
+               CAST(date_trunc('month', release_date) AS DATE) AS release_month,
+               CAST(year(release_date) AS INTEGER) AS release_year
+        FROM staged_tracks
+    ),
+    dim_artist AS (
+        SELECT md5(artist_name) AS artist_id, artist_name
+        FROM (SELECT DISTINCT artist_name FROM typed WHERE artist_name IS NOT NULL)
+    ),
+    dim_album AS (
+        SELECT md5(concat_ws('-', album_name, coalesce(artist_name, '_dbt_utils_surrogate_key_null_'))) AS album_id,
+               md5(coalesce(artist_name, '_dbt_utils_surrogate_key_null_')) AS artist_id,
+               album_name, artist_name, label, genre, release_date, CAST(year(release_date) AS INTEGER) AS release_year
+        FROM (
+            SELECT DISTINCT ON (album_name, artist_name) album_name, artist_name, label, genre, release_date
+            FROM typed WHERE album_name IS NOT NULL
+            ORDER BY album_name, artist_name, release_date ASC NULLS LAST, label ASC NULLS LAST, genre ASC NULLS LAST
+        )
+    ),
+    fact AS (
+        SELECT md5(concat_ws('-', coalesce(t.track_id, '_dbt_utils_surrogate_key_null_'),
+                                  coalesce(t.country, '_dbt_utils_surrogate_key_null_'))) AS stream_id,
+               t.track_id, a.artist_id, b.album_id, t.track_name, t.country, t.genre, t.explicit,
+               t.danceability, t.energy, t.key, t.loudness, t.mode, t.instrumentalness, t.tempo,
+               t.duration_ms, t.duration_min, t.popularity, t.stream_count, t.release_date,
+               t.release_month, t.release_year, TIMESTAMPTZ '2026-01-01 00:00:00+00' AS loaded_at
+        FROM typed t
+        LEFT JOIN dim_artist a ON t.artist_name = a.artist_name
+        LEFT JOIN dim_album b ON t.album_name = b.album_name AND t.artist_name = b.artist_name
+    ),
+    per AS (
+        SELECT f.country, a.artist_name, sum(f.stream_count) AS total_streams, count(DISTINCT f.track_id) AS track_count
+        FROM fact f JOIN dim_artist a ON f.artist_id = a.artist_id
+        WHERE f.country IS NOT NULL GROUP BY 1, 2
+    ),
+    ranked AS (SELECT *, rank() OVER (PARTITION BY country ORDER BY total_streams DESC NULLS FIRST) AS rank FROM per)
+    SELECT * FROM ranked WHERE rank <= 10
+)

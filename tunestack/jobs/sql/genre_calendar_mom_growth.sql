@@ -1,54 +1,57 @@
 -- Genre growth against the true previous calendar month, gaps filled with 0.
-WITH typed AS (
-    SELECT track_id, track_name, artist_name, album_name, release_date, genre, duration_ms,
-           CASE WHEN duration_ms IS NOT NULL
-                THEN CAST(sign(duration_ms) * ((2 * abs(duration_ms) * 100 + 60000) // 120000) AS DOUBLE) / 100 END AS duration_min,
-           popularity, danceability, energy, key, loudness, mode, instrumentalness, tempo, stream_count,
-           country, explicit, label,
-           CAST(date_trunc('month', release_date) AS DATE) AS release_month,
-           CAST(year(release_date) AS INTEGER) AS release_year
-    FROM staged_tracks
-),
-dim_artist AS (
-    SELECT md5(artist_name) AS artist_id, artist_name
-    FROM (SELECT DISTINCT artist_name FROM typed WHERE artist_name IS NOT NULL)
-),
-dim_album AS (
-    SELECT md5(concat_ws('-', album_name, coalesce(artist_name, '_dbt_utils_surrogate_key_null_'))) AS album_id,
-           md5(coalesce(artist_name, '_dbt_utils_surrogate_key_null_')) AS artist_id,
-           album_name, artist_name, label, genre, release_date, CAST(year(release_date) AS INTEGER) AS release_year
-    FROM (
-        SELECT DISTINCT ON (album_name, artist_name) album_name, artist_name, label, genre, release_date
-        FROM typed WHERE album_name IS NOT NULL
-        ORDER BY album_name, artist_name, release_date ASC NULLS LAST, label ASC NULLS LAST, genre ASC NULLS LAST
+SELECT * REPLACE (CAST(total_streams AS DECIMAL(20,0)) AS total_streams, CAST(prev_streams AS DECIMAL(20,0)) AS prev_streams, CAST(growth_pct AS DECIMAL(28,2)) AS growth_pct)
+FROM (
+    WITH typed AS (
+        SELECT track_id, track_name, artist_name, album_name, release_date, genre, duration_ms,
+               CASE WHEN duration_ms IS NOT NULL
+                    THEN CAST(sign(duration_ms) * ((2 * abs(duration_ms) * 100 + 60000) // 120000) AS DOUBLE) / 100 END AS duration_min,
+               popularity, danceability, energy, key, loudness, mode, instrumentalness, tempo, stream_count,
+               country, explicit, label,
+               CAST(date_trunc('month', release_date) AS DATE) AS release_month,
+               CAST(year(release_date) AS INTEGER) AS release_year
+        FROM staged_tracks
+    ),
+    dim_artist AS (
+        SELECT md5(artist_name) AS artist_id, artist_name
+        FROM (SELECT DISTINCT artist_name FROM typed WHERE artist_name IS NOT NULL)
+    ),
+    dim_album AS (
+        SELECT md5(concat_ws('-', album_name, coalesce(artist_name, '_dbt_utils_surrogate_key_null_'))) AS album_id,
+               md5(coalesce(artist_name, '_dbt_utils_surrogate_key_null_')) AS artist_id,
+               album_name, artist_name, label, genre, release_date, CAST(year(release_date) AS INTEGER) AS release_year
+        FROM (
+            SELECT DISTINCT ON (album_name, artist_name) album_name, artist_name, label, genre, release_date
+            FROM typed WHERE album_name IS NOT NULL
+            ORDER BY album_name, artist_name, release_date ASC NULLS LAST, label ASC NULLS LAST, genre ASC NULLS LAST
+        )
+    ),
+    fact AS (
+        SELECT md5(concat_ws('-', coalesce(t.track_id, '_dbt_utils_surrogate_key_null_'),
+                                  coalesce(t.country, '_dbt_utils_surrogate_key_null_'))) AS stream_id,
+               t.track_id, a.artist_id, b.album_id, t.track_name, t.country, t.genre, t.explicit,
+               t.danceability, t.energy, t.key, t.loudness, t.mode, t.instrumentalness, t.tempo,
+               t.duration_ms, t.duration_min, t.popularity, t.stream_count, t.release_date,
+               t.release_month, t.release_year, TIMESTAMPTZ '2026-01-01 00:00:00+00' AS loaded_at
+        FROM typed t
+        LEFT JOIN dim_artist a ON t.artist_name = a.artist_name
+        LEFT JOIN dim_album b ON t.album_name = b.album_name AND t.artist_name = b.artist_name
+    ),
+    totals AS (
+        SELECT genre, release_month, sum(stream_count) AS total_streams
+        FROM fact WHERE genre IS NOT NULL AND release_month IS NOT NULL GROUP BY 1, 2
+    ),
+    bounds AS (SELECT genre, min(release_month) AS lo, max(release_month) AS hi FROM totals GROUP BY 1),
+    months AS (
+        SELECT genre, CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS release_month FROM bounds
+    ),
+    filled AS (
+        SELECT m.genre, m.release_month, coalesce(t.total_streams, 0) AS total_streams
+        FROM months m LEFT JOIN totals t ON m.genre = t.genre AND m.release_month = t.release_month
+    ),
+    prevs AS (
+        SELECT *, lag(total_streams) OVER (PARTITION BY genre ORDER BY release_month) AS prev FROM filled
     )
-),
-fact AS (
-    SELECT md5(concat_ws('-', coalesce(t.track_id, '_dbt_utils_surrogate_key_null_'),
-                              coalesce(t.country, '_dbt_utils_surrogate_key_null_'))) AS stream_id,
-           t.track_id, a.artist_id, b.album_id, t.track_name, t.country, t.genre, t.explicit,
-           t.danceability, t.energy, t.key, t.loudness, t.mode, t.instrumentalness, t.tempo,
-           t.duration_ms, t.duration_min, t.popularity, t.stream_count, t.release_date,
-           t.release_month, t.release_year, TIMESTAMPTZ '2026-01-01 00:00:00+00' AS loaded_at
-    FROM typed t
-    LEFT JOIN dim_artist a ON t.artist_name = a.artist_name
-    LEFT JOIN dim_album b ON t.album_name = b.album_name AND t.artist_name = b.artist_name
-),
-totals AS (
-    SELECT genre, release_month, sum(stream_count) AS total_streams
-    FROM fact WHERE genre IS NOT NULL AND release_month IS NOT NULL GROUP BY 1, 2
-),
-bounds AS (SELECT genre, min(release_month) AS lo, max(release_month) AS hi FROM totals GROUP BY 1),
-months AS (
-    SELECT genre, CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS release_month FROM bounds
-),
-filled AS (
-    SELECT m.genre, m.release_month, coalesce(t.total_streams, 0) AS total_streams
-    FROM months m LEFT JOIN totals t ON m.genre = t.genre AND m.release_month = t.release_month
-),
-prevs AS (
-    SELECT *, lag(total_streams) OVER (PARTITION BY genre ORDER BY release_month) AS prev FROM filled
+    SELECT release_month, genre, total_streams, prev AS prev_streams,
+           CASE WHEN prev <> 0 THEN CAST(sign((total_streams - prev) * prev) * ((2 * abs(CAST(total_streams - prev AS HUGEINT)) * 10000 + abs(CAST(prev AS HUGEINT))) // (2 * abs(CAST(prev AS HUGEINT)))) AS DOUBLE) / 100 END AS growth_pct
+    FROM prevs
 )
-SELECT release_month, genre, total_streams, prev AS prev_streams,
-       CASE WHEN prev <> 0 THEN CAST(sign((total_streams - prev) * prev) * ((2 * abs(CAST(total_streams - prev AS HUGEINT)) * 10000 + abs(CAST(prev AS HUGEINT))) // (2 * abs(CAST(prev AS HUGEINT)))) AS DOUBLE) / 100 END AS growth_pct
-FROM prevs
