@@ -36,3 +36,19 @@ def test_check_job_matches_sql(spark, data_root, folder, name):
     tables = f"{data_root}/{folder}"
     df = getattr(quality_jobs, name)(spark, tables)
     assert_same(df, duck(tables), sql_text(name), name)
+
+
+FEED_QUERIES = [
+    ("validation_jobs", "explicit_token_check"), ("validation_jobs", "rule_required_fields"),
+    ("validation_jobs", "feed_column_profile"), ("feed_jobs", "late_drops"), ("stats_jobs", "stream_count_outliers"),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("module,name", FEED_QUERIES)
+def test_feed_job_matches_sql(spark, data_root, folder, module, name):
+    import importlib
+
+    tables = f"{data_root}/{folder}"
+    df = getattr(importlib.import_module(f"tunestack.jobs.{module}"), name)(spark, tables)
+    assert_same(df, duck(tables), sql_text(name), name)
