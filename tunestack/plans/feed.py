@@ -16,7 +16,7 @@ from tunestack.functions.dates import timestamp_lit
 from tunestack.operators.validation import failed_checks, join_messages
 from tunestack.plans import rules
 from tunestack.plans.schema import FEED_COLUMNS, STAGED_TYPES
-from tunestack.session import materialize, spread_for_cpu
+from tunestack.session import materialize_once, spread_for_cpu
 
 FAILED_COL = "failed_checks"
 FAILED_TYPE = "array<struct<column:string,check:string>>"
@@ -61,8 +61,10 @@ def validate_materialized(df: DataFrame, run_ts: _dt.datetime, with_failed_check
     into each downstream filter or aggregate (which would evaluate the rules again and exceed
     the generated-code size limits).
     """
-    # Stored split by validity: each side of the quarantine reads only its own files.
-    return materialize(validate(spread_for_cpu(df), run_ts, with_failed_checks), "validated", ("is_valid",))
+    # Stored split by validity: each side of the quarantine reads only its own files. All outputs
+    # of a run over the same landed files share one validated copy.
+    return materialize_once(df, ("validated", run_ts.isoformat(), with_failed_checks),
+                            lambda d: validate(spread_for_cpu(d), run_ts, with_failed_checks), "validated", ("is_valid",))
 
 
 def with_iso_release_date(annotated: DataFrame) -> DataFrame:
