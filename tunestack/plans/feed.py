@@ -53,8 +53,8 @@ def _validation_columns(today: _dt.date, with_failed_checks: bool):
     return rules.passes(today).alias("is_valid"), iso, reason.alias("error_reason"), failed
 
 
-def validate_materialized(df: DataFrame, run_ts: _dt.datetime, with_failed_checks: bool = False) -> DataFrame:
-    """:func:`validate`, checkpointed to the shared checkpoint folder.
+def validate_materialized(df: DataFrame, run_ts: _dt.datetime) -> DataFrame:
+    """:func:`validate` (with the failure list), written to the shared checkpoint folder.
 
     Validated rows feed several outputs (valid side, rejected side, counts). Materializing them
     once evaluates the rules once per row, and keeps Catalyst from inlining the whole rule set
@@ -62,9 +62,10 @@ def validate_materialized(df: DataFrame, run_ts: _dt.datetime, with_failed_check
     the generated-code size limits).
     """
     # Stored split by validity: each side of the quarantine reads only its own files. All outputs
-    # of a run over the same landed files share one validated copy.
-    return materialize_once(df, ("validated", run_ts.isoformat(), with_failed_checks),
-                            lambda d: validate(spread_for_cpu(d), run_ts, with_failed_checks), "validated", ("is_valid",))
+    # of a run over the same landed files share one validated copy; the failure list is kept
+    # (empty for valid rows) so that every consumer can use that copy.
+    return materialize_once(df, ("validated", run_ts.isoformat()),
+                            lambda d: validate(spread_for_cpu(d), run_ts, True), "validated", ("is_valid",))
 
 
 def with_iso_release_date(annotated: DataFrame) -> DataFrame:
