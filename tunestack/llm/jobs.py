@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestack.llm import fingerprints, line_dedup, quality
+from tunestack.llm.packing import pack_documents
+from tunestack.llm.token_files import token_file_round_trip
 from tunestack.sources.tables import read_table
 
 
+def _tokenizer(folder: str | None, name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary file in ``folder``, or in the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line counts and the digest of each document after removal of lines shared by three or more documents."""
     done = line_dedup.drop_repeated_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
@@ -24,3 +33,13 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Winnowed fingerprints of each document and an edited version, and how alike they are."""
     return fingerprints.fingerprint_edits(read_table(spark, tables_dir, "documents"))
+
+
+def token_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token ids of all documents written to seekable files, described as read back from them."""
+    return token_file_round_trip(read_table(spark, tables_dir, "documents"), _tokenizer(tokenizer_dir))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents' tokens packed into sequences of 2048."""
+    return pack_documents(read_table(spark, tables_dir, "documents"), _tokenizer(tokenizer_dir))

@@ -80,7 +80,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3,
     index = LineIndex(min_docs)
     for i in range(len(cuts) + 1):
         index.add(found.filter(F.col("batch") == i).select(*HASH, "doc_id").distinct())
-    drops = found.join(index.repeated(), HASH).filter(F.col("doc_id") != F.col("keeper")).groupBy("doc_id").agg(
+    repeated = materialize(index.repeated(), "repeated-lines")  # read anew, a hot line can be split in the join
+    drops = found.join(repeated, HASH).filter(F.col("doc_id") != F.col("keeper")).groupBy("doc_id").agg(
         F.collect_list("line").alias("lines"))
 
     kept = let(lines(F.col("text")), lambda all_lines: F.struct(
