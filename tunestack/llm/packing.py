@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunestack.llm.columns import whole_text
-from tunestack.llm.tokens import WordCachedEncoder, batches
+from tunestack.llm.tokens import batches, shared_encoder
 from tunestack.session import materialize
 
 
@@ -73,7 +73,7 @@ def plan_bins(counts: np.ndarray, capacity: int) -> np.ndarray:
 def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
     """Pieces of every document with at most ``capacity`` ids; of a longer one the first takes what is over."""
     def cut(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordCachedEncoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        encoder, end = shared_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         seen, shard = np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
         for table in tables:
             ids, texts = table["doc_id"].to_pylist(), table["text"].to_pylist()

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunestack.llm.columns import whole_text
-from tunestack.llm.tokens import WordCachedEncoder, batches
+from tunestack.llm.tokens import batches, shared_encoder
 from tunestack.session import materialize, new_work_dir
 
 INDEX_MAGIC, TABLE_MAGIC, CLOSING_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
@@ -145,7 +145,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
             if not ids:
                 continue
             if writer is None:
-                encoder = WordCachedEncoder(tokenizer)
+                encoder = shared_encoder(tokenizer)
                 files, path = open_shared(folder)
                 files.create_dir(path, recursive=True)
                 name = f"{ids[0]:020d}-{uuid.uuid4().hex}.tok.zst"

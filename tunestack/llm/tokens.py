@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from functools import lru_cache
 
 import numpy as np
 
@@ -89,6 +90,12 @@ class WordCachedEncoder:
                 for text, keys in zip(texts, split)]
 
 
+@lru_cache(1)
+def shared_encoder(path: str) -> WordCachedEncoder:
+    """The encoder of this Python process, which its tasks use one after another."""
+    return WordCachedEncoder(path)
+
+
 def batches(texts: list[str], most_bytes: int = 8 << 20) -> Iterable[tuple[int, int]]:
     """Index ranges of consecutive texts with about ``most_bytes`` characters each."""
     start = size = 0
