@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tunestack.llm import fingerprints, line_dedup, quality
 from tunestack.llm.packing import pack_documents
+from tunestack.llm.suffix_dedup import drop_repeated_strings
 from tunestack.llm.token_files import token_file_round_trip
 from tunestack.sources.tables import read_table
 
@@ -43,3 +44,8 @@ def token_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None
 def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents' tokens packed into sequences of 2048."""
     return pack_documents(read_table(spark, tables_dir, "documents"), _tokenizer(tokenizer_dir))
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Byte counts and the digest of each document after removal of 400-byte strings that occur again."""
+    return drop_repeated_strings(read_table(spark, tables_dir, "documents").select("doc_id", "text")).drop("text")
