@@ -29,10 +29,11 @@ class WordCachedEncoder:
 
     Byte-level pre-tokenization always cuts before a space that stands between two visible
     characters, and around a single line feed between two of them, so the words there can be encoded
-    one by one and remembered. At most ``entries`` words stay in memory.
+    one by one and remembered: up to ``entries`` words of late, and as many from before them, of
+    which those that come again count as new.
     """
 
-    def __init__(self, path: str, entries: int = 800_000):
+    def __init__(self, path: str, entries: int = 250_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -41,7 +42,7 @@ class WordCachedEncoder:
         tokens = [self.tokenizer.id_to_token(i) or "" for i in range(size)]
         self.after_space = np.array([t.startswith("Ġ") for t in tokens])
         self.line_feed = np.array([t == "Ċ" for t in tokens])
-        self.entries, self.cache = entries, {}
+        self.entries, self.cache, self.older = entries, {}, {}
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -79,12 +80,15 @@ class WordCachedEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as bytes, four for each id."""
         if len(self.cache) > self.entries:
-            self.cache.clear()
+            self.cache, self.older = {}, self.cache
         split = [self.split(text) for text in texts]
         new: set[str] = set()
         for keys in split:
             new.update(keys or ())
-        self._learn(new - self.cache.keys())
+        new -= self.cache.keys()
+        back = new & self.older.keys()
+        self.cache.update((k, self.older[k]) for k in back)
+        self._learn(new - back)
         known = self.cache
         return [self._ids([text])[0].tobytes() if keys is None else b"".join([known[k] for k in keys])
                 for text, keys in zip(texts, split)]
@@ -96,12 +100,12 @@ def shared_encoder(path: str) -> WordCachedEncoder:
     return WordCachedEncoder(path)
 
 
-def batches(texts: list[str], most_bytes: int = 8 << 20) -> Iterable[tuple[int, int]]:
-    """Index ranges of consecutive texts with about ``most_bytes`` characters each."""
+def batches(texts: list[str], most_chars: int = 2 << 20) -> Iterable[tuple[int, int]]:
+    """Index ranges of consecutive texts with about ``most_chars`` characters each."""
     start = size = 0
     for i, text in enumerate(texts):
         size += len(text)
-        if size >= most_bytes:
+        if size >= most_chars:
             yield start, i + 1
             start, size = i + 1, 0
     if start < len(texts):
