@@ -53,7 +53,7 @@ def likeness(left: Column, right: Column) -> Column:
         F.size(left) + F.size(right) == 0, 1.0).otherwise(both / (F.size(left) + F.size(right) - both)))
 
 
-def with_next(docs: DataFrame, columns: list[str], block: int = 4096) -> DataFrame:
+def with_next(docs: DataFrame, columns: list[str], block: int = 1024) -> DataFrame:
     """Each document with a struct ``next`` of ``columns`` of the next one by falling doc_id.
 
     After the smallest doc_id comes the largest. Documents are cut into blocks of ``block``

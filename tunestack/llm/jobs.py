@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestack.llm import fingerprints, line_dedup, quality
+from tunestack.llm.bpe import encode_and_decode
+from tunestack.llm.langid import identify_languages
+from tunestack.llm.ngram_join import near_duplicate_groups
 from tunestack.llm.packing import pack_documents
 from tunestack.llm.suffix_dedup import drop_repeated_strings
 from tunestack.llm.token_files import token_file_round_trip
@@ -49,3 +52,19 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
 def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Byte counts and the digest of each document after removal of 400-byte strings that occur again."""
     return drop_repeated_strings(read_table(spark, tables_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by a similarity of word 5-grams of 0.75 or more."""
+    return near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+
+
+def byte_bpe(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of each document's token ids in a multilingual vocabulary and of the text decoded from them."""
+    ranks = _tokenizer(tokenizer_dir, "byte_bpe_multi_50k.tiktoken")
+    return encode_and_decode(read_table(spark, tables_dir, "documents"), ranks)
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of each document."""
+    return identify_languages(read_table(spark, tables_dir, "documents"))

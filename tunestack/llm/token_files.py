@@ -182,7 +182,8 @@ def read_token_files(files: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x, pa.int64()) for x in zip(*rows)], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    spread = files.select("file", "start").repartition(F.col("file"))
+    # A stated number of partitions isn't coalesced, as one of few rows would be.
+    spread = files.select("file", "start").repartition(max(1, files.count()), "file")
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
