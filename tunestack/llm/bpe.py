@@ -42,33 +42,34 @@ class PerfectHash:
         hashes = [self.hash(key) for key in keys]
         for i, value in enumerate(hashes):
             groups[value % self.buckets].append(i)
-        slots: list[int | None] = [None] * self.size
+        slots: list = [None] * self.size
         self.shift = [0] * self.buckets
-        free = iter(())
-        for bucket in sorted(range(self.buckets), key=lambda b: -len(groups[b])):
-            group = groups[bucket]
-            if len(group) > 1:
-                shift = 0
-                while True:
-                    places = [self._slot(hashes[i], shift) for i in group]
-                    if len(set(places)) == len(places) and all(slots[p] is None for p in places):
-                        break
-                    shift += 1
-                self.shift[bucket] = shift
-            elif group:
-                if not self.shift or free is not None and not isinstance(free, list):
-                    free = [i for i, x in enumerate(slots) if x is None]
-                places = [free.pop()]
-                self.shift[bucket] = -places[0] - 1
-            else:
+        order = sorted(range(self.buckets), key=lambda b: -len(groups[b]))
+        for bucket in order:
+            group, shift = groups[bucket], 0
+            if len(group) < 2:
                 break
+            places = self._slots(hashes, group, shift)
+            while len(set(places)) < len(places) or any(slots[p] is not None for p in places):
+                shift += 1
+                places = self._slots(hashes, group, shift)
+            self.shift[bucket] = shift
             for i, place in zip(group, places):
                 slots[place] = i
+        free = [place for place, i in enumerate(slots) if i is None]
+        for bucket in order:
+            if len(groups[bucket]) == 1:
+                place = free.pop()
+                slots[place], self.shift[bucket] = groups[bucket][0], -place - 1
         self.places = slots
         self.keys = [keys[i] for i in slots]
 
     def _slot(self, value: int, shift: int) -> int:
-        return ((value >> 20) + shift * ((value >> 40) | 1)) % self.size
+        value = (value ^ shift * 0x9E3779B97F4A7C15) * 0xD6E8FEB86659FD93 & 0xFFFFFFFFFFFFFFFF
+        return (value >> 24) % self.size
+
+    def _slots(self, hashes: list[int], group: list[int], shift: int) -> list[int]:
+        return [self._slot(hashes[i], shift) for i in group]
 
     def find(self, key: bytes) -> int:
         """The key's position, or -1."""
@@ -87,7 +88,7 @@ class RankedBpe(WordCachedEncoder):
         import regex
 
         with open(path, "rb") as lines:
-            pairs = sorted((int(rank), base64.b64decode(token)) for token, rank in map(bytes.split, lines) if rank)
+            pairs = sorted((int(rank), base64.b64decode(token)) for token, rank in map(bytes.split, lines))
         self.entries, self.cache, self.older = entries, {}, {}
         self.tokens = {rank: token for rank, token in pairs}
         self.ranks = [rank for rank, _ in pairs]
@@ -160,6 +161,10 @@ class RankedBpe(WordCachedEncoder):
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
+def _digest(content: bytes) -> str:
+    return hashlib.sha256(content).hexdigest()
+
+
 @lru_cache(1)
 def shared_bpe(path: str) -> RankedBpe:
     """The encoder of this Python process, which its tasks use one after another."""
@@ -176,13 +181,12 @@ def encode_and_decode(docs: DataFrame, ranks: str) -> DataFrame:
     def run(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = shared_bpe(ranks)
         names = {rank: str(rank) for rank in bpe.ranks}
-        digest = lambda x: hashlib.sha256(x).hexdigest()
         for table in tables:
             texts, rows = table["text"].to_pylist(), []
             for a, b in batches(texts):
                 for raw in bpe.encode(texts[a:b]):
                     ids = np.frombuffer(raw, "<u4").tolist()
-                    rows.append((len(ids), digest(",".join(map(names.__getitem__, ids)).encode()), digest(bpe.decode(ids))))
+                    rows.append((len(ids), _digest(",".join(map(names.__getitem__, ids)).encode()), _digest(bpe.decode(ids))))
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [table["doc_id"], *map(pa.array, zip(*rows))], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
