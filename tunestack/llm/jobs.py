@@ -14,6 +14,7 @@ from tunestack.llm.ngram_join import near_duplicate_groups
 from tunestack.llm.packing import pack_documents
 from tunestack.llm.suffix_dedup import drop_repeated_strings
 from tunestack.llm.token_files import token_file_round_trip
+from tunestack.llm.toxicity import score_toxicity
 from tunestack.sources.tables import read_table
 
 
@@ -68,3 +69,8 @@ def byte_bpe(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = N
 def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of each document."""
     return identify_languages(read_table(spark, tables_dir, "documents"))
+
+
+def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of each document, learned from the ``labels`` table."""
+    return score_toxicity(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))

@@ -41,11 +41,14 @@ _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(n
 _IS_WHITE = np.isin(_BYTES, np.frombuffer(WHITE.encode(), np.uint8))
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for each word of concatenated texts, ignoring the case of A-Z, and the words' offsets by text."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, is_gap: np.ndarray = _IS_WHITE) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each word of concatenated texts, ignoring the case of A-Z, and the words' offsets by text.
+
+    ``is_gap`` says of each of the 256 bytes whether it stands between words.
+    """
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    inside = ~_IS_WHITE[data]
+    inside = ~is_gap[data]
     edge = np.zeros(len(data) + 1, bool)  # a text's first byte follows nothing
     edge[offsets] = True
     starts = np.flatnonzero(inside & (edge[:-1] | ~np.concatenate([[False], inside[:-1]])))
@@ -190,7 +193,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         "doc_id", "n_shingles", F.explode("keys").alias("key"))
     hosts = keyed.groupBy("key").agg(F.min("doc_id").alias("host"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     hosts = materialize(hosts.drop("n"), "band-hosts")
-    members = materialize(keyed.join(hosts, "key").select("host", "doc_id", "n_shingles").distinct(), "members")
+    # Both sides grow with the corpus, so the join is planned as a merge at any size.
+    members = materialize(keyed.join(hosts.hint("merge"), "key").select("host", "doc_id", "n_shingles").distinct(), "members")
     parts = members.groupBy("host").agg(F.ceil(F.sum("n_shingles") / COLLECTION_GRAMS).cast("int").alias("parts"))
     mine = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     placed = members.join(parts, "host").select("doc_id", F.explode(F.transform(
