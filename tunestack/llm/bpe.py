@@ -84,7 +84,7 @@ class PerfectHash:
 class RankedBpe(WordCachedEncoder):
     """Encoder and decoder for a vocabulary of (token, rank) pairs, given as a base64 text file."""
 
-    def __init__(self, path: str, entries: int = 250_000):
+    def __init__(self, path: str, entries: int = 150_000):
         import regex
 
         with open(path, "rb") as lines:

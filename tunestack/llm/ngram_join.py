@@ -69,8 +69,8 @@ def gram_sets(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     return out
 
 
-def text_sets(table: pa.RecordBatch, most_bytes: int = 1 << 21) -> Iterator[tuple[int, list[np.ndarray]]]:
-    """First row and 5-gram sets of consecutive rows, a few megabytes of text at a time."""
+def text_sets(table: pa.RecordBatch, most_bytes: int = 1 << 19) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """First row and 5-gram sets of consecutive rows, half a megabyte of text at a time."""
     data, offsets = text_bytes(table["text"])
     first = 0
     while first < len(table):

@@ -29,9 +29,9 @@ from tunestack.session import materialize
 ANCHOR = 100
 PLACE_BITS = 21
 #: Starts that are looked at together, to bound the memory for texts of any length.
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 #: Segments ordered together. An anchor with more kinds of segments has its windows compared one by one instead.
-COLLECTION = 16_384
+COLLECTION = 8_192
 KEY = ["anchor", "content"]
 
 

@@ -77,8 +77,9 @@ def fit(texts: list[str], toxic: np.ndarray, min_docs: int = 3) -> ToxicityChain
     fold, chain = np.arange(len(texts)) % FOLDS, []
     features = size + 1 + len(targets)
     for k, target in enumerate(targets):
-        learn = lambda rows, y=target: train(
-            [examples[i] for i in rows], y[rows], features, 2, epochs=3, alpha=0.3, l1=1.0, l2=0.1)
+        def learn(rows: np.ndarray, known: list[Sparse] = examples, y: np.ndarray = target) -> np.ndarray:
+            return train([known[i] for i in rows], y[rows], features, 2, epochs=8, alpha=1.0, l1=3.0, l2=0.01)
+
         unseen = np.zeros(len(texts))
         for f in range(FOLDS if k + 1 < len(targets) else 0):
             unseen[fold == f] = _scores(learn(np.flatnonzero(fold != f)), [examples[i] for i in np.flatnonzero(fold == f)])
@@ -91,7 +92,7 @@ def fit(texts: list[str], toxic: np.ndarray, min_docs: int = 3) -> ToxicityChain
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 1500, most_chars: int = 50_000,
-                   threshold: float = 0.5) -> DataFrame:
+                   threshold: float = 0.3) -> DataFrame:
     """Probability of each toxicity category for every whole text.
 
     The chain learns from documents with a ``toxic`` label of 0 or 1: at most ``per_class`` of each,
@@ -113,7 +114,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 1500, mo
             data, offsets = text_bytes(table["text"])
             first = 0
             while first < len(table):
-                last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + (1 << 21), side="right")) - 1)
+                last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + (1 << 19), side="right")) - 1)
                 found = chain.predict(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
                 yield pa.RecordBatch.from_arrays(
                     [table["doc_id"].slice(first, last - first), pa.array(found[:, 0]), pa.array(found[:, 1]),
