@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tunestack.jobs import file_jobs
 from tunestack.plans.schema import FEED_COLUMNS
@@ -80,3 +81,13 @@ def test_scan_csv_files_from_disk(spark, tmp_path):
     assert rows[("a.csv", 2)]["track_id"] == "t2"
     assert rows[("b.csv", 1)]["track_id"] == "t3" and rows[("b.csv", 1)]["track_name"] == "name b"
     assert not rows[("b.csv", 2)]["accepted"]
+
+
+@pytest.mark.parametrize("record,fields", [
+    (",x,L", [None, "x", "L"]), (",,", [None, None, None]), ('"",y,L', ["", "y", "L"]), ("", [None]),
+    ('a,"b,""c""",', ["a", 'b,"c"', None]), ('"x",,"z"', ["x", None, "z"]),
+])
+def test_fields_of_a_record(spark, record, fields):
+    row = spark.createDataFrame([(record,)], "record string").select(
+        csv_lines.unquote_fields(csv_lines.split_fields(F.col("record"))).alias("fields")).first()
+    assert row["fields"] == fields

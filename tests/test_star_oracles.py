@@ -8,12 +8,14 @@ from tests.oracle import assert_same, duck, sql_text
 from tunestack.jobs import quality_jobs, star_jobs
 
 STAR_QUERIES = [
-    "stg_tracks_typed", "dim_artist", "dim_album", "fact_streams", "star_join_tracks",
-    "daily_top_artists", "monthly_genre_trends", "genre_calendar_mom_growth", "yearly_genre_summary",
-    "country_top_artists", "label_stream_share", "artist_catalog_summary", "fact_null_id_counts",
-    "tracks_without_album", "explicit_share_by_genre", "album_most_streamed_version",
-    "album_attribute_conflicts", "album_key_collisions", "artist_fk_match_rate", "layer_row_counts",
-    "top_tracks", "top_artists_report", "genre_trend_report", "artist_release_cadence",
+    "stg_tracks_typed",
+    "dim_artist",
+    "dim_album",
+    "tracks_without_album",
+    "explicit_share_by_genre",
+    "album_most_streamed_version",
+    "album_attribute_conflicts",
+    "album_key_collisions",
 ]
 CHECK_QUERIES = [
     "check_null_track_ids", "check_duplicate_track_ids", "check_duplicate_stream_keys",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tunestack.operators import quality
 from tunestack.plans import checks, feed
-from tunestack.session import resolve_run_ts, spread_for_cpu
+from tunestack.session import resolve_run_ts
 from tunestack.sources.tables import read_table
 
 
@@ -60,7 +60,7 @@ def check_duplicate_stream_keys(spark: SparkSession, tables_dir: str) -> DataFra
 def check_row_count_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged row count against the number of feed rows validation accepts."""
     staged_rows = _staged(spark, tables_dir).count()
-    annotated = feed.validate(spread_for_cpu(read_table(spark, tables_dir, "track_feed")), resolve_run_ts(spark))
+    annotated = feed.validate(read_table(spark, tables_dir, "track_feed"), resolve_run_ts(spark))
     valid_rows = int(annotated.agg(F.count_if("is_valid")).collect()[0][0])
     return quality.single_check_row(spark, "row_count_match", staged_rows, valid_rows)
 

@@ -16,7 +16,7 @@ from tunestack.functions.dates import timestamp_lit
 from tunestack.operators.validation import failed_checks, join_messages
 from tunestack.plans import rules
 from tunestack.plans.schema import FEED_COLUMNS, STAGED_TYPES
-from tunestack.session import materialize_once, spread_for_cpu
+from tunestack.session import materialize
 
 FAILED_COL = "failed_checks"
 FAILED_TYPE = "array<struct<column:string,check:string>>"
@@ -64,8 +64,7 @@ def validate_materialized(df: DataFrame, run_ts: _dt.datetime) -> DataFrame:
     # Stored split by validity: each side of the quarantine reads only its own files. All outputs
     # of a run over the same landed files share one validated copy; the failure list is kept
     # (empty for valid rows) so that every consumer can use that copy.
-    return materialize_once(df, ("validated", run_ts.isoformat()),
-                            lambda d: validate(spread_for_cpu(d), run_ts, True), "validated", ("is_valid",))
+    return materialize(validate(df, run_ts, True), "validated", ("is_valid",))
 
 
 def with_iso_release_date(annotated: DataFrame) -> DataFrame:

@@ -76,61 +76,3 @@ def materialize(df: DataFrame, name: str = "materialized", partition_by: tuple[s
     writer.parquet(path)
     # Reading with the written schema keeps partition columns' types (no type inference from paths).
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over all cores when the scan yields fewer partitions than cores.
-
-    Row validation is CPU-bound regex work. Large inputs already arrive in many splits and are
-    left alone (no shuffle); a small table stored as one file would otherwise run on one core.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        # Hash on the columns: deterministic placement (safe to recompute after a lost task)
-        # without the extra local sort that round-robin repartitioning performs.
-        return df.repartition(cores, *[F.col(c) for c in df.columns])
-    return df
-
-
-_REUSE: dict = {}
-
-
-def _input_fingerprint(df: DataFrame):
-    """Canonical plan hash plus (path, size, modification time) of every input file; None if not file-based."""
-    files = df.inputFiles()
-    if not files:
-        return None
-    sc = df.sparkSession.sparkContext
-    jvm = sc._jvm
-    conf = sc._jsc.hadoopConfiguration()
-    statuses = []
-    for f in sorted(files):
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        st = path.getFileSystem(conf).getFileStatus(path)
-        statuses.append((f, st.getLen(), st.getModificationTime()))
-    return df._jdf.queryExecution().analyzed().semanticHash(), tuple(statuses)
-
-
-def materialize_once(df: DataFrame, key, build, name: str = "materialized", partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Materialize ``build(df)`` once per session for the same file-based input and ``key``.
-
-    Several outputs of one run (valid side, rejected side, staging, merges) derive from the same
-    validated rows; they share one copy. The copy is reused only while the input's plan and its
-    files (size and modification time) are unchanged; inputs that are not plain file scans are
-    always recomputed.
-    """
-    fingerprint = _input_fingerprint(df)
-    cache_key = None if fingerprint is None else (id(df.sparkSession.sparkContext), fingerprint, key)
-    if cache_key is not None and cache_key in _REUSE:
-        path, schema = _REUSE[cache_key]
-        return df.sparkSession.read.schema(schema).parquet(path).select(*schema.fieldNames())
-    out = build(df)
-    path = new_work_dir(df.sparkSession, name)
-    writer = out.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    if cache_key is not None:
-        _REUSE[cache_key] = (path, out.schema)
-    return df.sparkSession.read.schema(out.schema).parquet(path).select(*out.columns)

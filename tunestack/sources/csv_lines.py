@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 from tunestack.operators.sequences import running_sum
 
 BOM = "﻿"
-# One CSV field after the start of the record or a comma: a quoted field (quotes doubled
-# inside) or an unquoted run without commas.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*+"|[^,]*+)'
+# One CSV field after a comma: a quoted field (quotes doubled inside) or an unquoted run without
+# commas. The record gets a comma in front, so that an empty first field is matched like any other.
+_FIELD = r',("(?:[^"]|"")*+"|[^,]*+)'
 
 
 def split_fields(record: Column) -> Column:
     """Raw field texts of one CSV record (still quoted)."""
-    return F.regexp_extract_all(record, F.lit(_FIELD), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
 
 
 def unquote_fields(raw_fields: Column) -> Column:
