@@ -12,6 +12,7 @@ import hashlib
 import heapq
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ from tunestack.llm.tokens import AFTER_LINE, FIRST, WordCachedEncoder, batches
 #: How text is split before encoding: contractions, letters, digits, other characters, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PAIR_SHIFT = 32
+#: Longer pieces are rare and not remembered.
+LONG_PIECE = 64
 
 
 class PerfectHash:
@@ -84,7 +87,7 @@ class PerfectHash:
 class RankedBpe(WordCachedEncoder):
     """Encoder and decoder for a vocabulary of (token, rank) pairs, given as a base64 text file."""
 
-    def __init__(self, path: str, entries: int = 150_000):
+    def __init__(self, path: str, entries: int = 400_000, pieces: int = 150_000):
         import regex
 
         with open(path, "rb") as lines:
@@ -94,6 +97,7 @@ class RankedBpe(WordCachedEncoder):
         self.ranks = [rank for rank, _ in pairs]
         self.table = PerfectHash([token for _, token in pairs])
         self.pieces = regex.compile(SPLIT).findall
+        self.known = lru_cache(pieces)(self._piece)  # words that differ in punctuation only share pieces
         self.bytes = [self.rank(bytes([i])) for i in range(256)]
         self.merges: dict[int, int] = {}  # both ranks of a pair in one number: the rank of what they make
         for rank, token in pairs:
@@ -106,45 +110,43 @@ class RankedBpe(WordCachedEncoder):
         found = self.table.find(token)
         return self.ranks[found] if found >= 0 else -1
 
-    def merge(self, piece: bytes) -> list[int]:
+    def merge(self, piece: bytes) -> tuple[int, ...]:
         """Ids of a piece that is not a vocabulary entry."""
-        ids: list[int] = [self.bytes[b] for b in piece]
-        merges, end = self.merges, len(ids)
+        ids = [self.bytes[b] for b in piece]
+        rank_of, end = self.merges.get, len(ids)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
-        heap = []
-        for i in range(end - 1):
-            pair = ids[i] << PAIR_SHIFT | ids[i + 1]
-            if pair in merges:
-                heap.append((merges[pair], i, pair))
+        # An entry is rank * end + place: the lowest rank comes first, and of equal ones the leftmost.
+        heap = [rank * end + i for i, (a, b) in enumerate(zip(ids, ids[1:]))
+                if (rank := rank_of(a << PAIR_SHIFT | b)) is not None]
         heapq.heapify(heap)
         while heap:
-            rank, i, pair = heapq.heappop(heap)
+            rank, i = divmod(heapq.heappop(heap), end)
             j = after[i]
-            if ids[i] < 0 or j == end or ids[i] << PAIR_SHIFT | ids[j] != pair:
+            if j == end or ids[i] < 0 or rank_of(ids[i] << PAIR_SHIFT | ids[j]) != rank:
                 continue  # one of the two has been merged since
             ids[i], ids[j] = rank, -1
             after[i] = k = after[j]
             if k < end:
                 before[k] = i
-                pair = rank << PAIR_SHIFT | ids[k]
-                if pair in merges:
-                    heapq.heappush(heap, (merges[pair], i, pair))
+                found = rank_of(rank << PAIR_SHIFT | ids[k])
+                if found is not None:
+                    heapq.heappush(heap, found * end + i)
             h = before[i]
             if h >= 0:
-                pair = ids[h] << PAIR_SHIFT | rank
-                if pair in merges:
-                    heapq.heappush(heap, (merges[pair], h, pair))
-        return [x for x in ids if x >= 0]
+                found = rank_of(ids[h] << PAIR_SHIFT | rank)
+                if found is not None:
+                    heapq.heappush(heap, found * end + h)
+        return tuple([x for x in ids if x >= 0])
+
+    def _piece(self, piece: str) -> tuple[int, ...]:
+        raw = piece.encode()
+        rank = self.rank(raw)
+        return (rank,) if rank >= 0 else self.merge(raw)
 
     def _encode(self, text: str) -> list[int]:
-        ids = []
+        ids: list[int] = []
         for piece in self.pieces(text):
-            raw = piece.encode()
-            rank = self.rank(raw)
-            if rank >= 0:
-                ids.append(rank)
-            else:
-                ids += self.merge(raw)
+            ids += self.known(piece) if len(piece) <= LONG_PIECE else self._piece(piece)
         return ids
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
@@ -155,7 +157,7 @@ class RankedBpe(WordCachedEncoder):
         for key in keys:
             gap = gaps.get(key[:1])
             ids = self._encode(" " + key if gap is None else gap + key[1:])
-            self.cache[key] = b"".join([x.to_bytes(4, "little") for x in ids])
+            self.cache[key] = pack(f"<{len(ids)}I", *ids)
 
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
