@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunestack.llm.buffers import text_bytes
@@ -101,11 +101,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 1500, mo
     are scored by the bias alone; without labels of both kinds all scores are 0; other columns of
     ``docs`` are not read.
     """
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
     known = labels.filter("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     short = docs.filter(F.char_length("text") <= most_chars).select("doc_id")
-    picked = known.join(short, "doc_id", "left_semi").withColumn("nth", F.row_number().over(order)).filter(
-        F.col("nth") <= per_class).drop("nth")
+    known = known.join(short, "doc_id", "left_semi")
+    clean, toxic = (known.filter(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for kind in (0, 1))
+    picked = clean.unionAll(toxic)
     rows = docs.select("doc_id", "text").join(picked, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").collect()
     chain = fit([r["text"] for r in rows], np.array([r["toxic"] for r in rows], np.int64))
 
