@@ -83,3 +83,10 @@ def artist_alias_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     valid = _valid(spark, tables_dir).filter(F.col("artist_name").isNotNull())
     comps = bipartite_components(valid.select("artist_name", "track_id"), "artist_name", "track_id")
     return comps.select("artist_name", F.col("component").alias("group_name"), F.col("size").cast("bigint").alias("group_size"))
+
+
+def track_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names, genre and label of each track and country by period of run dates."""
+    typed = feed.valid_typed_rows(read_table(spark, tables_dir, "track_feed"), resolve_run_ts(spark),
+                                  ("drop_id", *feed.FILE_LINEAGE))
+    return incremental.track_history(typed, read_table(spark, tables_dir, "landing_drops"))

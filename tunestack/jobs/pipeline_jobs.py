@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunestack.plans import feed, pipeline, star
+from tunestack.plans import checks, feed, pipeline, star
 from tunestack.plans.schema import FEED_COLUMNS, FACT_COLUMNS
 from tunestack.session import new_work_dir, resolve_run_ts
 from tunestack.sources import csv_files, sinks
@@ -51,7 +51,9 @@ def clustered_fact_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish typed view, dimensions, fact (silver) and marts (gold) as catalog objects."""
     wh = _warehouse(spark, "layers")
-    return pipeline.publish(wh, read_table(spark, tables_dir, "staged_tracks"), resolve_run_ts(spark))
+    staged = read_table(spark, tables_dir, "staged_tracks")
+    # The rows come from a staging table that was checked when it was loaded; only the copy is checked here.
+    return pipeline.publish(wh, staged, resolve_run_ts(spark), [checks.row_count_check(staged.count())])
 
 
 def full_refresh_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,6 +87,12 @@ def sinks_snapshot(spark: SparkSession, df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def replay_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged rows and the corrected rejects that now pass validation, loaded together and read back."""
+    staged, corrected = (read_table(spark, tables_dir, t) for t in ("staged_tracks", "fixed_rejects"))
+    return pipeline.replay(_warehouse(spark, "replay"), staged, corrected, resolve_run_ts(spark))[0]
+
+
 def _drops_feed(spark: SparkSession, tables_dir: str):
     return read_table(spark, tables_dir, "landing_drops"), read_table(spark, tables_dir, "track_feed")
 
@@ -96,8 +104,8 @@ def rejects_by_run_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     annotated = feed.validate_materialized(feed_rows, run_ts)
     bad = feed.rejected(annotated, run_ts, ("drop_file", "line_no")).join(drops.select("drop_file", "run_date"), "drop_file")
     path = new_work_dir(spark, "dead_letters") + "/rejected"
-    sinks.write_partitions_by_file(bad, path, ["run_date", "drop_file"])
-    back = spark.read.parquet(path)
+    sinks.write_partitions_by_file(bad, path, ["run_date", "drop_file"], drops)
+    back = sinks.read_partitions_by_file(spark, path, bad.schema)
     return back.select("run_date", "drop_file", "line_no", "track_id", "error_reason", "ingestion_timestamp")
 
 
@@ -122,9 +130,7 @@ def raw_archive_by_run_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw records of files whose daily run passed the gate, archived under their run date."""
     report, areas = _daily(spark, tables_dir)
     report.count()
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(areas.archive)
-    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+    if not sinks.path_exists(spark, areas.archive):
         schema = ", ".join(["run_date date", "drop_file string", "line_no bigint"] + [f"{c} string" for c in FEED_COLUMNS])
         return spark.createDataFrame([], schema)
     return spark.read.parquet(areas.archive).select(*ARCHIVE_COLUMNS)

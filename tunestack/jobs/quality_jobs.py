@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestack.operators import quality
-from tunestack.plans import checks, feed
-from tunestack.session import resolve_run_ts
+from tunestack.plans import checks, feed, pipeline, star
+from tunestack.session import materialize, resolve_run_ts
 from tunestack.sources.tables import read_table
 
 
@@ -69,7 +69,7 @@ def quality_gate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six gate checks in order, up to and including the first failure.
 
     The expected row count is the staged table's own row count. The report is returned rather
-    than raised so it can be inspected; the daily run calls :func:`quality.enforce` on it.
+    than raised so it can be inspected; loads run the same checks and stop at the first failure.
     """
     staged = _staged(spark, tables_dir)
     gate = checks.staging_checks(staged.count())
@@ -80,3 +80,9 @@ def quality_gate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_track_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Track ids that break uniqueness, with rows, countries and exact copies."""
     return checks.duplicate_track_report(_staged(spark, tables_dir))
+
+
+def star_schema_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tests of the star schema and marts built from the staged rows."""
+    built = pipeline.build_star(star.typed_view(_staged(spark, tables_dir)), resolve_run_ts(spark))
+    return checks.star_schema_tests({name: materialize(df, name) for name, df in built.items()})

@@ -16,7 +16,11 @@ from pyspark.sql import types as T
 
 
 class QualityGateError(ValueError):
-    """Raised when a gate check does not meet its expectation."""
+    """Raised when a gate check does not meet its expectation; ``check`` is its name."""
+
+    def __init__(self, message: str, check: str):
+        super().__init__(message)
+        self.check = check
 
 
 @dataclass(frozen=True)
@@ -97,7 +101,7 @@ def enforce(checks: Sequence[Check], actuals: dict[str, int]) -> None:
     """Raise :class:`QualityGateError` for the first failing check, in order."""
     failed = first_failure(checks, actuals)
     if failed is not None:
-        raise QualityGateError(f"DQ FAILED [{failed.name}]: {failed.description} — got {actuals[failed.name]}")
+        raise QualityGateError(f"DQ FAILED [{failed.name}]: {failed.description} — got {actuals[failed.name]}", failed.name)
 
 
 def single_check_row(spark: SparkSession, name: str, actual: int, expected: int) -> DataFrame:

@@ -100,6 +100,25 @@ def new_tracks_per_file(typed: DataFrame, drops: DataFrame) -> DataFrame:
     )
 
 
+HISTORY = ("track_name", "artist_name", "album_name", "genre", "label")
+
+
+def track_history(typed: DataFrame, drops: DataFrame) -> DataFrame:
+    """Periods of run dates in which a (track, country) kept the same names, genre and label.
+
+    ``typed`` rows carry drop_id, drop_file, line_no and landed_at. The row that landed last speaks for
+    its run date, so files may come late, in any order or twice. ``valid_to`` is exclusive and null
+    for the current period.
+    """
+    keys = list(STREAM_KEY)
+    dated = typed.join(drops.select("drop_id", "run_date"), "drop_id")
+    daily = last_per_key(dated, [*keys, "run_date"], [F.col(c) for c in ("landed_at", "drop_file", "line_no")], HISTORY)
+    by_date = Window.partitionBy(*keys).orderBy("run_date")
+    version = F.struct(*HISTORY)
+    changed = daily.withColumn("before", F.lag(version).over(by_date)).filter(~F.col("before").eqNullSafe(version))
+    return changed.select(*keys, F.col("run_date").alias("valid_from"), F.lead("run_date").over(by_date).alias("valid_to"), *HISTORY)
+
+
 def late_files(drops: DataFrame) -> DataFrame:
     """Files that landed after their run date, and how many later-dated files landed before them.
 

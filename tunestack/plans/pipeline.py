@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunestack.functions.dates import timestamp_lit
 from tunestack.operators import quality
 from tunestack.plans import checks, feed, marts, star
 from tunestack.plans.schema import FEED_COLUMNS, TYPED_VIEW_COLUMNS
@@ -50,14 +52,19 @@ SILVER_TABLES = ("dim_artist", "dim_album", "fact_streams")
 GOLD_TABLES = ("daily_top_artists", "monthly_genre_trends")
 
 
-def publish(wh: Warehouse, staged: DataFrame, run_ts: _dt.datetime) -> DataFrame:
+def publish(wh: Warehouse, staged: DataFrame, run_ts: _dt.datetime, gate: Sequence[quality.Check] | None = None) -> DataFrame:
     """Load staging, publish the typed view, rebuild star and marts; report each object's row count.
 
+    The staging table, as read back, has to pass ``gate`` (by default all staging checks) before
+    anything is built from it; otherwise :class:`quality.QualityGateError` is raised.
+
     Each built table is computed from the typed view read back from the catalog, written, and
     read back by name for its count.
     """
     wh.ensure()
-    wh.replace_table(staged, wh.silver, STAGING_TABLE)
+    gate = checks.staging_checks(staged.count()) if gate is None else gate
+    loaded = wh.replace_table(staged, wh.silver, STAGING_TABLE)
+    quality.enforce(gate, quality.measure_checks(loaded, gate))
     typed = wh.replace_view(wh.silver, "stg_tracks_typed", typed_view_sql(wh.silver))
     built = build_star(typed, run_ts)
     report = [("silver", "stg_tracks_typed", "view", typed.count())]
@@ -88,63 +95,67 @@ DAILY_REPORT_SCHEMA = (
 GATE_COLUMNS = ("null_track_ids", "duplicate_track_ids", "invalid_duration", "invalid_popularity", "invalid_danceability")
 
 
-def gate_counts_per_file(staged: DataFrame) -> DataFrame:
-    """The five counting gate checks for every file's staged rows, in one grouped pass.
-
-    Equal to running each check on a staging table holding one file's rows; duplicate track ids
-    are counted per (file, track) first, so no file's rows are gathered in one place.
-    """
-    preds = checks.check_predicates()
-    counts = staged.groupBy("drop_file").agg(
-        F.count(F.lit(1)).alias("staged_rows"),
-        *[F.count_if(preds[c]).alias(c) for c in GATE_COLUMNS if c != "duplicate_track_ids"])
-    dups = staged.groupBy("drop_file", "track_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1) \
-        .groupBy("drop_file").agg(F.count(F.lit(1)).alias("duplicate_track_ids"))
-    return counts.join(dups, "drop_file", "left").fillna(0, ["duplicate_track_ids"])
+def rebuild_if_sound(wh: Warehouse, actuals: dict[str, int], gate: Sequence[quality.Check], run_ts: _dt.datetime) -> None:
+    """Rebuild star and marts from the staging table; a failed check raises and leaves them as they were."""
+    quality.enforce(gate, actuals)
+    typed = wh.replace_view(wh.silver, "stg_tracks_typed", typed_view_sql(wh.silver))
+    for name, df in build_star(typed, run_ts).items():
+        wh.replace_table(df, wh.silver if name in SILVER_TABLES else wh.gold, name)
 
 
 def daily_runs(spark: SparkSession, drops: DataFrame, feed_rows: DataFrame, wh: Warehouse, areas: DailyRunAreas,
-               run_ts: _dt.datetime) -> DataFrame:
+               run_ts: _dt.datetime, unique_key: Sequence[str] = ("track_id",)) -> DataFrame:
     """Run the daily job for every landed file, one file at a time in landing order.
 
     Per file: its cleansed rows and its rejects (under its run date) are written, the staging
-    table is replaced with its typed valid rows, the gate runs, and only when the gate passes are
-    star and marts rebuilt and the raw file archived. A failed gate leaves every built table as
-    it was.
-
-    Work that does not depend on earlier files runs once for all of them: validation (one
-    materialized pass), the cleansed and dead-letter writes (one write each, one partition per
-    file) and the gate counts (one grouped pass). The sequential loop only replaces staging,
-    rebuilds after a passing gate and archives.
+    table is replaced with its typed valid rows and read back for the gate, and only when the gate
+    passes are star and marts rebuilt and the raw file archived. A failed gate leaves every built
+    table as it was. ``unique_key`` is the gate's key, see :func:`checks.staging_checks`.
+
+    Validation and the cleansed and dead-letter writes don't depend on earlier files and run once
+    for all of them.
     """
     wh.ensure()
     annotated = feed.validate_materialized(feed_rows, run_ts)
-    dated = annotated.join(drops.select("drop_file", "run_date"), "drop_file")
-    write_partitions_by_file(feed.cleansed(dated, ("run_date", "drop_file", "line_no")), areas.cleansed, ["run_date", "drop_file"])
-    write_partitions_by_file(feed.rejected(dated, run_ts, ("run_date", "drop_file", "line_no")), areas.rejected,
-                             ["run_date", "drop_file"])
-    staged_all = materialize(feed.stage(feed.cleansed(annotated, ("drop_file",)), run_ts, ("drop_file",)), "staged_by_file")
+    files = drops.select("run_date", "drop_file")
+    dated = annotated.join(files, "drop_file")
+    lineage = ("run_date", "drop_file", "line_no")
+    write_partitions_by_file(feed.cleansed(dated, lineage), areas.cleansed, ["run_date", "drop_file"], files)
+    write_partitions_by_file(feed.rejected(dated, run_ts, lineage), areas.rejected, ["run_date", "drop_file"], files)
+    staged = feed.stage(feed.cleansed(annotated, ("drop_file",)), run_ts, ("drop_file",))
+    staged = materialize(staged.hint("rebalance", F.col("drop_file")), "staged_by_file", ("drop_file",))
     totals = {r["drop_file"]: (int(r["total"]), int(r["valid"])) for r in
               annotated.groupBy("drop_file").agg(F.count(F.lit(1)).alias("total"), F.count_if("is_valid").alias("valid")).collect()}
-    gates = {r["drop_file"]: r for r in gate_counts_per_file(staged_all).collect()}
-    order = drops.select("drop_file", "run_date", "landed_at").orderBy("landed_at", "drop_file").collect()
     report = []
-    for f in order:
+    for f in drops.select("drop_file", "run_date", "landed_at").orderBy("landed_at", "drop_file").collect():
         name = f["drop_file"]
         total, valid = totals.get(name, (0, 0))
-        wh.replace_table(staged_all.filter(F.col("drop_file") == name).drop("drop_file"), wh.silver, STAGING_TABLE)
-        g = gates.get(name)
-        actuals = {c: (int(g[c]) if g is not None else 0) for c in GATE_COLUMNS}
-        actuals["row_count_match"] = int(g["staged_rows"]) if g is not None else 0
-        gate = checks.staging_checks(valid)
-        failed = quality.first_failure(gate, actuals)
-        if failed is None:
-            typed = wh.replace_view(wh.silver, "stg_tracks_typed", typed_view_sql(wh.silver))
-            for tname, df in build_star(typed, run_ts).items():
-                wh.replace_table(df, wh.silver if tname in SILVER_TABLES else wh.gold, tname)
-            if total:
-                raw = dated.filter(F.col("drop_file") == name).select("run_date", "drop_file", "line_no", *FEED_COLUMNS)
-                write_partitions_by_file(raw, areas.archive, ["run_date", "drop_file"])
-        report.append((name, f["run_date"], total, valid, total - valid,
-                       *[actuals[c] for c in GATE_COLUMNS], failed is None, None if failed is None else failed.name))
+        loaded = wh.replace_table(staged.filter(F.col("drop_file") == name).drop("drop_file"), wh.silver, STAGING_TABLE)
+        gate = checks.staging_checks(valid, unique_key)
+        actuals = quality.measure_checks(loaded, gate)
+        failed = None
+        try:
+            rebuild_if_sound(wh, actuals, gate, run_ts)
+        except quality.QualityGateError as error:
+            failed = error.check
+        if failed is None and total:
+            raw = dated.filter(F.col("drop_file") == name).select(*lineage, *FEED_COLUMNS)
+            write_partitions_by_file(raw, areas.archive, ["run_date", "drop_file"])
+        report.append((name, f["run_date"], total, valid, total - valid, *[actuals[c] for c in GATE_COLUMNS], failed is None, failed))
     return spark.createDataFrame(report, DAILY_REPORT_SCHEMA)
+
+
+REJECTS_TABLE = "rejected_tracks"
+
+
+def replay(wh: Warehouse, staged: DataFrame, corrected: DataFrame, run_ts: _dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """Load corrected rejects together with the rows already staged; returns staging and rejects as read back.
+
+    Accepted rows join the staging table and leave the rejects; the others stay there with their new
+    reason. Staged rows keep all values but ``_loaded_at``. Both inputs may be the tables replaced here.
+    """
+    annotated = feed.validate_materialized(corrected.select(*FEED_COLUMNS), run_ts)
+    accepted = feed.stage(feed.cleansed(annotated), run_ts)
+    both = staged.withColumn("_loaded_at", timestamp_lit(run_ts)).select(*accepted.columns).unionByName(accepted)
+    loaded = wh.replace_table(materialize(both, "replayed"), wh.silver, STAGING_TABLE)
+    return loaded, wh.replace_table(feed.rejected(annotated, run_ts), wh.silver, REJECTS_TABLE)

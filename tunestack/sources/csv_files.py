@@ -17,8 +17,8 @@ _OPTIONS = {
 
 
 def write_header_csv(df: DataFrame, path: str, columns: Sequence[str]) -> None:
-    """Write ``columns`` of ``df`` as header CSV files (RFC 4180 quoting, no trimming)."""
-    df.select(*columns).write.mode("errorifexists").options(**_OPTIONS).option("quoteAll", "false").csv(path)
+    """Write ``columns`` of ``df`` as header CSV files (RFC 4180 quoting, no trimming), replacing those of an earlier run."""
+    df.select(*columns).write.mode("overwrite").options(**_OPTIONS).option("quoteAll", "false").csv(path)
 
 
 def read_header_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 @dataclass
@@ -63,10 +64,26 @@ def clustered_write(df: DataFrame, path: str, partition_by: str, cluster_by: Seq
     return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
-def write_partitions_by_file(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Write ``df`` replacing only the partitions it contains (dynamic partition overwrite).
+def write_partitions_by_file(df: DataFrame, path: str, partition_by: Sequence[str], files: DataFrame | None = None) -> None:
+    """Write ``df`` replacing only the partitions of the files in this run (dynamic partition overwrite).
 
-    Used for dead-letter and archive areas partitioned by (run_date, drop_file): rerunning one
-    file replaces that file's rows and leaves every other file's rows untouched.
+    ``files`` lists the partition values of all files in the run. Each gets one row with nothing but
+    those values, so that a file without rows this time loses those of its earlier run as well;
+    :func:`read_partitions_by_file` leaves these rows out. Rows are dealt by partition, small ones
+    into one file and large ones into several.
     """
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    if files is not None:
+        df = df.unionByName(files.select(*partition_by).distinct(), allowMissingColumns=True)
+    dealt = df.hint("rebalance", *[F.col(c) for c in partition_by])
+    dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in any store that Spark can open."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
+def read_partitions_by_file(spark: SparkSession, path: str, schema: T.StructType | str, row_id: str = "line_no") -> DataFrame:
+    """Rows written by :func:`write_partitions_by_file`; ``row_id`` is a column that real rows never leave null."""
+    return spark.read.schema(schema).parquet(path).filter(F.col(row_id).isNotNull())

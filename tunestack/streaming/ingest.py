@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tunestack.plans import feed, incremental, marts
 from tunestack.plans.schema import FEED_COLUMNS
 from tunestack.functions.keys import surrogate_key
-from tunestack.sources.sinks import write_partitions_by_file
+from tunestack.sources import sinks
 from tunestack.sources.versioned import VersionedTable
 
 MANIFEST_SCHEMA = "drop_file string, run_date date, landed_at timestamp"
@@ -48,6 +48,10 @@ def run_available(spark: SparkSession, manifest_dir: str, checkpoint: str, handl
     return len([p for p in query.recentProgress if p.get("numInputRows", 0) > 0])
 
 
+#: Columns of a landed file's records that the handlers read.
+LANDED_SCHEMA = ", ".join(["drop_file string", "line_no long", "landed_at timestamp", *[f"{c} string" for c in FEED_COLUMNS]])
+
+
 def batch_files(manifests: DataFrame) -> list:
     """The (few) manifest rows of one micro-batch."""
     return manifests.select("drop_file", "run_date", "landed_at").collect()
@@ -56,7 +60,9 @@ def batch_files(manifests: DataFrame) -> list:
 def file_records(spark: SparkSession, data_dir: str, files: list) -> DataFrame:
     """Records of the given landed files (partition-pruned read)."""
     names = [r["drop_file"] for r in files]
-    return spark.read.parquet(data_dir).filter(F.col("drop_file").isin(names))
+    if not sinks.path_exists(spark, data_dir):  # no landed file has had a record yet
+        return spark.createDataFrame([], LANDED_SCHEMA)
+    return spark.read.schema(LANDED_SCHEMA).parquet(data_dir).filter(F.col("drop_file").isin(names))
 
 
 def ingest_log_handler(spark: SparkSession, data_dir: str, log_dir: str) -> BatchHandler:
@@ -69,7 +75,7 @@ def ingest_log_handler(spark: SparkSession, data_dir: str, log_dir: str) -> Batc
                   file_records(spark, data_dir, files).groupBy("drop_file").agg(F.count(F.lit(1)).alias("n")).collect()}
         rows = [(f["drop_file"], int(counts.get(f["drop_file"], 0))) for f in files]
         log = spark.createDataFrame(rows, "drop_file string, rows bigint").withColumn("batch_id", F.lit(batch_id))
-        write_partitions_by_file(log, log_dir, ["batch_id"])
+        sinks.write_partitions_by_file(log, log_dir, ["batch_id"])
     return handle
 
 
@@ -88,8 +94,9 @@ def validation_handler(spark: SparkSession, data_dir: str, valid_dir: str, rejec
             return
         annotated = feed.validate_materialized(file_records(spark, data_dir, files), run_ts)
         out = annotated.select("drop_file", "line_no", "track_id", "error_reason", *FEED_COLUMNS[1:])
-        write_partitions_by_file(out.filter(F.col("error_reason").isNull()), valid_dir, ["drop_file"])
-        write_partitions_by_file(out.filter(F.col("error_reason").isNotNull()), rejected_dir, ["drop_file"])
+        landed = manifests.select("drop_file")
+        sinks.write_partitions_by_file(out.filter(F.col("error_reason").isNull()), valid_dir, ["drop_file"], landed)
+        sinks.write_partitions_by_file(out.filter(F.col("error_reason").isNotNull()), rejected_dir, ["drop_file"], landed)
     return handle
 
 
