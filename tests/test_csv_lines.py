@@ -91,3 +91,15 @@ def test_fields_of_a_record(spark, record, fields):
     row = spark.createDataFrame([(record,)], "record string").select(
         csv_lines.unquote_fields(csv_lines.split_fields(F.col("record"))).alias("fields")).first()
     assert row["fields"] == fields
+
+
+def test_stray_quote_keeps_later_lines(spark):
+    # Made-up records: a quote inside an unquoted field, a field over two lines, and one holding a comma and quotes.
+    texts = ["a,b,c", '1,5" disc,x', ",x,L", '2,"two', 'lines",y', "3,plain,z", '4,12" mix,"q', '""r"", s"', ",,", '"",y,L']
+    lines = spark.createDataFrame([("f", i + 1, t) for i, t in enumerate(texts)], "file_name string, line_no long, text string")
+    cleaned = csv_lines.clean_lines(lines)
+    for block in (2, 1 << 16):
+        bound = csv_lines.bind_by_header(csv_lines.records(cleaned, block), csv_lines.headers(cleaned), ["a", "b", "c"])
+        got = [tuple(r) for r in bound.orderBy("record_no").select("a", "b", "c").collect()]
+        assert got == [("1", '5" disc', "x"), (None, "x", "L"), ("2", "two\nlines", "y"), ("3", "plain", "z"),
+                       ("4", '12" mix', 'q\n"r", s'), (None, None, None), ("", "y", "L")]

@@ -1,9 +1,8 @@
 """RFC 4180 CSV parsing of files stored as physical lines (file_name, line_no, text).
 
-Records may span lines inside quoted fields. A physical line starts a new record exactly when
-the number of quote characters before it in the file is even, so record boundaries come from a
-running count of quotes, computed with a blocked running sum (no file is ever held whole by one
-task). Single-line records, the vast majority, are parsed where they are; only the lines of
+Records may span lines inside quoted fields. For each physical line it is known how it ends if it
+begins inside a quoted field and if it doesn't; which of the two holds follows from the lines before
+it, by blocked running sums and maxima (no file is ever held whole by one task). Single-line records, the vast majority, are parsed where they are; only the lines of
 multi-line records are grouped. Columns are bound to the header by name.
 """
 
@@ -22,6 +21,17 @@ BOM = "﻿"
 _FIELD = r',("(?:[^"]|"")*+"|[^,]*+)'
 
 
+# A whole field after its comma, and the rest of a quoted field that an earlier line opened. A quote
+# inside an unquoted field is an ordinary character.
+_WHOLE_FIELD = r',(?:"(?:[^"]++|"")*+"[^,]*+|(?!")[^,]*+)'
+_QUOTE_END = r'^(?:[^"]++|"")*+"[^,]*+'
+
+
+def _left_open(fields: Column) -> Column:
+    """Whether the last of the fields, each after a comma, is a quoted one without its closing quote."""
+    return F.regexp_replace(fields, _WHOLE_FIELD, "") != ""
+
+
 def split_fields(record: Column) -> Column:
     """Raw field texts of one CSV record (still quoted)."""
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
@@ -53,14 +63,21 @@ def headers(cleaned: DataFrame) -> DataFrame:
 
 def records(cleaned: DataFrame, block_lines: int = 1 << 16) -> DataFrame:
     """Data records per file: (file_name, record_no, record text, raw field list)."""
+    text = F.col("text")
+    after_quote = F.regexp_replace(text, _QUOTE_END, "")
     data = cleaned.filter(~F.col("is_header")).select(
-        "file_name", "line_no", "text",
-        (F.length("text") - F.length(F.regexp_replace("text", '"', ""))).alias("quotes"))
-    with_quotes = running_sum(data, ["file_name"], "line_no", "quotes", "quotes_before", block_lines, inclusive=False)
-    marked = with_quotes.select(
-        "file_name", "line_no", "text",
-        (F.col("quotes_before") % 2 == 0).alias("starts"),
-        ((F.col("quotes_before") + F.col("quotes")) % 2 == 0).alias("ends_balanced"),
+        "file_name", "line_no", "text", _left_open(F.concat(F.lit(","), text)).alias("opens"),
+        (~text.rlike(_QUOTE_END) | _left_open(after_quote)).alias("stays_open"))
+    # A line that ends alike from either state settles it; one that ends otherwise than it began turns it.
+    turned = running_sum(data.withColumn("turn", (F.col("opens") & ~F.col("stays_open")).cast("long")),
+                         ["file_name"], "line_no", "turn", "turns", block_lines, inclusive=False)
+    settled = F.when(F.col("opens") == F.col("stays_open"),
+                     F.col("line_no") * 2 + (F.col("opens").cast("long") + F.col("turns")) % 2).otherwise(0)
+    known = running_sum(turned.withColumn("settled", settled), ["file_name"], "line_no", "settled", "last_settled",
+                        block_lines, inclusive=False, largest=True)
+    marked = known.withColumn("starts", (F.col("turns") + F.col("last_settled")) % 2 == 0).select(
+        "file_name", "line_no", "text", "starts",
+        F.when(F.col("starts"), ~F.col("opens")).otherwise(~F.col("stays_open")).alias("ends_balanced"),
     ).withColumn("start_flag", F.col("starts").cast("long"))
     numbered = running_sum(marked, ["file_name"], "line_no", "start_flag", "record_no", block_lines)
     single = numbered.filter(F.col("starts") & F.col("ends_balanced")) \
