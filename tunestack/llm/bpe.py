@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import base64
 import hashlib
-import heapq
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush, heapreplace
 from struct import pack
 
 import numpy as np
@@ -23,7 +23,6 @@ from tunestack.llm.tokens import AFTER_LINE, FIRST, WordCachedEncoder, batches
 
 #: How text is split before encoding: contractions, letters, digits, other characters, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-PAIR_SHIFT = 32
 #: Longer pieces are rare and not remembered.
 LONG_PIECE = 64
 
@@ -87,7 +86,7 @@ class PerfectHash:
 class RankedBpe(WordCachedEncoder):
     """Encoder and decoder for a vocabulary of (token, rank) pairs, given as a base64 text file."""
 
-    def __init__(self, path: str, entries: int = 400_000, pieces: int = 150_000):
+    def __init__(self, path: str, entries: int = 600_000, pieces: int = 300_000):
         import regex
 
         with open(path, "rb") as lines:
@@ -99,12 +98,13 @@ class RankedBpe(WordCachedEncoder):
         self.pieces = regex.compile(SPLIT).findall
         self.known = lru_cache(pieces)(self._piece)  # words that differ in punctuation only share pieces
         self.bytes = [self.rank(bytes([i])) for i in range(256)]
+        self.span = self.ranks[-1] + 1 if pairs else 1
         self.merges: dict[int, int] = {}  # both ranks of a pair in one number: the rank of what they make
         for rank, token in pairs:
             for cut in range(1, len(token)):
                 left, right = self.rank(token[:cut]), self.rank(token[cut:])
                 if left >= 0 and right >= 0:
-                    self.merges[left << PAIR_SHIFT | right] = rank
+                    self.merges[left * self.span + right] = rank
 
     def rank(self, token: bytes) -> int:
         found = self.table.find(token)
@@ -112,30 +112,36 @@ class RankedBpe(WordCachedEncoder):
 
     def merge(self, piece: bytes) -> tuple[int, ...]:
         """Ids of a piece that is not a vocabulary entry."""
+        rank_of, span, end = self.merges.get, self.span, len(piece)
         ids = [self.bytes[b] for b in piece]
-        rank_of, end = self.merges.get, len(ids)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
+        found = [rank_of(a * span + b) for a, b in zip(ids, ids[1:])]  # what each token makes with the next one
         # An entry is rank * end + place: the lowest rank comes first, and of equal ones the leftmost.
-        heap = [rank * end + i for i, (a, b) in enumerate(zip(ids, ids[1:]))
-                if (rank := rank_of(a << PAIR_SHIFT | b)) is not None]
-        heapq.heapify(heap)
+        heap = [rank * end + i for i, rank in enumerate(found) if rank is not None]
+        heapify(heap)
+        found.append(None)
         while heap:
-            rank, i = divmod(heapq.heappop(heap), end)
+            rank, i = heap[0] // end, heap[0] % end
+            if found[i] != rank:
+                heappop(heap)  # one of the two has been merged since
+                continue
             j = after[i]
-            if j == end or ids[i] < 0 or rank_of(ids[i] << PAIR_SHIFT | ids[j]) != rank:
-                continue  # one of the two has been merged since
-            ids[i], ids[j] = rank, -1
+            ids[i], ids[j], found[j] = rank, -1, None
             after[i] = k = after[j]
+            made = None
             if k < end:
                 before[k] = i
-                found = rank_of(rank << PAIR_SHIFT | ids[k])
-                if found is not None:
-                    heapq.heappush(heap, found * end + i)
+                made = rank_of(rank * span + ids[k])
+            found[i] = made
+            if made is None:
+                heappop(heap)
+            else:
+                heapreplace(heap, made * end + i)
             h = before[i]
             if h >= 0:
-                found = rank_of(ids[h] << PAIR_SHIFT | rank)
-                if found is not None:
-                    heapq.heappush(heap, found * end + h)
+                found[h] = made = rank_of(ids[h] * span + rank)
+                if made is not None:
+                    heappush(heap, made * end + h)
         return tuple([x for x in ids if x >= 0])
 
     def _piece(self, piece: str) -> tuple[int, ...]:
