@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunestack.llm.buffers import U64, RangeHashes, gram_hashes, mix, text_bytes
@@ -191,10 +191,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     keyed = full.join(classes.select(F.col("first").alias("doc_id")), "doc_id").select(
         "doc_id", "n_shingles", F.explode("keys").alias("key"))
-    hosts = keyed.groupBy("key").agg(F.min("doc_id").alias("host"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    hosts = materialize(hosts.drop("n"), "band-hosts")
-    # Both sides grow with the corpus, so the join is planned as a merge at any size.
-    members = materialize(keyed.join(hosts.hint("merge"), "key").select("host", "doc_id", "n_shingles").distinct(), "members")
+    # One pass over the documents of each key. No key has more than one in BANDS of all rows, since a
+    # document has one key for each band, so even a group as large as the corpus is spread over many keys.
+    same_key = Window.partitionBy("key").orderBy("doc_id")
+    met = keyed.select("doc_id", "n_shingles", F.first("doc_id").over(same_key).alias("host"),
+                       F.lead("doc_id").over(same_key).alias("next")).filter("next is not null or doc_id > host")
+    members = materialize(met.select("host", "doc_id", "n_shingles").distinct(), "members")
     parts = members.groupBy("host").agg(F.ceil(F.sum("n_shingles") / COLLECTION_GRAMS).cast("int").alias("parts"))
     mine = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     placed = members.join(parts, "host").select("doc_id", F.explode(F.transform(
@@ -228,7 +230,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
             yield solve(ids, sets)
 
     at = "at array<struct<host: long, one: int, other: int>>"
-    collections = texts.join(wanted, "doc_id").mapInArrow(collect, f"doc_id long, {at}, grams binary").select(
+    # The documents wanted grow with the corpus, so the join is planned as a merge at any size.
+    collections = texts.join(wanted.hint("merge"), "doc_id").mapInArrow(collect, f"doc_id long, {at}, grams binary").select(
         "doc_id", "grams", F.inline("at")).repartition("host", "one", "other").sortWithinPartitions("host", "one", "other")
     links = materialize(collections.mapInArrow(join, "a long, b long"), "links")
     groups = connected_components(links, "a", "b").select(F.col("node").alias("first"), "component")
