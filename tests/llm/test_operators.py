@@ -82,6 +82,19 @@ def test_common_lines_leave_and_deplete(spark):
     assert all(r["kept"] and r["text"] for r in by_id(quality.judge_quality(copies, min_line_docs=10)).values())
 
 
+def test_pages_of_nothing_but_furniture_are_rejected(spark):
+    menu, footer = "Home News Contact " * 12, "All rights reserved by the makers of this test " * 5
+    own = [" ".join(f"w{i}x{j}" for j in range(60)) for i in range(30)]
+    pages = [f"{menu}\n{text}\n{footer}" for text in own] + [f"{menu}\n{footer}\nend {i}" for i in range(60)]
+    article = [" ".join(f"a{i}x{j}" for j in range(30)) for i in range(5)]
+    texts = pages + ["\n".join([*article, f"copy {i}"]) for i in range(40)]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    got = by_id(quality.judge_quality(docs, min_line_docs=10, max_repeat_percent=100))
+    assert all(got[i]["kept"] and got[i]["text"] == own[i] for i in range(30))
+    assert not any(got[i]["kept"] for i in range(30, 90))
+    assert all(got[i]["kept"] and got[i]["text"] == texts[i] for i in range(90, 130))
+
+
 def test_fingerprints(spark, rows, corpus, nothing):
     got = by_id(fingerprints.fingerprint_edits(corpus))
     falling = sorted(rows, reverse=True, key=lambda r: r[0])

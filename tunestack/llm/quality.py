@@ -51,6 +51,24 @@ def word_statistics(text: Column) -> Column:
     return let(of_words, lambda w: F.struct(*[f(w).cast("long").alias(name) for name, f in counts.items()]))
 
 
+def _same_line(left: DataFrame, right: DataFrame) -> Column:
+    return (left["h1"] == right["h1"]) & (left["h2"] == right["h2"]) & left["host"].eqNullSafe(right["host"])
+
+
+def _with_furniture(depleted: DataFrame, common: DataFrame, min_line_docs: int, max_host_percent: int) -> DataFrame:
+    """doc_id of the depleted documents that hold page furniture, and a true ``furnished``."""
+    held = depleted.select("doc_id", "host", F.inline("hashes"))
+    on_line = held.groupBy("host", "h1", "h2").agg(F.count(F.lit(1)).alias("line_depleted"))
+    on_host = depleted.groupBy("host").agg(F.count(F.lit(1)).alias("host_depleted"))
+    counts = common.join(on_line, _same_line(common, on_line)).select(common["*"], "line_depleted")
+    counts = counts.join(on_host, counts["host"].eqNullSafe(on_host["host"])).select(counts["*"], "host_depleted")
+    others = F.col("line_docs") - F.col("line_depleted")
+    furniture = counts.filter((others > min_line_docs) & (others * 100 > max_host_percent * F.least(
+        F.col("line_docs"), F.col("host_docs") - F.col("host_depleted")))).select("host", "h1", "h2")
+    return held.join(furniture, _same_line(held, furniture), "left_semi").select("doc_id").distinct().withColumn(
+        "furnished", F.lit(True))
+
+
 def judge_quality(docs: DataFrame, host: str = "source", min_words: int = 50, max_repeat_percent: int = 50,
                   min_line_docs: int = 100, max_host_percent: int = 10, min_left_percent: int = 30) -> DataFrame:
     """Word statistics, a verdict and the text without lines that are common on the document's host.
@@ -62,10 +80,12 @@ def judge_quality(docs: DataFrame, host: str = "source", min_words: int = 50, ma
     repeated three-word windows, or when less than ``min_left_percent`` percent of its characters
     are left without the common lines.
 
-    Copies of one document make all of its lines common, each in about as many documents, while
-    page furniture of different kinds differs in its spread. So when a depleted document has two or
-    more common lines that differ by less than twofold in how many documents hold them, it counts
-    as a copy, which is for deduplication to judge: it stays with its whole text.
+    Copies of one document with small changes make all of its lines common too, and are for
+    deduplication to judge. Page furniture tells them apart: menus and footers also stand on pages
+    with text of their own, the lines of copies almost only on depleted ones. A common line is
+    furniture when over ``min_line_docs`` documents that are not depleted hold it, and these are over
+    ``max_host_percent`` percent of all that hold it or of all on the host that are not depleted. A
+    depleted document without any furniture stays with its whole text.
 
     Returns every column of ``docs`` with the new ``text``, and the five statistics of
     :func:`word_statistics` for the text as it was, ``base_failed`` and ``kept``. A null text counts
@@ -75,29 +95,30 @@ def judge_quality(docs: DataFrame, host: str = "source", min_words: int = 50, ma
     keyed = let(lines(F.col("text")), lambda all_lines: F.transform(all_lines, lambda line, i: let(
         strip(line), lambda x: F.struct(i.alias("line"), F.char_length(x).alias("chars"),
                                         wide_hash(lower_ascii(x)).alias("hash")))))
-    found = materialize(base.select("doc_id", "host", F.explode(keyed).alias("x")).filter(F.col("x.chars") > 0).select(
-        "doc_id", "host", "x.line", "x.chars", "x.hash.*"), "host-lines")
+    found = materialize(base.select("doc_id", "host", F.char_length("text").alias("full"), F.explode(keyed).alias("x")).filter(
+        F.col("x.chars") > 0).select("doc_id", "host", "full", "x.line", "x.chars", "x.hash.*"), "host-lines")
     per_host = base.groupBy("host").agg(F.count(F.lit(1)).alias("host_docs"))
     common = found.select("host", "h1", "h2", "doc_id").distinct().groupBy("host", "h1", "h2").agg(
         F.count(F.lit(1)).alias("line_docs")).filter(F.col("line_docs") > min_line_docs)
     common = common.join(per_host, common["host"].eqNullSafe(per_host["host"])).filter(
-        F.col("line_docs") * 100 > F.col("host_docs") * max_host_percent).select(common["host"], "h1", "h2", "line_docs")
+        F.col("line_docs") * 100 > F.col("host_docs") * max_host_percent).select(
+        common["host"], "h1", "h2", "line_docs", "host_docs")
     common = materialize(common, "common-lines")
-    hit = found.join(common, (found["h1"] == common["h1"]) & (found["h2"] == common["h2"])
-                     & found["host"].eqNullSafe(common["host"])).groupBy("doc_id").agg(
-        F.collect_list("line").alias("lines"), F.sum("chars").alias("common_chars"),
-        F.min("line_docs").alias("least"), F.max("line_docs").alias("most"))
+    left = F.col("full") - F.sum("chars")
+    hit = materialize(found.join(common, _same_line(found, common)).groupBy("doc_id", found["host"], "full").agg(
+        F.collect_list("line").alias("lines"), F.collect_set(F.struct(found["h1"], found["h2"])).alias("hashes"),
+        (left * 100 < F.col("full") * min_left_percent).alias("depleted")), "common-line-documents")
+    hit = hit.join(_with_furniture(hit.filter("depleted"), common, min_line_docs, max_host_percent), "doc_id", "left").select(
+        "doc_id", "lines", "depleted", (F.col("depleted") & F.col("furnished").isNull()).alias("copied"))
 
     judged = base.join(hit, "doc_id", "left").withColumn("stats", word_statistics(F.col("text")))
     n_words, repeated = F.col("stats.n_words"), F.col("stats.n_repeat_words")
     base_failed = (n_words < min_words) | (repeated * 100 > n_words * max_repeat_percent)
-    full = F.char_length("text")
-    depleted = F.coalesce((full - F.col("common_chars")) * 100 < full * min_left_percent, F.lit(False))
-    copied = (F.size("lines") > 1) & (F.col("most") < 2 * F.col("least"))
+    depleted, copied = (F.coalesce(c, F.lit(False)) for c in ("depleted", "copied"))
     clean = let(lines(F.col("text")), lambda all_lines: F.array_join(F.transform(F.array_except(
         F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("lines")), lambda i: all_lines[i]), "\n"))
     judged = judged.select(
         "doc_id", "rest", "stats.*", base_failed.alias("base_failed"), (~base_failed & (~depleted | copied)).alias("kept"),
-        F.when(F.col("lines").isNull() | (depleted & copied), F.col("text")).otherwise(clean).alias("text"))
+        F.when(F.col("lines").isNull() | copied, F.col("text")).otherwise(clean).alias("text"))
     return unpacked(judged, docs.columns, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     "base_failed", "kept")
