@@ -95,6 +95,16 @@ def test_pages_of_nothing_but_furniture_are_rejected(spark):
     assert all(got[i]["kept"] and got[i]["text"] == texts[i] for i in range(90, 130))
 
 
+def test_common_lines_on_a_small_host(spark):
+    menu, quoted = "Home News Contact", "This line stands in one text with many copies and is quoted once."
+    own = [" ".join(f"w{i}x{j}" for j in range(60)) for i in range(42)]
+    texts = [f"{menu}\n{text}" for text in own[:40]] + [f"{quoted}\n{own[40]}"] * 20 + [f"{quoted}\n{own[41]}"]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    got = by_id(quality.judge_quality(docs))
+    assert all(r["kept"] for r in got.values())
+    assert [got[i]["text"] for i in range(61)] == own[:40] + texts[40:]
+
+
 def test_fingerprints(spark, rows, corpus, nothing):
     got = by_id(fingerprints.fingerprint_edits(corpus))
     falling = sorted(rows, reverse=True, key=lambda r: r[0])

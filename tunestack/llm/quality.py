@@ -57,9 +57,9 @@ def _same_line(left: DataFrame, right: DataFrame) -> Column:
 
 def _with_furniture(depleted: DataFrame, common: DataFrame, min_line_docs: int, max_host_percent: int) -> DataFrame:
     """doc_id of the depleted documents that hold page furniture, and a true ``furnished``."""
-    held = depleted.select("doc_id", "host", F.inline("hashes"))
-    on_line = held.groupBy("host", "h1", "h2").agg(F.count(F.lit(1)).alias("line_depleted"))
-    on_host = depleted.groupBy("host").agg(F.count(F.lit(1)).alias("host_depleted"))
+    held = depleted.select("doc_id", "host", "content", F.inline("hashes"))
+    on_line = held.drop("doc_id").distinct().groupBy("host", "h1", "h2").agg(F.count(F.lit(1)).alias("line_depleted"))
+    on_host = depleted.select("host", "content").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("host_depleted"))
     counts = common.join(on_line, _same_line(common, on_line)).select(common["*"], "line_depleted")
     counts = counts.join(on_host, counts["host"].eqNullSafe(on_host["host"])).select(counts["*"], "host_depleted")
     others = F.col("line_docs") - F.col("line_depleted")
@@ -70,15 +70,16 @@ def _with_furniture(depleted: DataFrame, common: DataFrame, min_line_docs: int,
 
 
 def judge_quality(docs: DataFrame, host: str = "source", min_words: int = 50, max_repeat_percent: int = 50,
-                  min_line_docs: int = 100, max_host_percent: int = 10, min_left_percent: int = 30) -> DataFrame:
+                  min_line_docs: int = 5, max_host_percent: int = 10, min_left_percent: int = 30) -> DataFrame:
     """Word statistics, a verdict and the text without lines that are common on the document's host.
 
     Lines are compared without surrounding ASCII white space and case of A-Z, by hash. A line is
-    common when over ``min_line_docs`` documents of a host and over ``max_host_percent`` percent of
-    the host's documents hold it. Common lines leave the text. A document is rejected when it has
-    fewer than ``min_words`` words, when over ``max_repeat_percent`` percent of its words lie in
-    repeated three-word windows, or when less than ``min_left_percent`` percent of its characters
-    are left without the common lines.
+    common when over ``max_host_percent`` percent of a host's documents hold it, and over
+    ``min_line_docs``, since a few documents say little. Documents with the same text count once, so
+    that copies don't make their lines common, and blank ones don't count. Common lines leave the
+    text. A document is rejected when it has fewer than ``min_words`` words, when over
+    ``max_repeat_percent`` percent of its words lie in repeated three-word windows, or when less than
+    ``min_left_percent`` percent of its characters are left without the common lines.
 
     Copies of one document with small changes make all of its lines common too, and are for
     deduplication to judge. Page furniture tells them apart: menus and footers also stand on pages
@@ -95,17 +96,18 @@ def judge_quality(docs: DataFrame, host: str = "source", min_words: int = 50, ma
     keyed = let(lines(F.col("text")), lambda all_lines: F.transform(all_lines, lambda line, i: let(
         strip(line), lambda x: F.struct(i.alias("line"), F.char_length(x).alias("chars"),
                                         wide_hash(lower_ascii(x)).alias("hash")))))
-    found = materialize(base.select("doc_id", "host", F.char_length("text").alias("full"), F.explode(keyed).alias("x")).filter(
-        F.col("x.chars") > 0).select("doc_id", "host", "full", "x.line", "x.chars", "x.hash.*"), "host-lines")
-    per_host = base.groupBy("host").agg(F.count(F.lit(1)).alias("host_docs"))
-    common = found.select("host", "h1", "h2", "doc_id").distinct().groupBy("host", "h1", "h2").agg(
+    found = materialize(base.select("doc_id", "host", F.char_length("text").alias("full"), F.xxhash64("text").alias("content"),
+                                    F.explode(keyed).alias("x")).filter(F.col("x.chars") > 0).select(
+        "doc_id", "host", "full", "content", "x.line", "x.chars", "x.hash.*"), "host-lines")
+    per_host = found.select("host", "content").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("host_docs"))
+    common = found.select("host", "h1", "h2", "content").distinct().groupBy("host", "h1", "h2").agg(
         F.count(F.lit(1)).alias("line_docs")).filter(F.col("line_docs") > min_line_docs)
     common = common.join(per_host, common["host"].eqNullSafe(per_host["host"])).filter(
         F.col("line_docs") * 100 > F.col("host_docs") * max_host_percent).select(
         common["host"], "h1", "h2", "line_docs", "host_docs")
     common = materialize(common, "common-lines")
     left = F.col("full") - F.sum("chars")
-    hit = materialize(found.join(common, _same_line(found, common)).groupBy("doc_id", found["host"], "full").agg(
+    hit = materialize(found.join(common, _same_line(found, common)).groupBy("doc_id", found["host"], "full", "content").agg(
         F.collect_list("line").alias("lines"), F.collect_set(F.struct(found["h1"], found["h2"])).alias("hashes"),
         (left * 100 < F.col("full") * min_left_percent).alias("depleted")), "common-line-documents")
     hit = hit.join(_with_furniture(hit.filter("depleted"), common, min_line_docs, max_host_percent), "doc_id", "left").select(
