@@ -119,6 +119,12 @@ def test_fingerprints(spark, rows, corpus, nothing):
     assert fingerprints.fingerprint_edits(nothing).isEmpty()
 
 
+def test_short_texts_stay_like_their_edited_version(spark):
+    texts = [" ".join(f"w{i:02}x{j:02}" for j in range(15)) for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert all(r["near_edited"] > 0 for r in fingerprints.fingerprint_edits(docs).collect())
+
+
 def test_winnowing_selects_the_rightmost_least_hash(spark):
     text = " ".join("abcabcbbacabcabcaabbccabcab")
     row = spark.range(1).select(

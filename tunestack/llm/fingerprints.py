@@ -13,7 +13,7 @@ PLACE_BITS = 20
 PLACES = (1 << PLACE_BITS) - 1
 
 
-def winnow(text: Column, gram: int = 5, window: int = 16) -> Column:
+def winnow(text: Column, gram: int = 5, window: int = 4) -> Column:
     """Selected hashes of a text, as an array of longs in text order.
 
     Each run of ``gram`` words is hashed; of every ``window`` hashes in a row the smallest is
@@ -77,19 +77,21 @@ def with_next(docs: DataFrame, columns: list[str], block: int = 1024) -> DataFra
         "home", "place")
 
 
-def fingerprint_edits(docs: DataFrame, gram: int = 5, window: int = 16) -> DataFrame:
+def fingerprint_edits(docs: DataFrame, gram: int = 5, window: int = 4) -> DataFrame:
     """Fingerprint every text and an edited version of it, and compare it with that and with the next document.
 
     The edited text has its last third of characters replaced by the first as many of the next
-    document by falling doc_id. Returns doc_id, n_chars, edited_sha256, fingerprint,
-    edited_fingerprint, near_edited and near_next. A null text counts as empty; a single document is
-    its own next one; other columns of ``docs`` are not read.
+    document by falling doc_id. With the default window, eight equal words in a row are sure to be
+    noticed, so that short texts keep their likeness to the edited version. Returns doc_id, n_chars,
+    edited_sha256, fingerprint, edited_fingerprint, near_edited and near_next. A null text counts as
+    empty; a single document is its own next one; other columns of ``docs`` are not read.
     """
-    texts = docs.select("doc_id", whole_text(docs).alias("text")).withColumn("marks", winnow(F.col("text"), gram, window))
-    pairs = with_next(texts, ["text", "marks"])
+    # Selected hashes take about as much room as the text, so they are made after the shuffle, twice.
+    pairs = with_next(docs.select("doc_id", whole_text(docs).alias("text")), ["text"]).withColumn(
+        "marks", winnow(F.col("text"), gram, window)).withColumn("next_marks", winnow(F.col("next.text"), gram, window))
     size = F.char_length("text")
     third = F.floor(size / 3).cast("int")
-    edited = pairs.select("doc_id", "marks", size.cast("long").alias("n_chars"), F.col("next.marks").alias("next_marks"),
+    edited = pairs.select("doc_id", "marks", size.cast("long").alias("n_chars"), "next_marks",
                           F.concat(F.left("text", size - third), F.left("next.text", third)).alias("edited"))
     edited = edited.withColumn("edited_marks", winnow(F.col("edited"), gram, window))
     return edited.select(
