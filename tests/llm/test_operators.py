@@ -233,6 +233,14 @@ def test_near_duplicates(rows, corpus, nothing):
     assert ngram_join.near_duplicate_groups(nothing).isEmpty()
 
 
+def test_a_key_of_many_documents_can_be_split(spark):
+    keyed = spark.createDataFrame([(i, 9, 1) for i in range(3, 50)] + [(3, 9, 2), (1, 9, 2), (2, 9, 4)],
+                                  "doc_id long, n_shingles long, key long")
+    got = ngram_join.sharing_a_key(keyed)
+    assert sorted(map(tuple, got.collect())) == [(1, 1, 9), (1, 3, 9)] + [(3, i, 9) for i in range(3, 50)]
+    assert "Window" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_signature_tree_finds_all_groups():
     rng = np.random.default_rng(1)
     base = [np.unique(rng.integers(0, 1 << 63, 80).astype(np.uint64)) for _ in range(12)]

@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunestack.llm.buffers import U64, RangeHashes, gram_hashes, mix, text_bytes
@@ -159,6 +159,18 @@ def linked(a: np.ndarray, b: np.ndarray) -> bool:
     return 100 * both >= PERCENT * (len(a) + len(b) - both)
 
 
+def sharing_a_key(keyed: DataFrame) -> DataFrame:
+    """Documents that have a ``key`` in common with others, with the smallest doc_id of the key as ``host``.
+
+    Near copies can put a large part of the corpus under one key. So keys are aggregated, which
+    combines rows before the shuffle, and joined back, which lets Spark split a large key.
+    """
+    hosts = keyed.groupBy("key").agg(F.min("doc_id").alias("host"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    hosts = materialize(hosts.drop("n"), "band-hosts")
+    # Both sides grow with the corpus, so the join is planned as a merge at any size.
+    return keyed.join(hosts.hint("merge"), "key").select("host", "doc_id", "n_shingles").distinct()
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Group documents by chains of links, a link being a Jaccard similarity of word 5-grams of 0.75 or more.
 
@@ -191,12 +203,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     keyed = full.join(classes.select(F.col("first").alias("doc_id")), "doc_id").select(
         "doc_id", "n_shingles", F.explode("keys").alias("key"))
-    # One pass over the documents of each key. No key has more than one in BANDS of all rows, since a
-    # document has one key for each band, so even a group as large as the corpus is spread over many keys.
-    same_key = Window.partitionBy("key").orderBy("doc_id")
-    met = keyed.select("doc_id", "n_shingles", F.first("doc_id").over(same_key).alias("host"),
-                       F.lead("doc_id").over(same_key).alias("next")).filter("next is not null or doc_id > host")
-    members = materialize(met.select("host", "doc_id", "n_shingles").distinct(), "members")
+    members = materialize(sharing_a_key(keyed), "members")
     parts = members.groupBy("host").agg(F.ceil(F.sum("n_shingles") / COLLECTION_GRAMS).cast("int").alias("parts"))
     mine = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     placed = members.join(parts, "host").select("doc_id", F.explode(F.transform(
