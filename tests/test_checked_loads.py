@@ -46,6 +46,29 @@ def test_replay_completes_staging_once(spark, data_root):
     assert pipeline_jobs.replay_load(spark, tables).columns == staged.columns
 
 
+def test_replay_that_stopped_between_its_writes(spark, data_root, monkeypatch):
+    tables = f"{data_root}/odd"
+    wh, replace = _warehouse(spark, "replay_stop"), Warehouse.replace_table
+    staged = replace(wh, spark.read.parquet(f"{tables}/staged_tracks.parquet"), wh.silver, pipeline.STAGING_TABLE)
+    corrected = replace(wh, spark.read.parquet(f"{tables}/fixed_rejects.parquet"), wh.silver, pipeline.REJECTS_TABLE)
+    accepted = validation_jobs.replay_rejected(spark, tables).filter("accepted").count()
+    expected, n_rejects = staged.count() + accepted, corrected.count() - accepted
+
+    def stop_before_rejects(self, df, db, name):
+        if name == pipeline.REJECTS_TABLE:
+            raise RuntimeError("made-up crash")
+        return replace(self, df, db, name)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "replace_table", stop_before_rejects)
+        with pytest.raises(RuntimeError, match="made-up crash"):
+            pipeline.replay(wh, staged, corrected, DEFAULT_RUN_TS)
+    for _ in range(2):
+        now = [wh.table(wh.silver, t) for t in (pipeline.STAGING_TABLE, pipeline.REJECTS_TABLE)]
+        loaded, rejects = pipeline.replay(wh, *now, DEFAULT_RUN_TS)
+        assert (loaded.count(), rejects.count()) == (expected, n_rejects)
+
+
 def test_clean_rerun_clears_old_rows(spark):
     path, schema = new_work_dir(spark, "areas"), "day string, line_no long"
     files = spark.createDataFrame([("a",), ("b",)], "day string")

@@ -6,11 +6,12 @@ import datetime as dt
 
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tunestack.jobs import feed_jobs
 from tunestack.plans import feed, incremental
-from tunestack.session import DEFAULT_RUN_TS
+from tunestack.session import DEFAULT_RUN_TS, new_work_dir
 from tunestack.sources.tables import read_table
 
 
@@ -37,7 +38,7 @@ def test_stream_fact_merge_is_last_version_per_key(spark, data_root, folder):
     for k, g in pdf.groupby("k", sort=False):
         last = g.sort_values(["landed_at", "drop_file", "line_no"]).iloc[-1]
         expected[k] = (last.stream_count if pd.notna(last.stream_count) else None, last.drop_file, g.landed_at.min())
-    got = incremental.merge_stream_fact(None, incremental.stream_fact_rows(typed)).collect()
+    got = incremental.current_streams(incremental.stream_changes(typed)).collect()
     assert len(got) == len(expected)
     for r in got:
         sc, df_, first = expected[(r["track_id"], _key(r["country"]))]
@@ -45,17 +46,25 @@ def test_stream_fact_merge_is_last_version_per_key(spark, data_root, folder):
         assert _ts(r["first_landed_at"]) == _ts(first)
 
 
-def test_merge_is_idempotent_and_order_free(spark, data_root):
+def test_files_in_any_order_or_twice_give_the_same_table(spark, data_root):
     typed, _ = _valid_pdf(spark, f"{data_root}/sf0.001")
-    files = [r[0] for r in typed.select("drop_file").distinct().collect()]
-    rows = incremental.stream_fact_rows(typed)
-    once = incremental.merge_stream_fact(None, rows)
-    one_by_one = None
-    for f in reversed(files):
-        one_by_one = incremental.merge_stream_fact(one_by_one, rows.filter(F.col("drop_file") == f))
-    twice = incremental.merge_stream_fact(once, rows)
-    assert once.exceptAll(one_by_one).isEmpty() and one_by_one.exceptAll(once).isEmpty()
-    assert once.exceptAll(twice).isEmpty() and twice.count() == once.count()
+    names = [r[0] for r in typed.select("drop_file").distinct().collect()]
+    once, late = (new_work_dir(spark, "stream_changes") for _ in range(2))
+    changes = incremental.stream_changes(typed)
+    incremental.store_changes(changes, once, typed)
+    for name in [*reversed(names), names[0]]:
+        incremental.store_changes(changes.filter(F.col("drop_file") == name), late, typed.filter(F.col("drop_file") == name))
+    one, two = (incremental.current_streams(incremental.read_changes(spark, p, incremental.STREAM_CHANGES)) for p in (once, late))
+    assert one.exceptAll(two).isEmpty() and two.exceptAll(one).isEmpty() and not one.isEmpty()
+
+
+def test_valid_rows_are_filtered_in_one_pass(spark, data_root):
+    rows = spark.read.parquet(f"{data_root}/odd/track_feed.parquet")
+    counts = Observation()
+    typed = feed.valid_typed_rows(rows, DEFAULT_RUN_TS, (), counts)
+    plan = typed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan and "must be" not in plan
+    assert typed.count() == counts.get["valid_rows"] and counts.get["total_rows"] == rows.count()
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

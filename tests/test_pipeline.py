@@ -1,16 +1,11 @@
-"""Writing jobs: staging load, CSV round trip, clustered layout, publishing, refresh, dead letters, daily run."""
+"""Writing jobs: staging load, CSV round trip, clustered layout, publishing, refresh, dead letters."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import functions as F
 
 from tunestack.jobs import pipeline_jobs, star_jobs, validation_jobs
-from tunestack.plans import pipeline
 from tunestack.plans.schema import FEED_COLUMNS
-from tunestack.session import DEFAULT_RUN_TS, new_work_dir
-from tunestack.sources.sinks import Warehouse
 
 
 def _same(a, b):
@@ -59,33 +54,3 @@ def test_rejects_by_run_date_is_whole(spark, data_root):
     back = pipeline_jobs.rejects_by_run_date(spark, tables)
     rejected = validation_jobs.rejected_tracks(spark, tables)
     assert _same(back.select("drop_file", "line_no", "error_reason"), rejected.select("drop_file", "line_no", "error_reason"))
-
-
-def test_daily_run_gate_and_rebuild(spark):
-    # Made-up landing: one clean file (unique track ids) and one with a repeated track id.
-    base = dict(track_name="Song", artist_name="A", album_name="X", release_date="2020-01-10", genre="Pop",
-                duration_ms="210300", popularity="50", danceability="0.5", energy="0.6", key="5", loudness="-7",
-                mode="1", instrumentalness="0.01", tempo="110", stream_count="100", country="TH", explicit="0", label="L")
-    ts = dt.datetime(2025, 7, 1, 1, tzinfo=dt.timezone.utc)
-    recs = []
-    for i, (f, tid) in enumerate([("good.csv", "t1"), ("good.csv", "t2"), ("bad.csv", "t3"), ("bad.csv", "t3"),
-                                  ("bad.csv", None)]):
-        r = dict(base, track_id=tid)
-        recs.append((f, i + 2, ts if f == "good.csv" else ts + dt.timedelta(hours=1), *[r[c] for c in FEED_COLUMNS]))
-    feed_rows = spark.createDataFrame(recs, "drop_file string, line_no long, landed_at timestamp, "
-                                      + ", ".join(f"{c} string" for c in FEED_COLUMNS))
-    drops = spark.createDataFrame([("good.csv", dt.date(2025, 7, 1), ts), ("bad.csv", dt.date(2025, 7, 1), ts + dt.timedelta(hours=1)),
-                                   ("empty.csv", dt.date(2025, 7, 2), ts + dt.timedelta(days=1))],
-                                  "drop_file string, run_date date, landed_at timestamp")
-    root = new_work_dir(spark, "daily_test")
-    wh = Warehouse(spark, "silver_daily_test", "gold_daily_test", root)
-    areas = pipeline.DailyRunAreas(f"{root}/c", f"{root}/r", f"{root}/a")
-    report = {r["drop_file"]: r for r in pipeline.daily_runs(spark, drops, feed_rows, wh, areas, DEFAULT_RUN_TS).collect()}
-    assert report["good.csv"]["gate_passed"] and report["good.csv"]["valid_rows"] == 2
-    assert not report["bad.csv"]["gate_passed"] and report["bad.csv"]["first_failed_check"] == "duplicate_track_ids"
-    assert report["bad.csv"]["rejected_rows"] == 1
-    assert report["empty.csv"]["gate_passed"] and report["empty.csv"]["total_rows"] == 0
-    # The empty file passed last and rebuilt the star from its empty staging; the failed file changed nothing.
-    assert spark.table("silver_daily_test.fact_streams").count() == 0
-    archived = spark.read.parquet(areas.archive)
-    assert archived.select("drop_file").distinct().collect()[0][0] == "good.csv" and archived.count() == 2

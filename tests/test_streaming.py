@@ -1,53 +1,56 @@
-"""Streaming ingestion of landed files: one file per batch, nothing reprocessed or skipped across a restart."""
+"""Streams over landed files: nothing skipped or processed twice, and the same state after a stop between two writes."""
 
 from __future__ import annotations
 
-import datetime as dt
+import pytest
 
-from pyspark.sql import functions as F
-
-from tunestack.plans.schema import FEED_COLUMNS
+from tests.landing import land, new_run
+from tunestack.plans.daily import finished_runs
 from tunestack.session import DEFAULT_RUN_TS, new_work_dir
-from tunestack.sources.versioned import VersionedTable
 from tunestack.streaming import ingest
 
-BASE = dict(track_name="Song", artist_name="A", album_name="X", release_date="2020-01-10", genre="Pop",
-            duration_ms="210300", popularity="50", danceability="0.5", energy="0.6", key="5", loudness="-7",
-            mode="1", instrumentalness="0.01", tempo="110", stream_count="100", country="TH", explicit="0", label="L")
-
-
-def _land(spark, root, name, landed_at, records):
-    # Made-up landed file: its records under data/drop_file=<name>/ and one manifest file.
-    rows = [(name, i + 2, landed_at, *[dict(BASE, **r)[c] for c in FEED_COLUMNS]) for i, r in enumerate(records)]
-    schema = "drop_file string, line_no long, landed_at timestamp, " + ", ".join(f"{c} string" for c in FEED_COLUMNS)
-    if rows:
-        spark.createDataFrame(rows, schema).write.mode("append").partitionBy("drop_file").parquet(f"{root}/data")
-    spark.createDataFrame([(name, landed_at.date(), landed_at)], ingest.MANIFEST_SCHEMA) \
-        .coalesce(1).write.mode("append").json(f"{root}/manifests")
-
-
-def test_restart_processes_each_file_once_and_merges(spark):
-    root = new_work_dir(spark, "stream_test")
-    ckpt, log = f"{root}/ckpt", f"{root}/log"
-    t0 = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
-    _land(spark, root, "f1.csv", t0, [dict(track_id="a", stream_count="10"), dict(track_id="b")])
-    _land(spark, root, "f2.csv", t0 + dt.timedelta(days=1), [dict(track_id="a", stream_count="25")])
-    fact = VersionedTable(spark, f"{root}/fact")
-    handlers = [ingest.ingest_log_handler(spark, f"{root}/data", log),
-                ingest.fact_upsert_handler(spark, f"{root}/data", fact, DEFAULT_RUN_TS)]
-
-    def both(batch, batch_id):
-        for h in handlers:
-            h(batch, batch_id)
-
-    assert ingest.run_available(spark, f"{root}/manifests", ckpt, both) == 2
-    # Restart with nothing new: no batch runs. Then a late file and an empty file land.
-    assert ingest.run_available(spark, f"{root}/manifests", ckpt, both) == 0
-    _land(spark, root, "f3.csv", t0 + dt.timedelta(days=2), [dict(track_id="a", stream_count="30")])
-    _land(spark, root, "f4.csv", t0 + dt.timedelta(days=3), [])
-    assert ingest.run_available(spark, f"{root}/manifests", ckpt, both) == 2
-    summary = {r["drop_file"]: (r["batches"], r["rows"]) for r in ingest.ingest_summary(spark, log).collect()}
-    assert summary == {"f1.csv": (1, 2), "f2.csv": (1, 1), "f3.csv": (1, 1), "f4.csv": (1, 0)}
-    merged = {r["track_id"]: (r["stream_count"], r["drop_file"]) for r in fact.latest().collect()}
-    assert merged == {"a": (30, "f3.csv"), "b": (100, "f1.csv")}
-    assert fact.latest().filter(F.col("track_id") == "a").select("first_landed_at").first()[0] is not None
+
+def test_restart_processes_each_file_once(spark):
+    run, root = new_run(spark), new_work_dir(spark, "stream_test")
+    manifests, ckpt = f"{root}/manifests", f"{root}/ckpt"
+    # The file that landed first gets its manifest last; it still runs first.
+    land(spark, run.areas.landing, "f2.csv", 1, [dict(track_id="a", stream_count="25")], manifests)
+    land(spark, run.areas.landing, "f1.csv", 0, [dict(track_id="a"), dict(track_id="b")], manifests)
+    handler = ingest.daily_run_handler(run)
+    assert ingest.run_available(spark, manifests, ckpt, handler) == 1
+    assert [r["track_id"] for r in run.warehouse.table(run.warehouse.silver, "fact_streams").collect()] == ["a"]
+    assert ingest.run_available(spark, manifests, ckpt, handler) == 0
+    land(spark, run.areas.landing, "f3.csv", 2, [dict(track_id="a", stream_count="30")], manifests)
+    land(spark, run.areas.landing, "f4.csv", 3, [], manifests)
+    assert ingest.run_available(spark, manifests, ckpt, handler, files_per_batch=1) == 2
+    log = sorted((r["drop_file"], r["total_rows"]) for r in finished_runs(spark, run.areas).collect())
+    assert log == [("f1.csv", 2), ("f2.csv", 1), ("f3.csv", 1), ("f4.csv", 0)]
+
+
+@pytest.mark.parametrize("group, summarize", [("artist_name", ingest.artist_totals), ("release_date", ingest.daily_ranking)])
+def test_stop_between_fact_and_groups(spark, group, summarize):
+    root = new_work_dir(spark, "groups_test")
+    data, manifests, changes, groups = (f"{root}/{n}" for n in ("data", "manifests", "changes", "groups"))
+    fact = ingest.stream_changes_handler(spark, data, changes, DEFAULT_RUN_TS)
+    totals = ingest.groups_handler(spark, changes, groups, group, summarize)
+    crash = [False]
+
+    def handler(batch, batch_id):
+        fact(batch, batch_id)
+        if crash[0]:
+            raise RuntimeError("made-up crash")
+        totals(batch, batch_id)
+
+    land(spark, data, "f1.csv", 0, [dict(track_id="a"), dict(track_id="b", artist_name="Gone"), dict(track_id="c", country="DE")], manifests)
+    ingest.run_available(spark, manifests, f"{root}/ckpt", handler)
+    # Track b moves to another artist and date; the job dies after the fact and before the totals.
+    land(spark, data, "f2.csv", 1, [dict(track_id="b", release_date="2021-02-03", stream_count="7"), dict(track_id="a", stream_count="1")], manifests)
+    crash[0] = True
+    with pytest.raises(Exception, match="made-up crash"):
+        ingest.run_available(spark, manifests, f"{root}/ckpt", handler)
+    crash[0] = False
+    ingest.run_available(spark, manifests, f"{root}/ckpt", handler)
+    got = ingest.current_groups(spark, groups, group)
+    expected = summarize(ingest.current_fact(spark, changes)).select(*got.columns)
+    assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+    assert got.count() == (1 if group == "artist_name" else 2)

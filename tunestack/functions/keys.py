@@ -21,12 +21,6 @@ def surrogate_key(*cols: Column) -> Column:
     return F.md5(F.concat_ws(KEY_SEPARATOR, *parts))
 
 
-def key_text(*cols: Column) -> Column:
-    """The text that :func:`surrogate_key` hashes (useful for collision reports)."""
-    parts = [F.coalesce(c.cast("string"), F.lit(NULL_KEY_PART)) for c in cols]
-    return F.concat_ws(KEY_SEPARATOR, *parts)
-
-
 def exact_sum(col: Column, precision: int = 20) -> Column:
     """Sum as ``decimal(precision, 0)``: summing decimals never overflows silently or throws."""
     return F.sum(col.cast(f"decimal({min(precision + 10, 38)},0)")).cast(f"decimal({precision},0)")
@@ -42,11 +36,6 @@ def exact_mean(col: Column, out_type: str) -> Column:
     return F.round(F.avg(col.cast("decimal(22,14)")), scale).cast(out_type)
 
 
-def round_half_away(col: Column, scale: int, out_type: str) -> Column:
-    """Round a decimal expression half away from zero and cast to ``out_type``."""
-    return F.round(col, scale).cast(out_type)
-
-
 def percent_of(num: Column, den: Column, scale: int, out_type: str) -> Column:
     """``num * 100 / den`` rounded half away from zero; NULL when ``den`` is 0 or NULL."""
     # A narrow numerator keeps 16 exact fractional digits in the quotient before the one rounding.

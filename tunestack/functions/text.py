@@ -27,11 +27,6 @@ def stripped_or_empty(col: Column) -> Column:
     return F.coalesce(strip_ws(col), F.lit(""))
 
 
-def is_blank(col: Column) -> Column:
-    """True when the value is NULL or only whitespace."""
-    return stripped_or_empty(col) == F.lit("")
-
-
 def empty_to_null(col: Column) -> Column:
     """Empty text becomes NULL; all other values are kept exactly (no trimming)."""
     return F.when(col == F.lit(""), F.lit(None).cast("string")).otherwise(col)

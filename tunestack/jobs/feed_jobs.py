@@ -1,11 +1,13 @@
 """Jobs over the landed feed files: merges across files, change tracking and name diagnostics.
 
 Inputs: ``track_feed`` (every record of every landed file) and ``landing_drops`` (one row per
-file). Merged tables are versioned folders under the session's checkpoint folder.
+file). Merged tables keep one partition of changes per file under the session's checkpoint folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,38 +16,33 @@ from tunestack.operators.graph import bipartite_components
 from tunestack.plans import feed, incremental
 from tunestack.session import new_work_dir, resolve_run_ts
 from tunestack.sources.tables import read_table
-from tunestack.sources.versioned import VersionedTable
 
 
 def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.valid_typed_rows(read_table(spark, tables_dir, "track_feed"), resolve_run_ts(spark))
 
 
-def upsert_stream_fact(spark: SparkSession, typed: DataFrame, store: VersionedTable) -> DataFrame:
-    """Merge typed valid rows into the persistent stream fact; returns the new version."""
-    return store.commit(incremental.merge_stream_fact(store.latest(), incremental.stream_fact_rows(typed)))
+def _merged(spark: SparkSession, tables_dir: str, name: str, changes: Callable[[DataFrame], DataFrame], schema: str) -> DataFrame:
+    """Changes of every landed file, written as partitions of a persistent table and read back."""
+    path = new_work_dir(spark, name)
+    incremental.store_changes(changes(_valid(spark, tables_dir)), path, read_table(spark, tables_dir, "track_feed").select("drop_file"))
+    return incremental.read_changes(spark, path, schema)
 
 
 def fact_streams_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Persistent stream fact keyed by (track_id, country), latest file's values winning.
-
-    All landed files are merged in one commit; because the merge keeps the greatest
-    (landed_at, drop_file, line_no) per key, that equals applying the files one by one.
-    """
-    store = VersionedTable(spark, new_work_dir(spark, "stream_fact"))
-    return incremental.stream_fact_view(upsert_stream_fact(spark, _valid(spark, tables_dir), store))
+    """Stream fact keyed by (track_id, country), the latest file's values winning."""
+    changes = _merged(spark, tables_dir, "stream_changes", incremental.stream_changes, incremental.STREAM_CHANGES)
+    return incremental.stream_fact_view(incremental.current_streams(changes))
 
 
 def dim_artist_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Artist dimension maintained by upsert, with first and last arrival per artist."""
-    store = VersionedTable(spark, new_work_dir(spark, "dim_artist"))
-    return store.commit(incremental.merge_artist_dim(store.latest(), _valid(spark, tables_dir)))
+    """Artist dimension merged across files, with first and last arrival of each artist."""
+    return incremental.current_artists(_merged(spark, tables_dir, "artist_changes", incremental.artist_changes, incremental.ARTIST_CHANGES))
 
 
 def dim_album_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Album dimension maintained by upsert from each album's earliest-released record."""
-    store = VersionedTable(spark, new_work_dir(spark, "dim_album"))
-    return store.commit(incremental.merge_album_dim(store.latest(), _valid(spark, tables_dir)))
+    """Album dimension merged across files from each album's earliest-released record."""
+    return incremental.current_albums(_merged(spark, tables_dir, "album_changes", incremental.album_changes, incremental.ALBUM_CHANGES))
 
 
 def stream_count_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestack.plans.schema import FEED_COLUMNS, UNCHECKED_COLUMNS
+from tunestack.plans.raw_files import check_headers
+from tunestack.plans.schema import FEED_COLUMNS
 from tunestack.session import materialize
 from tunestack.sources import csv_lines
 from tunestack.sources.tables import read_table
@@ -35,15 +36,4 @@ def malformed_record_quarantine(spark: SparkSession, tables_dir: str) -> DataFra
 def feed_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each file's header against the 19 expected columns: BOM, missing, unexpected, order, usability."""
     heads = csv_lines.headers(csv_lines.clean_lines(read_table(spark, tables_dir, "feed_lines")))
-    expected = F.array(*[F.lit(c) for c in FEED_COLUMNS])
-    unchecked = F.array(*[F.lit(c) for c in UNCHECKED_COLUMNS])
-    missing = F.filter(expected, lambda c: ~F.array_contains("header", c))
-    unexpected = F.filter("header", lambda c: ~F.array_contains(expected, c))
-    known_in_order = F.filter("header", lambda c: F.array_contains(expected, c))
-    return heads.select(
-        "file_name", "has_bom",
-        missing.alias("missing"),
-        unexpected.alias("unexpected"),
-        ((F.size(missing) == 0) & (known_in_order != expected)).alias("reordered"),
-        (F.size(F.array_except(missing, unchecked)) == 0).alias("usable"),
-    )
+    return check_headers(heads)

@@ -1,5 +1,5 @@
 """Jobs that write: staging load, CSV round trip, clustered fact, layer publishing, full refresh,
-run-date partitioned dead letters and archive, and the daily run over every landed file.
+dead letters by run date.
 
 Each job writes under a fresh folder inside the session's checkpoint folder and returns what
 it reads back.
@@ -11,6 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunestack.functions.dates import timestamp_lit
 from tunestack.plans import checks, feed, pipeline, star
 from tunestack.plans.schema import FEED_COLUMNS, FACT_COLUMNS
 from tunestack.session import new_work_dir, resolve_run_ts
@@ -26,9 +27,9 @@ def _warehouse(spark: SparkSession, tag: str) -> sinks.Warehouse:
 def staging_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid feed records loaded into the typed staging table, read back from the table."""
     run_ts = resolve_run_ts(spark)
-    annotated = feed.validate_materialized(read_table(spark, tables_dir, "track_feed"), run_ts)
+    valid = feed.valid_typed_rows(read_table(spark, tables_dir, "track_feed"), run_ts, ())
     wh = _warehouse(spark, "staging")
-    return wh.replace_table(feed.stage(feed.cleansed(annotated), run_ts), wh.silver, pipeline.STAGING_TABLE)
+    return wh.replace_table(valid.withColumn("_loaded_at", timestamp_lit(run_ts)), wh.silver, pipeline.STAGING_TABLE)
 
 
 def cleansed_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,31 +63,15 @@ def full_refresh_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _warehouse(spark, "refresh")
     staged = read_table(spark, tables_dir, "staged_tracks")
     wh.replace_table(staged, wh.silver, pipeline.STAGING_TABLE)
-    typed = wh.replace_view(wh.silver, "stg_tracks_typed", pipeline.typed_view_sql(wh.silver))
-    audit = {"updated_at", "loaded_at"}
-    firsts, rows = {}, []
-    for attempt in range(2):
-        for name, df in pipeline.build_star(typed, run_ts).items():
-            db = wh.silver if name in pipeline.SILVER_TABLES else wh.gold
-            back = wh.replace_table(df, db, name)
-            kept = back.select(*[c for c in back.columns if c not in audit])
-            if attempt == 0:
-                # Keep the first build's content (materialized) to compare with the second.
-                firsts[name] = (back.count(), sinks_snapshot(spark, kept))
-            else:
-                n1, first = firsts[name]
-                same = first.exceptAll(kept).isEmpty() and kept.exceptAll(first).isEmpty()
-                rows.append((name, n1, back.count(), same))
+    first, second = (pipeline.publish_star(wh, run_ts) for _ in range(2))
+    rows = []
+    for name in first:
+        one, two = (built[name].drop("updated_at", "loaded_at") for built in (first, second))
+        same = one.exceptAll(two).isEmpty() and two.exceptAll(one).isEmpty()
+        rows.append((name, one.count(), two.count(), same))
     return spark.createDataFrame(rows, "table_name string, rows_first bigint, rows_second bigint, same_content boolean")
 
 
-def sinks_snapshot(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Copy of ``df`` written to the checkpoint folder (independent of later table replacement)."""
-    path = new_work_dir(spark, "snapshot")
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
 def replay_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged rows and the corrected rejects that now pass validation, loaded together and read back."""
     staged, corrected = (read_table(spark, tables_dir, t) for t in ("staged_tracks", "fixed_rejects"))
@@ -107,30 +92,3 @@ def rejects_by_run_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     sinks.write_partitions_by_file(bad, path, ["run_date", "drop_file"], drops)
     back = sinks.read_partitions_by_file(spark, path, bad.schema)
     return back.select("run_date", "drop_file", "line_no", "track_id", "error_reason", "ingestion_timestamp")
-
-
-def _daily(spark: SparkSession, tables_dir: str):
-    run_ts = resolve_run_ts(spark)
-    drops, feed_rows = _drops_feed(spark, tables_dir)
-    root = new_work_dir(spark, "daily_run")
-    areas = pipeline.DailyRunAreas(f"{root}/cleansed", f"{root}/rejected", f"{root}/archive")
-    report = pipeline.daily_runs(spark, drops, feed_rows, _warehouse(spark, "daily"), areas, run_ts)
-    return report, areas
-
-
-def daily_track_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The daily job over every landed file in landing order; one report row per file."""
-    return _daily(spark, tables_dir)[0]
-
-
-ARCHIVE_COLUMNS = ("run_date", "drop_file", "line_no", *FEED_COLUMNS)
-
-
-def raw_archive_by_run_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw records of files whose daily run passed the gate, archived under their run date."""
-    report, areas = _daily(spark, tables_dir)
-    report.count()
-    if not sinks.path_exists(spark, areas.archive):
-        schema = ", ".join(["run_date date", "drop_file string", "line_no bigint"] + [f"{c} string" for c in FEED_COLUMNS])
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(areas.archive).select(*ARCHIVE_COLUMNS)

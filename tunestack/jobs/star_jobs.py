@@ -93,7 +93,8 @@ def artist_catalog_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most-streamed rows of the star join."""
-    return marts.top_tracks(star_join_tracks(spark, tables_dir))
+    _, artists, albums, fact = _star(spark, tables_dir)
+    return marts.top_tracks(star.star_join(marts.most_streamed(fact, 10), artists, albums), 10)
 
 
 def top_artists_report(spark: SparkSession, tables_dir: str) -> DataFrame:

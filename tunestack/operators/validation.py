@@ -45,13 +45,6 @@ def failed_checks(checks: Sequence[RuleCheck]) -> Column:
     return F.filter(tagged, lambda t: t.isNotNull())
 
 
-def quarantine_split(annotated: DataFrame, valid_col: str = "is_valid") -> tuple[DataFrame, DataFrame]:
-    """Split annotated rows into (valid, rejected); every row lands in exactly one side."""
-    valid = annotated.filter(F.col(valid_col))
-    rejected = annotated.filter(~F.col(valid_col))
-    return valid, rejected
-
-
 def validation_counts(annotated: DataFrame, valid_col: str = "is_valid") -> DataFrame:
     """One row: total, valid and rejected counts and the reject percentage (2 places)."""
     from tunestack.functions.keys import percent_of

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tunestack.functions import dates, numbers, text
+from tunestack.functions import dates, text
 from tunestack.functions.dates import timestamp_lit
 from tunestack.operators.validation import failed_checks, join_messages
 from tunestack.plans import rules
@@ -61,9 +61,7 @@ def validate_materialized(df: DataFrame, run_ts: _dt.datetime) -> DataFrame:
     into each downstream filter or aggregate (which would evaluate the rules again and exceed
     the generated-code size limits).
     """
-    # Stored split by validity: each side of the quarantine reads only its own files. All outputs
-    # of a run over the same landed files share one validated copy; the failure list is kept
-    # (empty for valid rows) so that every consumer can use that copy.
+    # Stored split by validity: each side of the quarantine reads only its own files.
     return materialize(validate(df, run_ts, True), "validated", ("is_valid",))
 
 
@@ -127,15 +125,20 @@ def reason_counts(annotated: DataFrame, by: str = "drop_file") -> DataFrame:
     return failures.join(totals, by, "inner").select(by, "column", "check", "failed_rows", "total_rows")
 
 
-def numeric_literal(col_name: str):
-    """Normalized numeric literal of a feed column (NULL when not numeric)."""
-    return numbers.float_literal_text(text.stripped_or_empty(F.col(col_name)))
-
-
 FILE_LINEAGE = ("drop_file", "line_no", "landed_at")
 
 
-def valid_typed_rows(feed_rows: DataFrame, run_ts: _dt.datetime, lineage: tuple[str, ...] = FILE_LINEAGE) -> DataFrame:
-    """Valid feed records, typed as in staging, keeping their file lineage columns."""
-    annotated = validate_materialized(feed_rows, run_ts)
-    return stage(cleansed(annotated, lineage), run_ts, lineage).drop("_loaded_at")
+def valid_typed_rows(feed_rows: DataFrame, run_ts: _dt.datetime, lineage: tuple[str, ...] = FILE_LINEAGE,
+                     counts: Observation | None = None) -> DataFrame:
+    """Valid feed records, typed as in staging, keeping their lineage columns.
+
+    The rules run once for each record and build no message. ``counts`` gets the numbers of records
+    and of valid ones (``total_rows``, ``valid_rows``) while the result is written; observing them also keeps the
+    filter from repeating the rules' expressions.
+    """
+    today = dates.utc_date_of(run_ts)
+    (is_valid,) = rules.cached_columns(("passes", today), lambda: (rules.passes(today).alias("is_valid"),))
+    judged = rules.prepare(feed_rows).select(*lineage, *FEED_COLUMNS, F.col(rules.DATE_COL).alias("__date"), is_valid)
+    seen = judged.observe(counts or Observation(), F.count(F.lit(1)).alias("total_rows"), F.count_if("is_valid").alias("valid_rows"))
+    typed = [F.col("__date").alias(c) if c == "release_date" else typed_value(c) for c in FEED_COLUMNS]
+    return seen.filter("is_valid").select(*lineage, *typed)

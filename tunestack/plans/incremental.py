@@ -1,18 +1,21 @@
-"""Merges and change tracking across landed feed files.
+"""Tables merged from landed feed files, and change tracking across these.
 
-Every merge here is a max/min over a version key (landed_at, drop_file, line_no), which makes it
-commutative and idempotent: applying files one by one, all at once, out of order or twice gives
-the same table. That is what lets a restarted stream or a rerun batch converge.
+A merged table is kept as changes: each landed file writes its own contribution as one partition and
+never touches another's; the current state is merged from all of them when it is read. Every merge
+is a max or min over a version (landed_at, drop_file, line_no), so files may come in any order, late or
+twice, and a repeated file replaces its own contribution.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tunestack.functions.keys import surrogate_key
 from tunestack.functions.dates import utc_date
-from tunestack.operators.dimensional import first_per_key, last_per_key, sort_key
+from tunestack.operators.dimensional import last_per_key
+from tunestack.sources.sinks import read_partitions_by_file, write_partitions_by_file
 
 STREAM_KEY = ("track_id", "country")
 FACT_VALUES = ("artist_name", "album_name", "genre", "release_date", "popularity", "stream_count")
@@ -21,24 +24,38 @@ VERSION = ("landed_at", "drop_file", "line_no")
 STREAM_FACT_COLUMNS = ("stream_id", "track_id", "country", *FACT_VALUES, "drop_file", "landed_at", "first_landed_at")
 
 
-def stream_fact_rows(typed: DataFrame) -> DataFrame:
-    """Typed valid rows (with lineage) as merge input: values, version and first-seen time."""
-    return typed.select(*STREAM_KEY, *FACT_VALUES, *VERSION, F.col("landed_at").alias("first_landed_at"))
+def store_changes(changes: DataFrame, path: str, files: DataFrame) -> None:
+    """Write each file's changes as its partition; a file of ``files`` (drop_file) without changes loses earlier ones."""
+    write_partitions_by_file(changes, path, ["drop_file"], files)
 
 
-def merge_stream_fact(current: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """Upsert ``updates`` (from :func:`stream_fact_rows`) into ``current`` by (track_id, country).
+def read_changes(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The changes of all files, see :func:`store_changes`."""
+    return read_partitions_by_file(spark, path, schema, "landed_at")
 
-    The row with the greatest (landed_at, drop_file, line_no) wins; ``first_landed_at`` is the
-    earliest arrival of the key. The result keeps the version columns, so it can be merged again.
+
+STREAM_CHANGES = ("track_id string, country string, landed_at timestamp, drop_file string, line_no bigint, artist_name string, "
+                  "album_name string, genre string, release_date date, popularity smallint, stream_count bigint, "
+                  "first_landed_at timestamp")
+
+
+def stream_changes(typed: DataFrame) -> DataFrame:
+    """Each file's last row of a (track_id, country), from typed valid rows with their lineage."""
+    return _last_rows(typed.withColumn("first_landed_at", F.col("landed_at")), "drop_file")
+
+
+def current_streams(changes: DataFrame) -> DataFrame:
+    """The merged stream fact: of each (track_id, country) the last row by (landed_at, drop_file, line_no).
+
+    ``first_landed_at`` is the earliest arrival of the key.
     """
-    cols = [*STREAM_KEY, *FACT_VALUES, *VERSION, "first_landed_at"]
-    rows = updates.select(*cols) if current is None else current.select(*cols).unionByName(updates.select(*cols))
-    merged = rows.groupBy(*STREAM_KEY).agg(
-        F.max(F.struct(*[F.col(c) for c in VERSION], *[F.col(c) for c in FACT_VALUES])).alias("w"),
-        F.min("first_landed_at").alias("first_landed_at"),
-    )
-    return merged.select(*STREAM_KEY, *[F.col(f"w.{c}").alias(c) for c in (*FACT_VALUES, *VERSION)], "first_landed_at")
+    return _last_rows(changes)
+
+
+def _last_rows(rows: DataFrame, *by: str) -> DataFrame:
+    merged = rows.groupBy(*STREAM_KEY, *[F.col(c).alias(f"__{c}") for c in by]).agg(
+        F.max(F.struct(*VERSION, *FACT_VALUES)).alias("last"), F.min("first_landed_at").alias("first_landed_at"))
+    return merged.select(*STREAM_KEY, "last.*", "first_landed_at")
 
 
 def stream_fact_view(merged: DataFrame) -> DataFrame:
@@ -46,31 +63,44 @@ def stream_fact_view(merged: DataFrame) -> DataFrame:
     return merged.select(surrogate_key(F.col("track_id"), F.col("country")).alias("stream_id"), *STREAM_FACT_COLUMNS[1:])
 
 
-def merge_artist_dim(current: DataFrame | None, typed: DataFrame) -> DataFrame:
-    """Upsert artists seen in ``typed`` rows: first and last arrival per exact name."""
-    seen = typed.filter(F.col("artist_name").isNotNull()).select(
-        "artist_name", F.col("landed_at").alias("first_seen_at"), F.col("landed_at").alias("updated_at"))
-    rows = seen if current is None else current.select("artist_name", "first_seen_at", "updated_at").unionByName(seen)
-    agg = rows.groupBy("artist_name").agg(F.min("first_seen_at").alias("first_seen_at"), F.max("updated_at").alias("updated_at"))
-    return agg.select(surrogate_key(F.col("artist_name")).alias("artist_id"), "artist_name", "first_seen_at", "updated_at")
+ARTIST_CHANGES = "drop_file string, artist_name string, landed_at timestamp"
+
+
+def artist_changes(typed: DataFrame) -> DataFrame:
+    """The artists that each file carries."""
+    return typed.filter(F.col("artist_name").isNotNull()).select("drop_file", "artist_name", "landed_at").distinct()
+
+
+def current_artists(changes: DataFrame) -> DataFrame:
+    """The artist dimension: first and last arrival of each exact name."""
+    seen = changes.groupBy("artist_name").agg(F.min("landed_at").alias("first_seen_at"), F.max("landed_at").alias("updated_at"))
+    return seen.select(surrogate_key(F.col("artist_name")).alias("artist_id"), "*")
 
 
 ALBUM_CARRY = ("label", "genre", "release_date")
+ALBUM_CHANGES = ("drop_file string, album_name string, artist_name string, label string, genre string, release_date date, "
+                 "landed_at timestamp")
+
+
+def _earliest_albums(rows: DataFrame, *by: str) -> DataFrame:
+    """Attributes of each album's earliest-released row, ties by label and genre, nulls last; latest arrival."""
+    order = [F.struct(F.col(c).isNull().alias(f"no_{c}"), F.col(c)) for c in ("release_date", "label", "genre")]
+    first = F.min(F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)], *ALBUM_CARRY))
+    merged = rows.groupBy(*by, "album_name", "artist_name").agg(first.alias("first"), F.max("landed_at").alias("landed_at"))
+    return merged.select(*by, "album_name", "artist_name", *[F.col("first")[c].alias(c) for c in ALBUM_CARRY], "landed_at")
+
+
+def album_changes(typed: DataFrame) -> DataFrame:
+    """Each file's earliest-released row of an album."""
+    return _earliest_albums(typed.filter(F.col("album_name").isNotNull() & F.col("artist_name").isNotNull()), "drop_file")
 
 
-def merge_album_dim(current: DataFrame | None, typed: DataFrame) -> DataFrame:
-    """Upsert albums: attributes of the earliest-released row seen so far, latest arrival time."""
-    keys = ["album_name", "artist_name"]
-    seen = typed.filter(F.col("album_name").isNotNull() & F.col("artist_name").isNotNull()) \
-        .select(*keys, *ALBUM_CARRY, "landed_at")
-    rows = seen if current is None else current.select(*keys, *ALBUM_CARRY, F.col("updated_at").alias("landed_at")).unionByName(seen)
-    order = sort_key(F.col("release_date")) + sort_key(F.col("label")) + sort_key(F.col("genre"))
-    chosen = first_per_key(rows, keys, order, list(ALBUM_CARRY))
-    latest = rows.groupBy(*keys).agg(F.max("landed_at").alias("updated_at"))
-    return chosen.join(latest, keys).select(
+def current_albums(changes: DataFrame) -> DataFrame:
+    """The album dimension: attributes of the earliest-released row that any file carried."""
+    return _earliest_albums(changes).select(
         surrogate_key(F.col("album_name"), F.col("artist_name")).alias("album_id"),
         surrogate_key(F.col("artist_name")).alias("artist_id"),
-        *keys, *ALBUM_CARRY, "updated_at")
+        "album_name", "artist_name", *ALBUM_CARRY, F.col("landed_at").alias("updated_at"))
 
 
 def stream_count_deltas(typed: DataFrame) -> DataFrame:

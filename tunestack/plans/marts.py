@@ -119,6 +119,17 @@ def explicit_share_by_genre(staged: DataFrame) -> DataFrame:
     return per.withColumn("explicit_share", fraction(F.col("explicit_rows"), F.col("rows")))
 
 
+def most_streamed(fact: DataFrame, k: int) -> DataFrame:
+    """Fact rows with both keys that can be among the ``k`` most-streamed rows of the star join, ties included."""
+    rows = fact.dropna(subset=["artist_id", "album_id"])
+    head = rows.select("stream_count", "stream_id").orderBy(F.col("stream_count").desc_nulls_first(), "stream_id").limit(k).collect()
+    if not head:
+        return rows
+    last, n = head[-1], F.col("stream_count")
+    tied = n.eqNullSafe(F.lit(last["stream_count"])) & (F.col("stream_id") <= last["stream_id"])
+    return rows.filter(tied if last["stream_count"] is None else tied | n.isNull() | (n > last["stream_count"]))
+
+
 def top_tracks(star: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most-streamed star rows."""
     order = [F.col("stream_count").desc_nulls_first()] + [

@@ -1,20 +1,18 @@
-"""The track pipeline end to end: publish the star schema, and the daily run per landed file."""
+"""Loads of the track pipeline: the star schema from the staging table, and the replay of corrected rejects."""
 
 from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunestack.functions.dates import timestamp_lit
 from tunestack.operators import quality
 from tunestack.plans import checks, feed, marts, star
 from tunestack.plans.schema import FEED_COLUMNS, TYPED_VIEW_COLUMNS
-from tunestack.session import materialize
-from tunestack.sources.sinks import Warehouse, write_partitions_by_file
+from tunestack.sources.sinks import Release, Warehouse
 
 STAGING_TABLE = "stg_tracks"
 
@@ -34,22 +32,32 @@ def typed_view_sql(db: str) -> str:
     return f"SELECT {', '.join(cols)} FROM `{db}`.`{STAGING_TABLE}`"
 
 
+SILVER_TABLES = ("dim_artist", "dim_album", "fact_streams")
+GOLD_TABLES = ("daily_top_artists", "monthly_genre_trends")
+
+
 def build_star(typed: DataFrame, run_ts: _dt.datetime) -> dict[str, DataFrame]:
-    """The five built tables from typed rows, by name."""
-    artists = star.dim_artist(typed, run_ts)
-    albums = star.dim_album(typed, run_ts)
-    fact = star.fact_streams(typed, run_ts)
-    return {
-        "dim_artist": artists,
-        "dim_album": albums,
-        "fact_streams": fact,
-        "daily_top_artists": marts.daily_top_artists(fact, artists),
-        "monthly_genre_trends": marts.monthly_genre_trends(fact),
-    }
+    """Dimensions, fact and marts from typed rows, by name, not written anywhere."""
+    artists, fact = star.dim_artist(typed, run_ts), star.fact_streams(typed, run_ts)
+    return {"dim_artist": artists, "dim_album": star.dim_album(typed, run_ts), "fact_streams": fact,
+            "daily_top_artists": marts.daily_top_artists(fact, artists), "monthly_genre_trends": marts.monthly_genre_trends(fact)}
 
 
-SILVER_TABLES = ("dim_artist", "dim_album", "fact_streams")
-GOLD_TABLES = ("daily_top_artists", "monthly_genre_trends")
+def publish_star(wh: Warehouse, run_ts: _dt.datetime) -> dict[str, DataFrame]:
+    """Build dimensions, fact and marts from the staging table; readers get to see all of them or none.
+
+    The marts are computed from the fact as written. Returns the written tables by name; they keep this
+    content when a later build takes their place.
+    """
+    typed = wh.replace_view(wh.silver, "stg_tracks_typed", typed_view_sql(wh.silver))
+    release = Release(wh)
+    artists = release.write(star.dim_artist(typed, run_ts), wh.silver, "dim_artist")
+    release.write(star.dim_album(typed, run_ts), wh.silver, "dim_album")
+    fact = release.write(star.fact_streams(typed, run_ts), wh.silver, "fact_streams")
+    release.write(marts.daily_top_artists(fact, artists), wh.gold, "daily_top_artists")
+    release.write(marts.monthly_genre_trends(fact), wh.gold, "monthly_genre_trends")
+    release.publish()
+    return {name: df for (_, name), df in release.written.items()}
 
 
 def publish(wh: Warehouse, staged: DataFrame, run_ts: _dt.datetime, gate: Sequence[quality.Check] | None = None) -> DataFrame:
@@ -57,95 +65,26 @@ def publish(wh: Warehouse, staged: DataFrame, run_ts: _dt.datetime, gate: Sequen
 
     The staging table, as read back, has to pass ``gate`` (by default all staging checks) before
     anything is built from it; otherwise :class:`quality.QualityGateError` is raised.
-
-    Each built table is computed from the typed view read back from the catalog, written, and
-    read back by name for its count.
     """
     wh.ensure()
     gate = checks.staging_checks(staged.count()) if gate is None else gate
     loaded = wh.replace_table(staged, wh.silver, STAGING_TABLE)
     quality.enforce(gate, quality.measure_checks(loaded, gate))
-    typed = wh.replace_view(wh.silver, "stg_tracks_typed", typed_view_sql(wh.silver))
-    built = build_star(typed, run_ts)
-    report = [("silver", "stg_tracks_typed", "view", typed.count())]
-    for name, df in built.items():
-        db = wh.silver if name in SILVER_TABLES else wh.gold
-        kwargs = {}
-        if name == "fact_streams":
-            kwargs = {"partition_by": ["release_year"], "sort_by": ["release_date", "artist_id", "album_id"]}
-        back = wh.replace_table(df, db, name, **kwargs)
-        report.append(("silver" if db == wh.silver else "gold", name, "table", back.count()))
+    publish_star(wh, run_ts)
+    published = [("silver", wh.silver, "stg_tracks_typed", "view"), *[("silver", wh.silver, t, "table") for t in SILVER_TABLES],
+                 *[("gold", wh.gold, t, "table") for t in GOLD_TABLES]]
+    report = [(layer, name, kind, wh.table(db, name).count()) for layer, db, name, kind in published]
     return wh.spark.createDataFrame(report, "layer string, name string, kind string, rows bigint")
 
 
-@dataclass
-class DailyRunAreas:
-    """Where a daily run writes: cleansed rows, dead letters, raw archive (all partitioned by file)."""
-
-    cleansed: str
-    rejected: str
-    archive: str
-
-
-DAILY_REPORT_SCHEMA = (
-    "drop_file string, run_date date, total_rows bigint, valid_rows bigint, rejected_rows bigint, "
-    "null_track_ids bigint, duplicate_track_ids bigint, invalid_duration bigint, invalid_popularity bigint, "
-    "invalid_danceability bigint, gate_passed boolean, first_failed_check string"
-)
-GATE_COLUMNS = ("null_track_ids", "duplicate_track_ids", "invalid_duration", "invalid_popularity", "invalid_danceability")
-
-
-def rebuild_if_sound(wh: Warehouse, actuals: dict[str, int], gate: Sequence[quality.Check], run_ts: _dt.datetime) -> None:
-    """Rebuild star and marts from the staging table; a failed check raises and leaves them as they were."""
-    quality.enforce(gate, actuals)
-    typed = wh.replace_view(wh.silver, "stg_tracks_typed", typed_view_sql(wh.silver))
-    for name, df in build_star(typed, run_ts).items():
-        wh.replace_table(df, wh.silver if name in SILVER_TABLES else wh.gold, name)
-
-
-def daily_runs(spark: SparkSession, drops: DataFrame, feed_rows: DataFrame, wh: Warehouse, areas: DailyRunAreas,
-               run_ts: _dt.datetime, unique_key: Sequence[str] = ("track_id",)) -> DataFrame:
-    """Run the daily job for every landed file, one file at a time in landing order.
-
-    Per file: its cleansed rows and its rejects (under its run date) are written, the staging
-    table is replaced with its typed valid rows and read back for the gate, and only when the gate
-    passes are star and marts rebuilt and the raw file archived. A failed gate leaves every built
-    table as it was. ``unique_key`` is the gate's key, see :func:`checks.staging_checks`.
-
-    Validation and the cleansed and dead-letter writes don't depend on earlier files and run once
-    for all of them.
-    """
-    wh.ensure()
-    annotated = feed.validate_materialized(feed_rows, run_ts)
-    files = drops.select("run_date", "drop_file")
-    dated = annotated.join(files, "drop_file")
-    lineage = ("run_date", "drop_file", "line_no")
-    write_partitions_by_file(feed.cleansed(dated, lineage), areas.cleansed, ["run_date", "drop_file"], files)
-    write_partitions_by_file(feed.rejected(dated, run_ts, lineage), areas.rejected, ["run_date", "drop_file"], files)
-    staged = feed.stage(feed.cleansed(annotated, ("drop_file",)), run_ts, ("drop_file",))
-    staged = materialize(staged.hint("rebalance", F.col("drop_file")), "staged_by_file", ("drop_file",))
-    totals = {r["drop_file"]: (int(r["total"]), int(r["valid"])) for r in
-              annotated.groupBy("drop_file").agg(F.count(F.lit(1)).alias("total"), F.count_if("is_valid").alias("valid")).collect()}
-    report = []
-    for f in drops.select("drop_file", "run_date", "landed_at").orderBy("landed_at", "drop_file").collect():
-        name = f["drop_file"]
-        total, valid = totals.get(name, (0, 0))
-        loaded = wh.replace_table(staged.filter(F.col("drop_file") == name).drop("drop_file"), wh.silver, STAGING_TABLE)
-        gate = checks.staging_checks(valid, unique_key)
-        actuals = quality.measure_checks(loaded, gate)
-        failed = None
-        try:
-            rebuild_if_sound(wh, actuals, gate, run_ts)
-        except quality.QualityGateError as error:
-            failed = error.check
-        if failed is None and total:
-            raw = dated.filter(F.col("drop_file") == name).select(*lineage, *FEED_COLUMNS)
-            write_partitions_by_file(raw, areas.archive, ["run_date", "drop_file"])
-        report.append((name, f["run_date"], total, valid, total - valid, *[actuals[c] for c in GATE_COLUMNS], failed is None, failed))
-    return spark.createDataFrame(report, DAILY_REPORT_SCHEMA)
+REJECTS_TABLE = "rejected_tracks"
+REPLAY_COLUMN = "_replay"
 
 
-REJECTS_TABLE = "rejected_tracks"
+def _content_id(df: DataFrame) -> str:
+    """A name for the rows of a table, whatever their order."""
+    row = df.select(F.xxhash64(*df.columns).cast("decimal(20,0)").alias("h")).agg(F.count("h"), F.sum("h")).first()
+    return f"{row[0]}:{row[1]}"
 
 
 def replay(wh: Warehouse, staged: DataFrame, corrected: DataFrame, run_ts: _dt.datetime) -> tuple[DataFrame, DataFrame]:
@@ -153,9 +92,18 @@ def replay(wh: Warehouse, staged: DataFrame, corrected: DataFrame, run_ts: _dt.d
 
     Accepted rows join the staging table and leave the rejects; the others stay there with their new
     reason. Staged rows keep all values but ``_loaded_at``. Both inputs may be the tables replaced here.
+
+    Accepted rows carry the id of their replay in ``_replay``. When a replay stopped after the staging
+    table and before the rejects, the next one finds its own rows by that id and only does the rest.
     """
+    replay_id = _content_id(corrected)
     annotated = feed.validate_materialized(corrected.select(*FEED_COLUMNS), run_ts)
     accepted = feed.stage(feed.cleansed(annotated), run_ts)
-    both = staged.withColumn("_loaded_at", timestamp_lit(run_ts)).select(*accepted.columns).unionByName(accepted)
-    loaded = wh.replace_table(materialize(both, "replayed"), wh.silver, STAGING_TABLE)
-    return loaded, wh.replace_table(feed.rejected(annotated, run_ts), wh.silver, REJECTS_TABLE)
+    columns = accepted.columns
+    if REPLAY_COLUMN not in staged.columns:
+        staged = staged.withColumn(REPLAY_COLUMN, F.lit(None).cast("string"))
+    if staged.filter(F.col(REPLAY_COLUMN) == replay_id).isEmpty():
+        both = staged.withColumn("_loaded_at", timestamp_lit(run_ts)).select(*columns, REPLAY_COLUMN).unionByName(
+            accepted.withColumn(REPLAY_COLUMN, F.lit(replay_id)))
+        staged = wh.replace_table(both, wh.silver, STAGING_TABLE)
+    return staged.select(*columns), wh.replace_table(feed.rejected(annotated, run_ts), wh.silver, REJECTS_TABLE)

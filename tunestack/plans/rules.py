@@ -137,10 +137,6 @@ def prepare(df: DataFrame) -> DataFrame:
     return step3.select("*", reprs)
 
 
-def helper_columns(df: DataFrame) -> list[str]:
-    return [c for c in df.columns if c.startswith("__")]
-
-
 def required_checks() -> list[RuleCheck]:
     return [
         RuleCheck(c, "blank", F.when(F.col(s(c)) == F.lit(""), F.lit(f"{c} is null or empty")))

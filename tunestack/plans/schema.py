@@ -44,10 +44,6 @@ TEXT_COLUMNS = tuple(c for c, t in STAGED_TYPES.items() if t == "string")
 
 FEED_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in FEED_COLUMNS])
 
-def staged_ddl() -> str:
-    """DDL schema string of the staging table (19 typed columns plus ``_loaded_at``)."""
-    return ", ".join(f"{c} {t}" for c, t in STAGED_TYPES.items()) + ", _loaded_at timestamp"
-
 TYPED_VIEW_COLUMNS = (
     "track_id", "track_name", "artist_name", "album_name", "release_date", "genre",
     "duration_ms", "duration_min", "popularity", "danceability", "energy", "key", "loudness",

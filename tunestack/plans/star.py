@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tunestack.functions.dates import timestamp_lit
 from tunestack.functions.keys import surrogate_key
 from tunestack.operators.dimensional import first_per_key, sort_key
+from tunestack.operators.skew import join_spreading_heavy
 from tunestack.plans.schema import FACT_COLUMNS, TYPED_VIEW_COLUMNS
 
 
@@ -79,26 +80,15 @@ def fact_streams(typed: DataFrame, run_ts: _dt.datetime) -> DataFrame:
     return typed.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in FACT_COLUMNS])
 
 
-def fact_with_artist_name(typed: DataFrame) -> DataFrame:
-    """Fact measures keyed by artist and album, carrying the artist name from the same row.
+def star_join(fact: DataFrame, artists: DataFrame, albums: DataFrame) -> DataFrame:
+    """Fact rows joined to their artist and album; genre and year come from the album.
 
-    Equivalent to the fact joined to ``dim_artist`` on ``artist_id`` (both come from the same
-    typed rows), without the join.
+    A star artist may hold much of the fact; the rows of such keys are spread over many tasks.
     """
-    return typed.select(
-        "*",
-        F.when(F.col("artist_name").isNotNull(), artist_key()).alias("artist_id"),
-        F.when(F.col("album_name").isNotNull() & F.col("artist_name").isNotNull(), album_key()).alias("album_id"),
-        surrogate_key(F.col("track_id"), F.col("country")).alias("stream_id"),
-    )
-
-
-def star_join(fact: DataFrame, artists: DataFrame, albums: DataFrame) -> DataFrame:
-    """Fact rows joined to their artist and album; genre and year come from the album."""
     a = artists.select("artist_id", "artist_name")
     b = albums.select("album_id", "album_name", F.col("genre").alias("album_genre"), F.col("release_year").alias("album_year"))
-    joined = fact.select("stream_id", "artist_id", "album_id", "country", "stream_count", "popularity", "duration_ms") \
-        .join(a, "artist_id").join(b, "album_id")
+    rows = fact.select("stream_id", "artist_id", "album_id", "country", "stream_count", "popularity", "duration_ms")
+    joined = join_spreading_heavy(join_spreading_heavy(rows.dropna(subset=["artist_id", "album_id"]), a, "artist_id"), b, "album_id")
     return joined.select(
         "stream_id", "artist_name", "album_name",
         F.col("album_genre").alias("genre"), F.col("album_year").alias("release_year"),

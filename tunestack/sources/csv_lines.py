@@ -62,7 +62,7 @@ def headers(cleaned: DataFrame) -> DataFrame:
 
 
 def records(cleaned: DataFrame, block_lines: int = 1 << 16) -> DataFrame:
-    """Data records per file: (file_name, record_no, record text, raw field list)."""
+    """Data records per file: (file_name, record_no, line_no of its first line, record text, raw field list)."""
     text = F.col("text")
     after_quote = F.regexp_replace(text, _QUOTE_END, "")
     data = cleaned.filter(~F.col("is_header")).select(
@@ -81,12 +81,13 @@ def records(cleaned: DataFrame, block_lines: int = 1 << 16) -> DataFrame:
     ).withColumn("start_flag", F.col("starts").cast("long"))
     numbered = running_sum(marked, ["file_name"], "line_no", "start_flag", "record_no", block_lines)
     single = numbered.filter(F.col("starts") & F.col("ends_balanced")) \
-        .select("file_name", "record_no", F.col("text").alias("record"))
+        .select("file_name", "record_no", "line_no", F.col("text").alias("record"))
     # Lines of multi-line records: their opening line (quote left open) and continuation lines.
     multi_lines = numbered.filter(~(F.col("starts") & F.col("ends_balanced")))
     multi = multi_lines.groupBy("file_name", "record_no").agg(
         F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("parts")) \
-        .select("file_name", "record_no", F.array_join(F.transform("parts", lambda p: p["text"]), "\n").alias("record"))
+        .select("file_name", "record_no", F.col("parts")[0]["line_no"].alias("line_no"),
+                F.array_join(F.transform("parts", lambda p: p["text"]), "\n").alias("record"))
     out = single.unionByName(multi)
     return out.withColumn("raw_fields", split_fields(F.col("record")))
 
@@ -109,25 +110,29 @@ def bind_by_header(recs: DataFrame, heads: DataFrame, columns: Sequence[str], op
                F.try_element_at(values, F.array_position("header", c).cast("int"))).alias(c)
         for c in columns
     ]
-    return joined.select("file_name", F.col("record_no").cast("bigint"), "record", n_fields.cast("int").alias("field_count"),
+    return joined.select("file_name", F.col("record_no").cast("bigint"), "line_no", "record", n_fields.cast("int").alias("field_count"),
                          n_head.cast("int").alias("expected_count"), accepted.alias("accepted"), *bound)
 
 
-def read_lines(spark, path: str) -> DataFrame:
-    """Physical lines of the text files under ``path`` as (file_name, line_no, text).
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Physical lines as Spark's text source reads them (file_name, text), with their line_no.
 
-    Files are read in splits by Spark's text source. A row's position comes from
-    ``monotonically_increasing_id`` (split index in the high bits, row index within the split in
-    the low bits), which is deterministic for a given file layout; line numbers are then a
-    blocked running count per file with one block per split, so no file is held by one task.
+    A line's position comes from ``monotonically_increasing_id`` (split index in the high bits, row
+    index within the split in the low bits), which is deterministic for a given file layout; line
+    numbers are then a blocked running count per file with one block per split, so no file is held
+    by one task.
     """
-    raw = spark.read.text(path).select(
-        F.input_file_name().alias("file_name"), F.col("value").alias("text"),
-        F.monotonically_increasing_id().alias("__pos"), F.lit(1).alias("__one"))
-    numbered = running_sum(raw, ["file_name"], "__pos", "__one", "line_no", block_rows=1 << 33)
+    placed = raw.select("file_name", "text", F.monotonically_increasing_id().alias("__pos"), F.lit(1).alias("__one"))
+    numbered = running_sum(placed, ["file_name"], "__pos", "__one", "line_no", block_rows=1 << 33)
     return numbered.select("file_name", F.col("line_no").cast("bigint"), "text")
 
 
+def read_lines(spark, path: str) -> DataFrame:
+    """Physical lines of the text files under ``path`` as (file_name, line_no, text)."""
+    # Only a line feed ends a line: a carriage return may stand inside a quoted field.
+    return number_lines(spark.read.text(path, lineSep="\n").select(F.input_file_name().alias("file_name"), F.col("value").alias("text")))
+
+
 def scan_csv_files(spark, path: str, columns: Sequence[str], optional_last: str | None = None) -> DataFrame:
     """Header CSV files under ``path`` parsed record by record and bound to each file's header by name.
 

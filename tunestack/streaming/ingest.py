@@ -1,157 +1,121 @@
 """Consume landed feed files exactly once with Structured Streaming.
 
-Landing layout: each landed file leaves its records under ``<data>/drop_file=<name>/`` and one
-manifest row (drop_file, run_date, landed_at) under ``<manifests>/``. The stream reads the
-manifests with ``maxFilesPerTrigger=1`` (one landed file per micro-batch), and the batch handler
-reads that file's records by partition. The file source's checkpoint remembers which manifests
-were committed, so a stopped and restarted job neither reprocesses nor skips a file, and a file
-landing after the restart is picked up once.
-
-Handlers must be idempotent for a replayed batch id: outputs are keyed by batch id or by file
-and replaced, and merges are max-by-version (see ``plans.incremental``).
+Each landed file leaves one manifest row (drop_file, run_date, landed_at) under ``<manifests>/``. The
+stream reads the manifests; its checkpoint remembers which of them were handled, so a stopped job
+goes on where it was and a file that lands later is picked up once. A micro-batch holds the files that
+have landed since the last one, and handlers take them in the order in which they landed.
+
+A batch that was interrupted is handled again under the same id. Handlers therefore write by file or
+by batch and replace what an earlier try left; :func:`daily_run_handler` leaves out files whose run
+had finished.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-from typing import Callable
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunestack.functions.keys import surrogate_key
+from tunestack.operators.dimensional import join_null_safe
 from tunestack.plans import feed, incremental, marts
+from tunestack.plans.daily import FILE_SCHEMA, DailyRun, LandedFile
 from tunestack.plans.schema import FEED_COLUMNS
-from tunestack.functions.keys import surrogate_key
-from tunestack.sources import sinks
-from tunestack.sources.versioned import VersionedTable
-
-MANIFEST_SCHEMA = "drop_file string, run_date date, landed_at timestamp"
+from tunestack.sources.landing import path_exists
+from tunestack.sources.sinks import write_partitions_by_file
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-
-def manifest_stream(spark: SparkSession, manifest_dir: str) -> DataFrame:
-    """Streaming DataFrame of landed-file manifests, one landed file per micro-batch."""
-    return spark.readStream.schema(MANIFEST_SCHEMA).option("maxFilesPerTrigger", 1).json(manifest_dir)
+#: Columns of a landed file's records that the handlers read.
+LANDED_SCHEMA = ", ".join(["drop_file string", "line_no long", "landed_at timestamp", *[f"{c} string" for c in FEED_COLUMNS]])
 
 
-def run_available(spark: SparkSession, manifest_dir: str, checkpoint: str, handler: BatchHandler) -> int:
-    """Process every file landed so far, then stop; returns the number of micro-batches run."""
-    query = (manifest_stream(spark, manifest_dir).writeStream
+def run_available(spark: SparkSession, manifest_dir: str, checkpoint: str, handler: BatchHandler,
+                  files_per_batch: int | None = None) -> int:
+    """Handle every file that has landed so far, then stop; returns the number of micro-batches."""
+    source = spark.readStream.schema(FILE_SCHEMA)
+    if files_per_batch:
+        source = source.option("maxFilesPerTrigger", files_per_batch)
+    query = (source.json(manifest_dir).writeStream
              .foreachBatch(handler)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
     return len([p for p in query.recentProgress if p.get("numInputRows", 0) > 0])
 
 
-#: Columns of a landed file's records that the handlers read.
-LANDED_SCHEMA = ", ".join(["drop_file string", "line_no long", "landed_at timestamp", *[f"{c} string" for c in FEED_COLUMNS]])
-
-
-def batch_files(manifests: DataFrame) -> list:
-    """The (few) manifest rows of one micro-batch."""
-    return manifests.select("drop_file", "run_date", "landed_at").collect()
-
-
-def file_records(spark: SparkSession, data_dir: str, files: list) -> DataFrame:
-    """Records of the given landed files (partition-pruned read)."""
-    names = [r["drop_file"] for r in files]
-    if not sinks.path_exists(spark, data_dir):  # no landed file has had a record yet
+def file_records(spark: SparkSession, data_dir: str, manifests: DataFrame) -> DataFrame:
+    """Records of the files in ``manifests``; only their partitions are read."""
+    if not path_exists(spark, data_dir):  # no landed file has had a record yet
         return spark.createDataFrame([], LANDED_SCHEMA)
+    names = [r["drop_file"] for r in manifests.select("drop_file").collect()]  # the files of one micro-batch
     return spark.read.schema(LANDED_SCHEMA).parquet(data_dir).filter(F.col("drop_file").isin(names))
 
 
-def ingest_log_handler(spark: SparkSession, data_dir: str, log_dir: str) -> BatchHandler:
-    """Record (batch_id, drop_file, rows) for each processed file; a replayed batch replaces its entry."""
+def daily_run_handler(run: DailyRun) -> BatchHandler:
+    """Take each landed file through the daily run, one after another."""
     def handle(manifests: DataFrame, batch_id: int) -> None:
-        files = batch_files(manifests)
-        if not files:
-            return
-        counts = {r["drop_file"]: r["n"] for r in
-                  file_records(spark, data_dir, files).groupBy("drop_file").agg(F.count(F.lit(1)).alias("n")).collect()}
-        rows = [(f["drop_file"], int(counts.get(f["drop_file"], 0))) for f in files]
-        log = spark.createDataFrame(rows, "drop_file string, rows bigint").withColumn("batch_id", F.lit(batch_id))
-        sinks.write_partitions_by_file(log, log_dir, ["batch_id"])
+        files = [LandedFile(**r.asDict()) for r in manifests.select("drop_file", "run_date", "landed_at").collect()]
+        run.run_files(files, f"stream-{batch_id}")
     return handle
 
 
-def ingest_summary(spark: SparkSession, log_dir: str) -> DataFrame:
-    """Per file: how many batches processed it and its record count."""
-    log = spark.read.parquet(log_dir)
-    return log.groupBy("drop_file").agg(F.count_distinct("batch_id").alias("batches"), F.max("rows").alias("rows"))
-
-
 def validation_handler(spark: SparkSession, data_dir: str, valid_dir: str, rejected_dir: str,
                        run_ts: _dt.datetime) -> BatchHandler:
     """Validate each landed file; valid and rejected rows replace that file's partition of each output."""
     def handle(manifests: DataFrame, batch_id: int) -> None:
-        files = batch_files(manifests)
-        if not files:
-            return
-        annotated = feed.validate_materialized(file_records(spark, data_dir, files), run_ts)
+        annotated = feed.validate_materialized(file_records(spark, data_dir, manifests), run_ts)
         out = annotated.select("drop_file", "line_no", "track_id", "error_reason", *FEED_COLUMNS[1:])
         landed = manifests.select("drop_file")
-        sinks.write_partitions_by_file(out.filter(F.col("error_reason").isNull()), valid_dir, ["drop_file"], landed)
-        sinks.write_partitions_by_file(out.filter(F.col("error_reason").isNotNull()), rejected_dir, ["drop_file"], landed)
+        write_partitions_by_file(out.filter(F.col("error_reason").isNull()), valid_dir, ["drop_file"], landed)
+        write_partitions_by_file(out.filter(F.col("error_reason").isNotNull()), rejected_dir, ["drop_file"], landed)
     return handle
 
 
-def fact_upsert_handler(spark: SparkSession, data_dir: str, fact: VersionedTable, run_ts: _dt.datetime,
-                        totals: VersionedTable | None = None, daily: VersionedTable | None = None) -> BatchHandler:
-    """Merge each landed file into the stream fact, then refresh the dependent aggregates.
-
-    Artist totals and the daily ranking are recomputed only for the artists and release dates
-    the file touched (its own rows plus the previous values of the keys it replaced), and those
-    groups are swapped into the aggregate tables.
-    """
-    keys = list(incremental.STREAM_KEY)
-
+def stream_changes_handler(spark: SparkSession, data_dir: str, changes_dir: str, run_ts: _dt.datetime) -> BatchHandler:
+    """Add each landed file's changes to the stream fact; read it with :func:`current_fact`."""
     def handle(manifests: DataFrame, batch_id: int) -> None:
-        files = batch_files(manifests)
-        if not files:
-            return
-        typed = feed.valid_typed_rows(file_records(spark, data_dir, files), run_ts)
-        before = fact.latest()
-        after = fact.commit(incremental.merge_stream_fact(before, incremental.stream_fact_rows(typed)))
-        touched_keys = typed.select(*keys).distinct()
-        touched = typed.select("artist_name", "release_date")
-        if before is not None:
-            touched = touched.unionByName(before.join(touched_keys, keys, "left_semi").select("artist_name", "release_date"))
-        if totals is not None:
-            artists = touched.select("artist_name").distinct()
-            fresh = artist_totals(semi_null_safe(after, artists, ["artist_name"]))
-            old = totals.latest()
-            kept = fresh if old is None else anti_null_safe(old, artists, ["artist_name"]).unionByName(fresh)
-            totals.commit(kept)
-        if daily is not None:
-            dates = touched.select("release_date").distinct()
-            fresh = daily_ranking(semi_null_safe(after, dates, ["release_date"]))
-            old = daily.latest()
-            kept = fresh if old is None else anti_null_safe(old, dates, ["release_date"]).unionByName(fresh)
-            daily.commit(kept)
+        typed = feed.valid_typed_rows(file_records(spark, data_dir, manifests), run_ts)
+        incremental.store_changes(incremental.stream_changes(typed), changes_dir, manifests)
     return handle
 
 
-def _null_safe_cond(left: DataFrame, right: DataFrame, cols):
-    cond = None
-    for c in cols:
-        part = left[c].eqNullSafe(right[f"__k_{c}"])
-        cond = part if cond is None else cond & part
-    return cond
+def current_fact(spark: SparkSession, changes_dir: str) -> DataFrame:
+    """The stream fact merged from all files handled so far."""
+    return incremental.current_streams(incremental.read_changes(spark, changes_dir, incremental.STREAM_CHANGES))
+
 
+def groups_handler(spark: SparkSession, changes_dir: str, groups_dir: str, group: str,
+                   summarize: Callable[[DataFrame], DataFrame]) -> BatchHandler:
+    """After :func:`stream_changes_handler`, work out the groups of the fact that a batch's files may have changed.
 
-def semi_null_safe(df: DataFrame, keys: DataFrame, cols) -> DataFrame:
-    k = keys.select(*[F.col(c).alias(f"__k_{c}") for c in cols])
-    return df.join(k, _null_safe_cond(df, k, cols), "left_semi")
+    ``summarize`` turns fact rows into rows with the column ``group``. A file changes the groups of its own
+    rows and those that its tracks belonged to by any other file. This doesn't depend on whether the
+    fact already has the batch's changes, so a repeated batch gives the same result. The groups of
+    each batch are a partition of their own; :func:`current_groups` reads the latest of each group.
+    """
+    def handle(manifests: DataFrame, batch_id: int) -> None:
+        changes = incremental.read_changes(spark, changes_dir, incremental.STREAM_CHANGES)
+        tracks = changes.join(manifests.select("drop_file"), "drop_file", "left_semi").select("track_id").distinct()
+        touched = changes.join(tracks, "track_id", "left_semi").select(group).distinct()
+        # All changes of every track that a touched group holds now or ever held decide its content.
+        members = join_null_safe(changes, touched, [group], "left_semi").select("track_id").distinct()
+        fact = incremental.current_streams(changes.join(members, "track_id", "left_semi"))
+        found = summarize(join_null_safe(fact, touched, [group], "left_semi")).withColumn("present", F.lit(True))
+        gone = join_null_safe(touched, found, [group], "left_anti")
+        out = found.unionByName(gone, allowMissingColumns=True).withColumn("batch", F.lit(batch_id).cast("long"))
+        write_partitions_by_file(out, groups_dir, ["batch"])
+    return handle
 
 
-def anti_null_safe(df: DataFrame, keys: DataFrame, cols) -> DataFrame:
-    k = keys.select(*[F.col(c).alias(f"__k_{c}") for c in cols])
-    return df.join(k, _null_safe_cond(df, k, cols), "left_anti")
+def current_groups(spark: SparkSession, groups_dir: str, group: str) -> DataFrame:
+    """Rows of each group as its latest batch left them, see :func:`groups_handler`."""
+    rows = spark.read.parquet(groups_dir)
+    latest = rows.groupBy(group).agg(F.max("batch").alias("batch"))
+    return join_null_safe(rows, latest, [group, "batch"], "left_semi").filter("present").drop("present", "batch")
 
 
 def artist_totals(merged: DataFrame) -> DataFrame:
