@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from tunestack.llm import fingerprints, line_dedup, quality
 from tunestack.llm.bpe import encode_and_decode
 from tunestack.llm.langid import identify_languages
+from tunestack.llm.lexical import search_documents
 from tunestack.llm.ngram_join import near_duplicate_groups
 from tunestack.llm.packing import pack_documents
 from tunestack.llm.suffix_dedup import drop_repeated_strings
 from tunestack.llm.token_files import token_file_round_trip
 from tunestack.llm.toxicity import score_toxicity
+from tunestack.llm.vector_codes import compress_vectors
 from tunestack.sources.tables import read_table
 
 
@@ -74,3 +76,13 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of each document, learned from the ``labels`` table."""
     return score_toxicity(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each text of the ``benchmark`` table best by their terms."""
+    return search_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes of all vectors of the ``embeddings`` table, with their errors."""
+    return compress_vectors(read_table(spark, tables_dir, "embeddings"))
