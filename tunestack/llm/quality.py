@@ -55,20 +55,6 @@ def _same_line(left: DataFrame, right: DataFrame) -> Column:
     return (left["h1"] == right["h1"]) & (left["h2"] == right["h2"]) & left["host"].eqNullSafe(right["host"])
 
 
-def _with_furniture(depleted: DataFrame, common: DataFrame, min_line_docs: int, max_host_percent: int) -> DataFrame:
-    """doc_id of the depleted documents that hold page furniture, and a true ``furnished``."""
-    held = depleted.select("doc_id", "host", "content", F.inline("hashes"))
-    on_line = held.drop("doc_id").distinct().groupBy("host", "h1", "h2").agg(F.count(F.lit(1)).alias("line_depleted"))
-    on_host = depleted.select("host", "content").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("host_depleted"))
-    counts = common.join(on_line, _same_line(common, on_line)).select(common["*"], "line_depleted")
-    counts = counts.join(on_host, counts["host"].eqNullSafe(on_host["host"])).select(counts["*"], "host_depleted")
-    others = F.col("line_docs") - F.col("line_depleted")
-    furniture = counts.filter((others > min_line_docs) & (others * 100 > max_host_percent * F.least(
-        F.col("line_docs"), F.col("host_docs") - F.col("host_depleted")))).select("host", "h1", "h2")
-    return held.join(furniture, _same_line(held, furniture), "left_semi").select("doc_id").distinct().withColumn(
-        "furnished", F.lit(True))
-
-
 def judge_quality(docs: DataFrame, host: str = "source", min_words: int = 50, max_repeat_percent: int = 50,
                   min_line_docs: int = 5, max_host_percent: int = 10, min_left_percent: int = 30) -> DataFrame:
     """Word statistics, a verdict and the text without lines that are common on the document's host.
@@ -81,12 +67,7 @@ def judge_quality(docs: DataFrame, host: str = "source", min_words: int = 50, ma
     ``max_repeat_percent`` percent of its words lie in repeated three-word windows, or when less than
     ``min_left_percent`` percent of its characters are left without the common lines.
 
-    Copies of one document with small changes make all of its lines common too, and are for
-    deduplication to judge. Page furniture tells them apart: menus and footers also stand on pages
-    with text of their own, the lines of copies almost only on depleted ones. A common line is
-    furniture when over ``min_line_docs`` documents that are not depleted hold it, and these are over
-    ``max_host_percent`` percent of all that hold it or of all on the host that are not depleted. A
-    depleted document without any furniture stays with its whole text.
+    Pages of nothing but menus and footers therefore go, and so do pages that a host repeats with small changes.
 
     Returns every column of ``docs`` with the new ``text``, and the five statistics of
     :func:`word_statistics` for the text as it was, ``base_failed`` and ``kept``. A null text counts
@@ -103,24 +84,22 @@ def judge_quality(docs: DataFrame, host: str = "source", min_words: int = 50, ma
     common = found.select("host", "h1", "h2", "content").distinct().groupBy("host", "h1", "h2").agg(
         F.count(F.lit(1)).alias("line_docs")).filter(F.col("line_docs") > min_line_docs)
     common = common.join(per_host, common["host"].eqNullSafe(per_host["host"])).filter(
-        F.col("line_docs") * 100 > F.col("host_docs") * max_host_percent).select(
-        common["host"], "h1", "h2", "line_docs", "host_docs")
-    common = materialize(common, "common-lines")
-    left = F.col("full") - F.sum("chars")
-    hit = materialize(found.join(common, _same_line(found, common)).groupBy("doc_id", found["host"], "full", "content").agg(
-        F.collect_list("line").alias("lines"), F.collect_set(F.struct(found["h1"], found["h2"])).alias("hashes"),
-        (left * 100 < F.col("full") * min_left_percent).alias("depleted")), "common-line-documents")
-    hit = hit.join(_with_furniture(hit.filter("depleted"), common, min_line_docs, max_host_percent), "doc_id", "left").select(
-        "doc_id", "lines", "depleted", (F.col("depleted") & F.col("furnished").isNull()).alias("copied"))
-
-    judged = base.join(hit, "doc_id", "left").withColumn("stats", word_statistics(F.col("text")))
+        F.col("line_docs") * 100 > F.col("host_docs") * max_host_percent).select(common["host"], "h1", "h2")
+    # A repeated row has the same lines in the same places, so it adds nothing to the set.
+    hit = found.join(common, _same_line(found, common), "left_semi").groupBy("doc_id", "content", "full").agg(
+        F.collect_set(F.struct("line", "chars")).alias("hits"))
+    left = F.col("full") - F.aggregate("hits", F.lit(0), lambda total, x: total + x["chars"])
+    hit = hit.select("doc_id", "content", F.col("hits.line").alias("lines"),
+                     (left * 100 < F.col("full") * min_left_percent).alias("depleted"))
+
+    judged = base.withColumn("content", F.xxhash64("text")).join(hit, ["doc_id", "content"], "left").withColumn("stats", word_statistics(F.col("text")))
     n_words, repeated = F.col("stats.n_words"), F.col("stats.n_repeat_words")
     base_failed = (n_words < min_words) | (repeated * 100 > n_words * max_repeat_percent)
-    depleted, copied = (F.coalesce(c, F.lit(False)) for c in ("depleted", "copied"))
+    depleted = F.coalesce("depleted", F.lit(False))
     clean = let(lines(F.col("text")), lambda all_lines: F.array_join(F.transform(F.array_except(
         F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("lines")), lambda i: all_lines[i]), "\n"))
     judged = judged.select(
-        "doc_id", "rest", "stats.*", base_failed.alias("base_failed"), (~base_failed & (~depleted | copied)).alias("kept"),
-        F.when(F.col("lines").isNull() | copied, F.col("text")).otherwise(clean).alias("text"))
+        "doc_id", "rest", "stats.*", base_failed.alias("base_failed"), (~base_failed & ~depleted).alias("kept"),
+        F.when(F.col("lines").isNull(), F.col("text")).otherwise(clean).alias("text"))
     return unpacked(judged, docs.columns, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     "base_failed", "kept")
