@@ -104,7 +104,8 @@ def best_paths(nodes: DataFrame, best: int = 1) -> DataFrame:
     leaves = nodes.select("tree", "node").join(parents, "node", "left_anti").join(depths, "node")
     rank = F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("total"), "node"))
     paths = leaves.withColumn("rank", rank).filter(F.col("rank") <= best).select("tree", F.col("node").alias("path"), "rank", "node")
-    for jump in jumps:  # each round doubles how far a path reaches back
+    # The farthest jumps come first: only long paths have those, and a path is filled in as the jumps get shorter.
+    for jump in reversed(jumps):
         paths = paths.join(jump, "node", "left").select(
             "tree", "path", "rank", F.explode(F.when(F.col("up").isNull(), F.array("node")).otherwise(F.array("node", "up"))).alias("node"))
     return paths.join(depths.select("node", F.col("steps").alias("depth")), "node").select("tree", "path", "rank", "node", "depth")
