@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tunestack.llm.columns import whole_text
-from tunestack.llm.tokens import AFTER_LINE, FIRST, WordCachedEncoder, batches
+from tunestack.llm.tokens import AFTER_LINE, FIRST, text_batches, WordCachedEncoder
 
 #: How text is split before encoding: contractions, letters, digits, other characters, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -91,7 +91,7 @@ class RankedBpe(WordCachedEncoder):
 
         with open(path, "rb") as lines:
             pairs = sorted((int(rank), base64.b64decode(token)) for token, rank in map(bytes.split, lines))
-        self.entries, self.cache, self.older = entries, {}, {}
+        self._remember(entries)
         self.tokens = {rank: token for rank, token in pairs}
         self.ranks = [rank for rank, _ in pairs]
         self.table = PerfectHash([token for _, token in pairs])
@@ -190,9 +190,9 @@ def encode_and_decode(docs: DataFrame, ranks: str) -> DataFrame:
         bpe = shared_bpe(ranks)
         names = {rank: str(rank) for rank in bpe.ranks}
         for table in tables:
-            texts, rows = table["text"].to_pylist(), []
-            for a, b in batches(texts):
-                for raw in bpe.encode(texts[a:b]):
+            rows = []
+            for _, texts in text_batches(table):
+                for raw in bpe.encode(texts):
                     ids = np.frombuffer(raw, "<u4").tolist()
                     rows.append((len(ids), _digest(",".join(map(names.__getitem__, ids)).encode()), _digest(bpe.decode(ids))))
             if rows:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunestack.llm.columns import whole_text
-from tunestack.llm.tokens import batches, shared_encoder
+from tunestack.llm.tokens import shared_encoder, text_batches
 from tunestack.session import materialize
 
 
@@ -76,10 +76,9 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> D
         encoder, end = shared_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         seen, shard = np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
         for table in tables:
-            ids, texts = table["doc_id"].to_pylist(), table["text"].to_pylist()
             rows = []
-            for a, b in batches(texts):
-                for doc_id, raw in zip(ids[a:b], encoder.encode(texts[a:b])):
+            for ids, texts in text_batches(table):
+                for doc_id, raw in zip(ids, encoder.encode(texts)):
                     raw += end
                     size, start, piece = len(raw) // 4, 0, 0
                     while start < size:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunestack.llm.columns import whole_text
-from tunestack.llm.tokens import batches, shared_encoder
+from tunestack.llm.tokens import shared_encoder, text_batches
 from tunestack.session import materialize, new_work_dir
 
 INDEX_MAGIC, TABLE_MAGIC, CLOSING_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
@@ -141,19 +141,17 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
     def write(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer = None
         for table in tables:
-            ids, texts = table["doc_id"].to_pylist(), table["text"].to_pylist()
-            if not ids:
-                continue
-            if writer is None:
+            if writer is None and len(table):
                 encoder = shared_encoder(tokenizer)
                 files, path = open_shared(folder)
                 files.create_dir(path, recursive=True)
-                name = f"{ids[0]:020d}-{uuid.uuid4().hex}.tok.zst"
+                first = table["doc_id"][0].as_py()
+                name = f"{first:020d}-{uuid.uuid4().hex}.tok.zst"
                 stream = files.open_output_stream(f"{path}/{name}", compression=None)
                 writer = TokenFileWriter(stream, 2 if encoder.tokenizer.get_vocab_size() <= 1 << 16 else 4)
-                first, n_tokens, end = ids[0], 0, np.array([end_id], "<u4").tobytes()
-            for a, b in batches(texts):
-                for doc_id, raw in zip(ids[a:b], encoder.encode(texts[a:b])):
+                n_tokens, end = 0, np.array([end_id], "<u4").tobytes()
+            for ids, texts in text_batches(table):
+                for doc_id, raw in zip(ids, encoder.encode(texts)):
                     writer.add(doc_id, np.frombuffer(raw + end, "<u4"))
                     n_tokens += len(raw) // 4 + 1
         if writer is not None:

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from threading import Lock, Timer
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Keys of the cache: a word stands for itself after a space; these mark one after a line feed and a text's first.
 AFTER_LINE, FIRST = "\x00", "\x01"
@@ -15,6 +18,8 @@ UNEVEN = re.compile(r"\s\s|\A\s|\s\Z")
 #: Without these, only single spaces and line feeds can stand between words.
 MAYBE_UNEVEN = ["  ", " \n", "\n ", "\n\n", *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n")]
 CHUNK_WORDS = 50_000
+#: Spark keeps idle Python processes for a while; an encoder's words leave their memory after this many seconds.
+IDLE_SECONDS = 3.0
 
 
 def is_uneven(text: str) -> bool:
@@ -33,7 +38,7 @@ class WordCachedEncoder:
     which those that come again count as new.
     """
 
-    def __init__(self, path: str, entries: int = 150_000):
+    def __init__(self, path: str, entries: int = 400_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -42,7 +47,7 @@ class WordCachedEncoder:
         tokens = [self.tokenizer.id_to_token(i) or "" for i in range(size)]
         self.after_space = np.array([t.startswith("Ġ") for t in tokens])
         self.line_feed = np.array([t == "Ċ" for t in tokens])
-        self.entries, self.cache, self.older = entries, {}, {}
+        self._remember(entries)
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -77,8 +82,28 @@ class WordCachedEncoder:
         texts = [k[1:] if k[:1] == FIRST else "\n" + k[1:] if k[:1] == AFTER_LINE else " " + k for k in odd]
         self.cache.update(zip(odd, [x.tobytes() for x in self._ids(texts)]))
 
+    def _remember(self, entries: int) -> None:
+        """Begin with an empty cache."""
+        self.entries, self.cache, self.older = entries, {}, {}
+        self.lock, self.idle = Lock(), None
+
+    def forget(self) -> None:
+        """Give up all remembered words."""
+        with self.lock:
+            self.cache, self.older = {}, {}
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as bytes, four for each id."""
+        if self.idle:
+            self.idle.cancel()
+        with self.lock:
+            encoded = self._encode_all(texts)
+        self.idle = Timer(IDLE_SECONDS, self.forget)
+        self.idle.daemon = True
+        self.idle.start()
+        return encoded
+
+    def _encode_all(self, texts: list[str]) -> list[bytes]:
         if len(self.cache) > self.entries:
             self.cache, self.older = {}, self.cache
         split = [self.split(text) for text in texts]
@@ -100,13 +125,13 @@ def shared_encoder(path: str) -> WordCachedEncoder:
     return WordCachedEncoder(path)
 
 
-def batches(texts: list[str], most_chars: int = 2 << 20) -> Iterable[tuple[int, int]]:
-    """Index ranges of consecutive texts with about ``most_chars`` characters each."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        size += len(text)
-        if size >= most_chars:
-            yield start, i + 1
-            start, size = i + 1, 0
-    if start < len(texts):
-        yield start, len(texts)
+def text_batches(table: pa.RecordBatch, most_bytes: int = 2 << 20) -> Iterator[tuple[list[int], list[str]]]:
+    """doc_ids and texts of a table in slices of about ``most_bytes``, so that few texts are Python strings at a time."""
+    lengths = pc.binary_length(table["text"]).to_numpy(zero_copy_only=False)
+    ends = np.searchsorted(np.cumsum(lengths), np.arange(most_bytes, lengths.sum() + most_bytes, most_bytes)) + 1
+    start = 0
+    for end in [*np.unique(np.minimum(ends, len(table))).tolist(), len(table)]:
+        if end > start:
+            part = table.slice(start, end - start)
+            yield part["doc_id"].to_pylist(), part["text"].to_pylist()
+            start = end
