@@ -74,4 +74,5 @@ def materialize(df: DataFrame, name: str = "materialized", partition_by: tuple[s
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     # Reading with the written schema keeps partition columns' types (no type inference from paths).
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    columns = ["`" + c.replace("`", "``") + "`" for c in df.columns]  # a name may hold dots
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*columns)
