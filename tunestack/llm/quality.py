@@ -85,12 +85,14 @@ def judge_quality(docs: DataFrame, host: str = "source", min_words: int = 50, ma
         F.count(F.lit(1)).alias("line_docs")).filter(F.col("line_docs") > min_line_docs)
     common = common.join(per_host, common["host"].eqNullSafe(per_host["host"])).filter(
         F.col("line_docs") * 100 > F.col("host_docs") * max_host_percent).select(common["host"], "h1", "h2")
+    common = materialize(common, "common-lines")
     # A repeated row has the same lines in the same places, so it adds nothing to the set.
     hit = found.join(common, _same_line(found, common), "left_semi").groupBy("doc_id", "content", "full").agg(
         F.collect_set(F.struct("line", "chars")).alias("hits"))
     left = F.col("full") - F.aggregate("hits", F.lit(0), lambda total, x: total + x["chars"])
-    hit = hit.select("doc_id", "content", F.col("hits.line").alias("lines"),
-                     (left * 100 < F.col("full") * min_left_percent).alias("depleted"))
+    # Written, so that Spark knows how few these are and needn't move all texts to them.
+    hit = materialize(hit.select("doc_id", "content", F.col("hits.line").alias("lines"),
+                                 (left * 100 < F.col("full") * min_left_percent).alias("depleted")), "common-line-documents")
 
     judged = base.withColumn("content", F.xxhash64("text")).join(hit, ["doc_id", "content"], "left").withColumn("stats", word_statistics(F.col("text")))
     n_words, repeated = F.col("stats.n_words"), F.col("stats.n_repeat_words")
