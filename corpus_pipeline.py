@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestack.llm.columns import with_text
+from tunestack.llm.columns import quoted, with_text
 from tunestack.llm.line_dedup import drop_repeated_lines
 from tunestack.llm.ngram_join import near_duplicate_groups
 from tunestack.llm.packing import pack_documents
@@ -21,18 +21,26 @@ from tunestack.session import materialize
 from tunestack.sources.tables import read_table
 
 
+def _bare(docs: DataFrame) -> DataFrame:
+    """doc_id, text and source, the other columns in one struct: operators add columns that may have their names."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "source")]
+    return docs.select("doc_id", "text", "source", F.struct(F.lit(0).alias("_"), *[docs[quoted(c)] for c in others]).alias("other_columns"))
+
+
 def _documents(changed: DataFrame, docs: DataFrame) -> DataFrame:
-    return with_text(changed, F.col("text")).select(*docs.columns)
+    """The columns of ``docs`` from an operator's result for :func:`_bare`."""
+    whole = changed.select(*[quoted(c) if c in ("doc_id", "text", "source") else F.col("other_columns")[c].alias(c) for c in docs.columns])
+    return with_text(whole, F.col("text"))
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject, and lines that are common on their host."""
-    return _documents(judge_quality(docs).filter("kept"), docs)
+    return _documents(judge_quality(_bare(docs)).filter("kept"), docs)
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave a line that three or more documents share in one of them only."""
-    return _documents(drop_repeated_lines(docs), docs)
+    return _documents(drop_repeated_lines(_bare(docs)), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +51,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove strings of 400 bytes that occur more than once."""
-    return _documents(drop_repeated_strings(docs), docs)
+    return _documents(drop_repeated_strings(_bare(docs)), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -54,12 +54,17 @@ def with_text(docs: DataFrame, text: Column) -> DataFrame:
     return out.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else out
 
 
+def quoted(name: str) -> str:
+    """A column's name as one that may hold dots."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def packed(docs: DataFrame) -> DataFrame:
     """doc_id, text (null counting as empty) and all other columns of ``docs`` in the struct ``rest``.
 
     Helper columns added later then can't clash with columns of ``docs``.
     """
-    rest = [docs[c] for c in docs.columns if c not in ("doc_id", "text")]
+    rest = [docs[quoted(c)] for c in docs.columns if c not in ("doc_id", "text")]
     return docs.select("doc_id", whole_text(docs).alias("text"), F.struct(F.lit(0).alias("_"), *rest).alias("rest"))
 
 

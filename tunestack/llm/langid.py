@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tunestack.llm.columns import whole_text
 from tunestack.llm.linear import Sparse, softmax, temperature, train
 
-LETTER = re.compile(r"[^\W\d_]")
+LETTER_OR_NUMBER_SIGN = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 FEATURE_BITS = 16
 GRAMS = (1, 2, 3)
@@ -22,6 +22,11 @@ GRAMS = (1, 2, 3)
 SCALE = 30.0
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter of any alphabet; signs such as a half or a raised two are none."""
+    return any(found.group().isalpha() for found in LETTER_OR_NUMBER_SIGN.finditer(text))
+
+
 def gram_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashed character n-grams of all texts one after another, and len(texts) + 1 offsets.
 
@@ -56,7 +61,7 @@ class LanguageModel:
     def predict(self, texts: list[str]) -> list[tuple[str, float]]:
         """Language and calibrated probability of each text; ``und`` and 0 where it has no letter."""
         out = [(UNKNOWN, 0.0)] * len(texts)
-        real = [i for i, text in enumerate(texts) if LETTER.search(text)]
+        real = [i for i, text in enumerate(texts) if has_letter(text)]
         if not real or not self.languages:
             return out
         features, offsets = gram_features([texts[i] for i in real])
@@ -71,7 +76,7 @@ class LanguageModel:
 def fit(texts: list[str], labels: list[str]) -> LanguageModel:
     """Train on four fifths of the texts and calibrate on the rest."""
     languages = sorted(set(labels))
-    kept = [i for i, text in enumerate(texts) if LETTER.search(text)]
+    kept = [i for i, text in enumerate(texts) if has_letter(text)]
     if not kept:
         return LanguageModel([], np.zeros((1, 0)), 1.0)
     counted: list[Sparse] = []

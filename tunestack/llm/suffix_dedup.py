@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tunestack.llm.buffers import BYTE_CODES, U64, RangeHashes, gram_hashes, sliding_min, text_bytes
 from tunestack.llm.columns import packed, unpacked
@@ -214,7 +215,7 @@ def drop_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
 
     added = ["text", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
     joined = base.join(ranges, "doc_id", "left")
-    rest = base.schema["rest"].dataType.simpleString()
-    done = joined.select("doc_id", "rest", "text", "ranges").mapInArrow(
-        remove, f"doc_id long, rest {rest}, text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    schema = T.StructType([T.StructField("doc_id", T.LongType()), base.schema["rest"], T.StructField("text", T.StringType()),
+                           *[T.StructField(c, T.LongType()) for c in added[1:4]], T.StructField("kept_sha256", T.StringType())])
+    done = joined.select("doc_id", "rest", "text", "ranges").mapInArrow(remove, schema)
     return unpacked(done, docs.columns, *added[1:])
