@@ -51,10 +51,6 @@ def word_statistics(text: Column) -> Column:
     return let(of_words, lambda w: F.struct(*[f(w).cast("long").alias(name) for name, f in counts.items()]))
 
 
-def _same_line(left: DataFrame, right: DataFrame) -> Column:
-    return (left["h1"] == right["h1"]) & (left["h2"] == right["h2"]) & left["host"].eqNullSafe(right["host"])
-
-
 def judge_quality(docs: DataFrame, host: str = "source", min_words: int = 50, max_repeat_percent: int = 50,
                   min_line_docs: int = 5, max_host_percent: int = 10, min_left_percent: int = 30) -> DataFrame:
     """Word statistics, a verdict and the text without lines that are common on the document's host.
@@ -74,34 +70,31 @@ def judge_quality(docs: DataFrame, host: str = "source", min_words: int = 50, ma
     as empty; a null host is a host of its own; columns named like added ones are replaced.
     """
     base = packed(docs).withColumn("host", F.col("rest")[host])
-    keyed = let(lines(F.col("text")), lambda all_lines: F.transform(all_lines, lambda line, i: let(
-        strip(line), lambda x: F.struct(i.alias("line"), F.char_length(x).alias("chars"),
-                                        wide_hash(lower_ascii(x)).alias("hash")))))
-    found = materialize(base.select("doc_id", "host", F.char_length("text").alias("full"), F.xxhash64("text").alias("content"),
-                                    F.explode(keyed).alias("x")).filter(F.col("x.chars") > 0).select(
-        "doc_id", "host", "full", "content", "x.line", "x.chars", "x.hash.*"), "host-lines")
+    keyed = F.array_distinct(F.transform(F.filter(F.transform(lines(F.col("text")), strip), lambda x: x != ""),
+                                         lambda x: wide_hash(lower_ascii(x))))
+    found = materialize(base.select("host", F.xxhash64("text").alias("content"), F.inline(keyed)), "host-lines")
     per_host = found.select("host", "content").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("host_docs"))
     common = found.select("host", "h1", "h2", "content").distinct().groupBy("host", "h1", "h2").agg(
         F.count(F.lit(1)).alias("line_docs")).filter(F.col("line_docs") > min_line_docs)
     common = common.join(per_host, common["host"].eqNullSafe(per_host["host"])).filter(
         F.col("line_docs") * 100 > F.col("host_docs") * max_host_percent).select(common["host"], "h1", "h2")
-    common = materialize(common, "common-lines")
-    # A repeated row has the same lines in the same places, so it adds nothing to the set.
-    hit = found.join(common, _same_line(found, common), "left_semi").groupBy("doc_id", "content", "full").agg(
-        F.collect_set(F.struct("line", "chars")).alias("hits"))
-    left = F.col("full") - F.aggregate("hits", F.lit(0), lambda total, x: total + x["chars"])
-    # Written, so that Spark knows how few these are and needn't move all texts to them.
-    hit = materialize(hit.select("doc_id", "content", F.col("hits.line").alias("lines"),
-                                 (left * 100 < F.col("full") * min_left_percent).alias("depleted")), "common-line-documents")
-
-    judged = base.withColumn("content", F.xxhash64("text")).join(hit, ["doc_id", "content"], "left").withColumn("stats", word_statistics(F.col("text")))
-    n_words, repeated = F.col("stats.n_words"), F.col("stats.n_repeat_words")
+    # At most 100 / max_host_percent times as many lines as a host's documents have on average, so they can come to the
+    # documents and texts stay where they are.
+    per_host = materialize(common.groupBy("host").agg(F.collect_set(F.struct("h1", "h2")).alias("common")), "common-lines")
+    of_host = per_host.select(F.col("host").alias("of_host"), "common")
+    judged = base.join(of_host, base["host"].eqNullSafe(of_host["of_host"]), "left").withColumn("stats", word_statistics(F.col("text")))
+
+    marked = F.transform(lines(F.col("text")), lambda line: F.struct(line.alias("line"), F.array_contains(
+        F.col("common"), wide_hash(lower_ascii(strip(line)))).alias("common")))
+    cleaned = let(marked, lambda all_lines: F.struct(
+        F.array_join(F.transform(F.filter(all_lines, lambda x: ~x["common"]), lambda x: x["line"]), "\n").alias("text"),
+        F.aggregate(all_lines, F.lit(0), lambda n, x: n + F.when(x["common"], F.char_length(strip(x["line"]))).otherwise(0)).alias("gone")))
+    judged = judged.withColumn("cleaned", F.when(F.col("common").isNotNull(), cleaned))
+    n_words, repeated, full = F.col("stats.n_words"), F.col("stats.n_repeat_words"), F.char_length("text")
     base_failed = (n_words < min_words) | (repeated * 100 > n_words * max_repeat_percent)
-    depleted = F.coalesce("depleted", F.lit(False))
-    clean = let(lines(F.col("text")), lambda all_lines: F.array_join(F.transform(F.array_except(
-        F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("lines")), lambda i: all_lines[i]), "\n"))
-    judged = judged.select(
-        "doc_id", "rest", "stats.*", base_failed.alias("base_failed"), (~base_failed & ~depleted).alias("kept"),
-        F.when(F.col("lines").isNull(), F.col("text")).otherwise(clean).alias("text"))
+    gone = F.coalesce("cleaned.gone", F.lit(0))
+    depleted = (gone > 0) & ((full - gone) * 100 < full * min_left_percent)
+    judged = judged.select("doc_id", "rest", "stats.*", base_failed.alias("base_failed"), (~base_failed & ~depleted).alias("kept"),
+                           F.coalesce("cleaned.text", "text").alias("text"))
     return unpacked(judged, docs.columns, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     "base_failed", "kept")
