@@ -9,9 +9,6 @@ from tunestack.jobs import quality_jobs, star_jobs
 
 STAR_QUERIES = [
     "stg_tracks_typed",
-    "dim_artist",
-    "dim_album",
-    "tracks_without_album",
     "explicit_share_by_genre",
     "album_most_streamed_version",
     "album_attribute_conflicts",
