@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -17,7 +18,7 @@ SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 UNEVEN = re.compile(r"\s\s|\A\s|\s\Z")
 #: Without these, only single spaces and line feeds can stand between words.
 MAYBE_UNEVEN = ["  ", " \n", "\n ", "\n\n", *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n")]
-CHUNK_WORDS = 50_000
+CHUNK_WORDS = 10_000
 #: Spark keeps idle Python processes for a while; an encoder's words leave their memory after this many seconds.
 IDLE_SECONDS = 3.0
 
@@ -41,6 +42,8 @@ class WordCachedEncoder:
     def __init__(self, path: str, entries: int = 400_000):
         from tokenizers import Tokenizer
 
+        # A task has one core, and memory that more threads take isn't given back.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         size = self.tokenizer.get_vocab_size()
