@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tunestack.functions import text
 from tunestack.operators.graph import bipartite_components
-from tunestack.plans import feed, incremental
-from tunestack.session import new_work_dir, resolve_run_ts
+from tunestack.plans import charts, feed, incremental
+from tunestack.session import materialize, new_work_dir, resolve_run_ts
 from tunestack.sources.tables import read_table
 
 
@@ -87,3 +87,17 @@ def track_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     typed = feed.valid_typed_rows(read_table(spark, tables_dir, "track_feed"), resolve_run_ts(spark),
                                   ("drop_id", *feed.FILE_LINEAGE))
     return incremental.track_history(typed, read_table(spark, tables_dir, "landing_drops"))
+
+
+def weekly_country_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each country's 100 tracks with the most streams gained in a week, with movement and weeks on the chart."""
+    typed = feed.valid_typed_rows(read_table(spark, tables_dir, "track_feed"), resolve_run_ts(spark),
+                                  ("drop_id", *feed.FILE_LINEAGE))
+    return charts.weekly_country_chart(typed, read_table(spark, tables_dir, "landing_drops"))
+
+
+def feed_record_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fate of every landed record, so that any figure of the stream fact or any loss can be traced."""
+    judged = feed.validate(read_table(spark, tables_dir, "track_feed"), resolve_run_ts(spark))
+    keys = [feed.typed_value(c) for c in incremental.STREAM_KEY]
+    return incremental.record_lineage(materialize(judged.select(*feed.FILE_LINEAGE, *keys, "error_reason"), "judged"))

@@ -130,6 +130,27 @@ def new_tracks_per_file(typed: DataFrame, drops: DataFrame) -> DataFrame:
     )
 
 
+def record_lineage(judged: DataFrame) -> DataFrame:
+    """What became of every landed record: rejected, replaced by a later record of its key, or current in the stream fact.
+
+    ``judged`` has drop_file, line_no, landed_at, track_id, country and error_reason (null: valid). Rows with equal
+    drop_file and line_no are copies of one record. Valid records follow the order in which the merge prefers them.
+    """
+    carried = ["landed_at", *STREAM_KEY, "error_reason"]
+    records = judged.groupBy("drop_file", "line_no").agg(F.count(F.lit(1)).alias("copies"), F.max(F.struct(*carried)).alias("r")) \
+        .select("drop_file", "line_no", "copies", *[F.col("r")[c].alias(c) for c in carried])
+    valid = F.col("error_reason").isNull()
+    # A rejected record is a group of its own: many of them have the same blank key.
+    alone = F.when(~valid, F.struct("drop_file", "line_no"))
+    later = F.lead(F.struct("drop_file", "line_no")).over(Window.partitionBy(*STREAM_KEY, alone).orderBy(*VERSION))
+    traced = records.withColumn("later", later)
+    return traced.select(
+        "drop_file", "line_no", "copies",
+        F.when(~valid, "rejected").when(F.col("later").isNull(), "current").otherwise("replaced").alias("outcome"),
+        "error_reason", F.when(valid, surrogate_key(F.col("track_id"), F.col("country"))).alias("stream_id"),
+        F.col("later.drop_file").alias("replaced_by_file"), F.col("later.line_no").alias("replaced_by_line"))
+
+
 HISTORY = ("track_name", "artist_name", "album_name", "genre", "label")
 
 
