@@ -171,3 +171,32 @@ def test_raw_csv_files(spark, tmp_path):
     assert sorted(r[0] for r in left) == ["b.csv", "c.csv"]
     run_csv_files(run, files)
     assert finished_runs(spark, run.areas).count() == 4
+
+
+def _jobs(spark, work) -> int:
+    """Number of Spark jobs that ``work`` starts."""
+    group = f"jobs-{id(work)}"
+    spark.sparkContext.setJobGroup(group, "counted")
+    work()
+    spark.sparkContext.setJobGroup("other", "not counted")
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
+def test_files_together_as_one_after_another(spark):
+    # Every second file passes; each of them gets a star of its own.
+    contents = [[dict(track_id=f"t{i}"), dict(track_id=f"t{i % 2 and i}", artist_name=f"B{i}"), dict(track_id=f"u{i}", artist_name="B")]
+                for i in range(1, 7)]
+    contents[3][1]["track_id"] = "t4"
+
+    def run(n, one_by_one=False):
+        run = new_run(spark)
+        files = [land(spark, run.areas.landing, f"{i}.csv", i, rows) for i, rows in enumerate(contents[:n])]
+        jobs = _jobs(spark, lambda: [run.run_files([f]) for f in files] if one_by_one else run.run_files(files))
+        log = sorted((r.drop_file, r.status, r.first_failed_check or "", r.valid_rows, r.artists, r.albums, r.fact_rows)
+                     for r in finished_runs(spark, run.areas).collect())
+        return jobs, log, _state(spark, run)
+
+    few, together, straight = run(2), run(6), run(6, one_by_one=True)
+    assert together[1:] == straight[1:]
+    assert {status for _, status, *_ in together[1]} == {"built", "failed"}
+    assert together[0] <= few[0] + 5 < straight[0]

@@ -70,6 +70,20 @@ def measure_checks(df: DataFrame, checks: Sequence[Check]) -> dict[str, int]:
     return results
 
 
+def measure_checks_by(df: DataFrame, by: str, checks: Sequence[Check]) -> dict[str, dict[str, int]]:
+    """:func:`measure_checks` for each value of ``by`` that has rows, in as many jobs as for one table."""
+    fused = [c for c in checks if c.duplicate_keys is None]
+    aggs = [(F.count(F.lit(1)) if c.row_count else F.count_if(c.count_if)).alias(f"c{i}") for i, c in enumerate(fused)]
+    results = {r[by]: {c.name: 0 for c in checks} | {c.name: r[f"c{i}"] for i, c in enumerate(fused)}
+               for r in df.groupBy(by).agg(F.count(F.lit(1)), *aggs).collect()}
+    for c in checks:
+        if c.duplicate_keys is not None:
+            repeated = df.groupBy(by, *c.duplicate_keys).agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") > 1)
+            for r in repeated.groupBy(by).count().collect():
+                results[r[by]][c.name] = r["count"]
+    return results
+
+
 REPORT_SCHEMA = T.StructType([
     T.StructField("position", T.IntegerType(), False),
     T.StructField("check_name", T.StringType(), False),

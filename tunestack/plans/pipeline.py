@@ -43,19 +43,25 @@ def build_star(typed: DataFrame, run_ts: _dt.datetime) -> dict[str, DataFrame]:
             "daily_top_artists": marts.daily_top_artists(fact, artists), "monthly_genre_trends": marts.monthly_genre_trends(fact)}
 
 
-def publish_star(wh: Warehouse, run_ts: _dt.datetime) -> dict[str, DataFrame]:
+def publish_star(wh: Warehouse, run_ts: _dt.datetime, staged: DataFrame | None = None, load: str | None = None,
+                 shown: str | None = None) -> dict[str, DataFrame]:
     """Build dimensions, fact and marts from the staging table; readers get to see all of them or none.
 
     The marts are computed from the fact as written. Returns the written tables by name; they keep this
     content when a later build takes their place.
+
+    With ``staged``, rows of several loads told apart by the column ``load``, each load gets a star of its
+    own. The returned tables hold all of them with that column, the published ones that of the load ``shown``.
     """
-    typed = wh.replace_view(wh.silver, "stg_tracks_typed", typed_view_sql(wh.silver))
-    release = Release(wh)
-    artists = release.write(star.dim_artist(typed, run_ts), wh.silver, "dim_artist")
-    release.write(star.dim_album(typed, run_ts), wh.silver, "dim_album")
-    fact = release.write(star.fact_streams(typed, run_ts), wh.silver, "fact_streams")
-    release.write(marts.daily_top_artists(fact, artists), wh.gold, "daily_top_artists")
-    release.write(marts.monthly_genre_trends(fact), wh.gold, "monthly_genre_trends")
+    typed, within = wh.replace_view(wh.silver, "stg_tracks_typed", typed_view_sql(wh.silver)), ()
+    if staged is not None:
+        typed, within = star.typed_view(staged, (load,)), (load,)
+    release = Release(wh, load, shown)
+    artists = release.write(star.dim_artist(typed, run_ts, within), wh.silver, "dim_artist")
+    release.write(star.dim_album(typed, run_ts, within), wh.silver, "dim_album")
+    fact = release.write(star.fact_streams(typed, run_ts, within), wh.silver, "fact_streams")
+    release.write(marts.daily_top_artists(fact, artists, within), wh.gold, "daily_top_artists")
+    release.write(marts.monthly_genre_trends(fact, within), wh.gold, "monthly_genre_trends")
     release.publish()
     return {name: df for (_, name), df in release.written.items()}
 

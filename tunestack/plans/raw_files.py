@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunestack.plans.daily import REFUSED, DailyRun, LandedFile, finished_runs, store_validated
+from tunestack.plans.daily import Batch, DailyRun, LandedFile, finished_runs, store_validated
 from tunestack.plans.schema import FEED_COLUMNS, UNCHECKED_COLUMNS
 from tunestack.session import materialize
 from tunestack.sources import csv_lines
@@ -31,11 +31,10 @@ def check_headers(heads: DataFrame) -> DataFrame:
 
 
 def run_csv_files(run: DailyRun, files: Iterable[LandedFile], run_id: str = "csv") -> None:
-    """Take raw CSV files in the landing area through the daily run, one after another by name.
+    """Take raw CSV files in the landing area through the daily run, in the order of their names.
 
     A file whose header lacks a checked column is refused: nothing but the log entry is written for
-    it. Records that don't fit their header join the file's rejects as they stand in the file. Files are
-    parsed and validated together, which doesn't depend on their order. As in
+    it. Records that don't fit their header join the file's rejects as they stand in the file. As in
     :meth:`DailyRun.run_files`, a repeated ``run_id`` leaves out finished files.
     """
     done = {r[0] for r in finished_runs(run.spark, run.areas).filter(F.col("run_id") == run_id).select("drop_file").collect()}
@@ -53,10 +52,5 @@ def run_csv_files(run: DailyRun, files: Iterable[LandedFile], run_id: str = "csv
     bound = materialize(csv_lines.bind_by_header(records, heads, FEED_COLUMNS, optional_last="label"), "raw-records")
     validated = store_validated(bound.filter("accepted").select(F.col("file_name").alias("drop_file"), "line_no", *FEED_COLUMNS), run.run_ts)
     malformed = bound.filter(~F.col("accepted")).select(
-        "file_name", "line_no", F.col("record").alias("raw_record"), F.lit("malformed row").alias("error_reason"))
-    for file in todo:
-        if file.drop_file not in names:
-            run.log(file, run_id, REFUSED, {})
-        else:
-            run.run_file(file, validated.filter(F.col("drop_file") == file.drop_file), run_id,
-                         malformed.filter(F.col("file_name") == file.drop_file))
+        F.col("file_name").alias("drop_file"), "line_no", F.col("record").alias("raw_record"), F.lit("malformed row").alias("error_reason"))
+    run.run_batch(todo, run_id, Batch([f for f in todo if f.drop_file in names], validated, malformed))

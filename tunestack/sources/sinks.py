@@ -52,10 +52,15 @@ class Warehouse:
 
 
 class Release:
-    """Tables that readers get to see together: all are written first, then the catalog is pointed at them."""
+    """Tables that readers get to see together: all are written first, then the catalog is pointed at them.
 
-    def __init__(self, warehouse: Warehouse):
+    Tables may be written for several loads at once, told apart by the column ``load``. Readers then
+    get to see the rows of the load ``shown``, without that column; those of the others stay beside them.
+    """
+
+    def __init__(self, warehouse: Warehouse, load: str | None = None, shown: str | None = None):
         self.warehouse, self.spark = warehouse, warehouse.spark
+        self.load, self.shown = load, shown
         stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
         self.folder = f"{warehouse.location}/loads/{stamp}-{uuid.uuid4().hex[:12]}"
         self.written: dict[tuple[str, str], DataFrame] = {}
@@ -63,8 +68,11 @@ class Release:
     def write(self, df: DataFrame, db: str, name: str) -> DataFrame:
         """Write the new content of ``db.name`` out of readers' sight and return it as read back."""
         path = self._path(db, name)
-        df.write.mode("errorifexists").parquet(path)
-        self.written[db, name] = self.spark.read.schema(df.schema).parquet(path)
+        if self.load:
+            df.withColumn("shown", F.col(self.load) == F.lit(self.shown)).write.mode("errorifexists").partitionBy("shown").parquet(path)
+        else:
+            df.write.mode("errorifexists").parquet(path)
+        self.written[db, name] = self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
         return self.written[db, name]
 
     def _path(self, db: str, name: str) -> str:
@@ -75,7 +83,9 @@ class Release:
         before = []
         try:
             for (db, name), new in self.written.items():
-                before.append((db, name, self._point(db, name, self._path(db, name), new.schema)))
+                path = self._path(db, name) + ("/shown=true" if self.load else "")
+                schema = T.StructType([f for f in new.schema if f.name != self.load])
+                before.append((db, name, self._point(db, name, path, schema)))
         except Exception:
             for db, name, old in before:
                 if old:
