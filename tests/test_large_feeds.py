@@ -26,3 +26,17 @@ def test_profile_parts_grow_in_number_with_the_feed(spark, tmp_path, monkeypatch
     assert ", 7), REPARTITION_BY_NUM" in profile._jdf.queryExecution().executedPlan().toString()
     got = {(r["drop_file"], r["column"]): (r["rows"], r["distinct_values"]) for r in profile.collect()}
     assert len(got) == 38 and got["0.csv", "track_id"] == (30, 30) and got["1.csv", "mode"] == (30, 2)
+
+
+def test_components_read_their_links_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(len(part))
+            yield part
+
+    links = spark.createDataFrame([("a", "1"), ("b", "1"), ("b", "2"), ("c", "2"), ("d", None)], "name string, track string")
+    got = bipartite_components(links.mapInPandas(counted, links.schema), "name", "track").collect()
+    assert {r["name"]: (r["component"], r["size"]) for r in got} == {"a": ("a", 3), "b": ("a", 3), "c": ("a", 3), "d": ("d", 1)}
+    assert read.value == 5
