@@ -28,6 +28,14 @@ def test_profile_parts_grow_in_number_with_the_feed(spark, tmp_path, monkeypatch
     assert len(got) == 38 and got["0.csv", "track_id"] == (30, 30) and got["1.csv", "mode"] == (30, 2)
 
 
+def test_rejects_are_found_without_writing_the_feed(spark, tmp_path, monkeypatch):
+    tables = _feed(spark, tmp_path)
+    monkeypatch.setattr(feed, "materialize", None)
+    got = validation_jobs.rejected_tracks(spark, tables).collect()
+    assert sorted(r["line_no"] for r in got) == list(range(0, 60, 3))
+    assert {r["error_reason"] for r in got} == {"mode must be 0 or 1: 7.0"}
+
+
 def test_components_read_their_links_once(spark):
     read = spark.sparkContext.accumulator(0)
 
