@@ -48,3 +48,11 @@ def test_components_read_their_links_once(spark):
     got = bipartite_components(links.mapInPandas(counted, links.schema), "name", "track").collect()
     assert {r["name"]: (r["component"], r["size"]) for r in got} == {"a": ("a", 3), "b": ("a", 3), "c": ("a", 3), "d": ("d", 1)}
     assert read.value == 5
+
+
+def test_sketch_of_few_values_is_small_and_exact(spark):
+    rows = spark.createDataFrame([(g, v) for g in range(3) for v in ("", "x", "y", None)][:-4] + [(9, None)], "g int, v string")
+    counted = rows.groupBy("g").agg(stats_jobs._approx_distinct("v").alias("n"))
+    assert {r["g"]: r["n"] for r in counted.collect()} == {0: 3.0, 1: 3.0, 9: 0.0}
+    sketch = F.hll_sketch_agg(F.xxhash64("v"), stats_jobs.SKETCH_LOG_SIZE)
+    assert rows.groupBy("g").agg(F.length(sketch).alias("size")).agg(F.max("size")).first()[0] < 100
