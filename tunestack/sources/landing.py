@@ -8,6 +8,7 @@ the next attempt, and readers take the last one.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,10 +33,15 @@ def partition_path(spark: SparkSession, folder: str, **values: object) -> str:
     return "/".join([folder, *[f"{c}={escape(str(v))}" for c, v in values.items()]])
 
 
-def _attempts(spark: SparkSession, folder: str) -> list[int]:
+def _values(spark: SparkSession, folder: str, column: str) -> dict[str, str]:
+    """Partitions of ``column`` right below a folder: value and folder name."""
     files, where = _open(spark, folder)
     names = [x.getPath().getName() for x in files.listStatus(where)] if files.exists(where) else []
-    return sorted(int(n.split("=")[1]) for n in names if n.startswith("attempt="))
+    return {unquote(n.split("=", 1)[1]): n for n in names if n.startswith(f"{column}=")}
+
+
+def _attempts(spark: SparkSession, folder: str) -> list[int]:
+    return sorted(map(int, _values(spark, folder, "attempt")))
 
 
 def read_landed(spark: SparkSession, landing: str, archive: str, files: dict[str, object], schema: str,
@@ -45,14 +51,15 @@ def read_landed(spark: SparkSession, landing: str, archive: str, files: dict[str
     A file that an interrupted run has already moved is read from its last attempt in the archive; one
     without records has no folder in either.
     """
-    landed, moved = [], []
+    here, landed, moved = _values(spark, landing, "drop_file"), [], []
+    archived_any = path_exists(spark, archive)
     for name, run_date in files.items():
-        path = partition_path(spark, landing, drop_file=name)
-        archived = partition_path(spark, archive, run_date=run_date, drop_file=name)
-        if path_exists(spark, path):
-            landed.append(path)
-        elif attempts := _attempts(spark, archived):
-            moved.append(f"{archived}/attempt={attempts[-1]}")
+        if name in here:
+            landed.append(f"{landing}/{here[name]}")
+        elif archived_any:
+            archived = partition_path(spark, archive, run_date=run_date, drop_file=name)
+            if attempts := _attempts(spark, archived):
+                moved.append(f"{archived}/attempt={attempts[-1]}")
     rows = spark.createDataFrame([], schema)
     for base, paths in ((landing, landed), (archive, moved)):
         if paths:
