@@ -23,6 +23,7 @@ from tunestack.operators.dimensional import join_null_safe
 from tunestack.plans import feed, incremental, marts
 from tunestack.plans.daily import FILE_SCHEMA, DailyRun, LandedFile
 from tunestack.plans.schema import FEED_COLUMNS
+from tunestack.session import materialize
 from tunestack.sources.landing import path_exists
 from tunestack.sources.sinks import write_partitions_by_file
 
@@ -67,11 +68,11 @@ def validation_handler(spark: SparkSession, data_dir: str, valid_dir: str, rejec
                        run_ts: _dt.datetime) -> BatchHandler:
     """Validate each landed file; valid and rejected rows replace that file's partition of each output."""
     def handle(manifests: DataFrame, batch_id: int) -> None:
-        annotated = feed.validate_materialized(file_records(spark, data_dir, manifests), run_ts)
-        out = annotated.select("drop_file", "line_no", "track_id", "error_reason", *FEED_COLUMNS[1:])
+        annotated = materialize(feed.validate(file_records(spark, data_dir, manifests), run_ts), "validated", ("is_valid",))
+        out = annotated.select("drop_file", "line_no", "track_id", "error_reason", *FEED_COLUMNS[1:], "is_valid")
         landed = manifests.select("drop_file")
-        write_partitions_by_file(out.filter(F.col("error_reason").isNull()), valid_dir, ["drop_file"], landed)
-        write_partitions_by_file(out.filter(F.col("error_reason").isNotNull()), rejected_dir, ["drop_file"], landed)
+        write_partitions_by_file(out.filter("is_valid").drop("is_valid"), valid_dir, ["drop_file"], landed)
+        write_partitions_by_file(out.filter("not is_valid").drop("is_valid"), rejected_dir, ["drop_file"], landed)
     return handle
 
 
