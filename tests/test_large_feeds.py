@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tests.landing import BASE
+from tests.landing import BASE, START
 from tunestack.jobs import stats_jobs, validation_jobs
 from tunestack.operators.graph import bipartite_components
 from tunestack.plans import feed
 from tunestack.plans.schema import FEED_COLUMNS
+from tunestack.session import DEFAULT_RUN_TS
 
 
 def _feed(spark, folder, n=60):
@@ -56,3 +57,26 @@ def test_sketch_of_few_values_is_small_and_exact(spark):
     assert {r["g"]: r["n"] for r in counted.collect()} == {0: 3.0, 1: 3.0, 9: 0.0}
     sketch = F.hll_sketch_agg(F.xxhash64("v"), stats_jobs.SKETCH_LOG_SIZE)
     assert rows.groupBy("g").agg(F.length(sketch).alias("size")).agg(F.max("size")).first()[0] < 100
+
+
+def test_records_are_judged_by_compiled_code(spark, tmp_path):
+    records = spark.read.parquet(f"{_feed(spark, tmp_path)}/track_feed.parquet")
+    typed = feed.valid_typed_rows(records, DEFAULT_RUN_TS, ("drop_file", "line_no"))
+    methods = typed._jdf.queryExecution().debug().codegenToSeq()
+    # The JVM interprets methods above 8000 bytes.
+    assert 0 < max(methods.apply(i)._3().maxMethodCodeSize() for i in range(methods.size())) < 8000
+
+
+def test_typed_rows_follow_the_rules_for_odd_text(spark):
+    # Made-up odd values, each in a record of its own.
+    odd = ["", " ", None, " ", "5", " 5\n", "+5", "-5", "٥", "1_0", "1e0", "0.", ".5", "0", "-0", "1", "1.0", "1.0004", "0.00004", "11", "12", "100",
+           "101", "32768", "9223372036854775808", "1e400", "nan", "inf", "x", "5 5", "true ", "True", "2024-1-2", " 2/1/2024　", "1899-12-31",
+           "2024-02-30", "2027-01-01", "-60.004", "-1"]
+    rows = [dict(BASE, **{"track_id": "t", c: v}) for c in FEED_COLUMNS for v in odd]
+    schema = "drop_file string, line_no long, landed_at timestamp, " + ", ".join(f"{c} string" for c in FEED_COLUMNS)
+    records = spark.createDataFrame([("a.csv", i, START, *[r[c] for c in FEED_COLUMNS]) for i, r in enumerate(rows)], schema)
+    judged = feed.validate_materialized(records, DEFAULT_RUN_TS)
+    expected = feed.stage(feed.cleansed(judged, feed.FILE_LINEAGE), DEFAULT_RUN_TS, feed.FILE_LINEAGE).drop("_loaded_at")
+    got = feed.valid_typed_rows(records, DEFAULT_RUN_TS)
+    assert 0 < expected.count() < len(rows)
+    assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
