@@ -54,3 +54,23 @@ def test_stop_between_fact_and_groups(spark, group, summarize):
     expected = summarize(ingest.current_fact(spark, changes)).select(*got.columns)
     assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
     assert got.count() == (1 if group == "artist_name" else 2)
+
+
+@pytest.mark.parametrize("group, summarize", [("artist_name", ingest.artist_totals), ("release_date", ingest.daily_ranking)])
+def test_groups_of_a_batch_are_worked_out_once(spark, group, summarize):
+    root = new_work_dir(spark, "groups_once_test")
+    data, manifests, changes, groups = (f"{root}/{n}" for n in ("data", "manifests", "changes", "groups"))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(part.num_rows)
+            yield part
+
+    fact = ingest.stream_changes_handler(spark, data, changes, DEFAULT_RUN_TS)
+    totals = ingest.groups_handler(spark, changes, groups, group, lambda rows: summarize(rows.mapInArrow(counted, rows.schema)))
+    land(spark, data, "f1.csv", 0, [dict(track_id="a"), dict(track_id="b"), dict(track_id="c", artist_name="B")], manifests)
+    ingest.run_available(spark, manifests, f"{root}/ckpt", lambda batch, n: [h(batch, n) for h in (fact, totals)])
+    assert ingest.current_groups(spark, groups, group).count() == 2
+    # The ranking reads the fact twice: for its rows and for the artists' names.
+    assert read.value == (3 if group == "artist_name" else 6)

@@ -106,8 +106,8 @@ def groups_handler(spark: SparkSession, changes_dir: str, groups_dir: str, group
         members = join_null_safe(changes, touched, [group], "left_semi").select("track_id").distinct()
         fact = incremental.current_streams(changes.join(members, "track_id", "left_semi"))
         found = summarize(join_null_safe(fact, touched, [group], "left_semi")).withColumn("present", F.lit(True))
-        gone = join_null_safe(touched, found, [group], "left_anti")
-        out = found.unionByName(gone, allowMissingColumns=True).withColumn("batch", F.lit(batch_id).cast("long"))
+        # A group that is gone keeps a row without content.
+        out = join_null_safe(touched, found, [group], "left").withColumn("batch", F.lit(batch_id).cast("long"))
         write_partitions_by_file(out, groups_dir, ["batch"])
     return handle
 
