@@ -24,7 +24,6 @@ from tunestack.functions.dates import timestamp_lit
 from tunestack.operators import quality
 from tunestack.plans import checks, feed, pipeline
 from tunestack.plans.schema import FEED_COLUMNS
-from tunestack.session import materialize
 from tunestack.sources.landing import archive_landed, path_exists, read_landed
 from tunestack.sources.sinks import Release, Warehouse, write_partitions_by_file
 
@@ -209,4 +208,4 @@ class DailyRun:
 
 def store_validated(rows: DataFrame, run_ts: _dt.datetime) -> DataFrame:
     """Records of landed files with their verdicts, stored by validity."""
-    return materialize(feed.validate(rows, run_ts), "validated-files", ("is_valid",))
+    return feed.validate_apart(rows, run_ts)
