@@ -103,3 +103,10 @@ def test_stray_quote_keeps_later_lines(spark):
         got = [tuple(r) for r in bound.orderBy("record_no").select("a", "b", "c").collect()]
         assert got == [("1", '5" disc', "x"), (None, "x", "L"), ("2", "two\nlines", "y"), ("3", "plain", "z"),
                        ("4", '12" mix', 'q\n"r", s'), (None, None, None), ("", "y", "L")]
+
+
+def test_steps_of_a_parse_are_not_planned_many_times(spark):
+    lines = spark.createDataFrame([("f", 1, "a,b"), ("f", 2, "1,2")], "file_name string, line_no long, text string")
+    plan = csv_lines.records(csv_lines.clean_lines(lines))._jdf.queryExecution().optimizedPlan().toString()
+    # Record numbers take two windows, for records of one line and for those of several.
+    assert plan.count("Window [") == 4

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunestack.operators.sequences import running_sum
+from tunestack.session import materialize
 
 BOM = "﻿"
 # One CSV field after a comma: a quoted field (quotes doubled inside) or an unquoted run without
@@ -79,6 +80,8 @@ def records(cleaned: DataFrame, block_lines: int = 1 << 16) -> DataFrame:
         "file_name", "line_no", "text", "starts",
         F.when(F.col("starts"), ~F.col("opens")).otherwise(~F.col("stays_open")).alias("ends_balanced"),
     ).withColumn("start_flag", F.col("starts").cast("long"))
+    # Each running sum reads its rows twice, so without a copy the steps above would be planned and run many times over.
+    marked = materialize(marked, "marked-lines")
     numbered = running_sum(marked, ["file_name"], "line_no", "start_flag", "record_no", block_lines)
     single = numbered.filter(F.col("starts") & F.col("ends_balanced")) \
         .select("file_name", "record_no", "line_no", F.col("text").alias("record"))
