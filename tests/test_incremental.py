@@ -58,6 +58,14 @@ def test_files_in_any_order_or_twice_give_the_same_table(spark, data_root):
     assert one.exceptAll(two).isEmpty() and two.exceptAll(one).isEmpty() and not one.isEmpty()
 
 
+def test_changes_of_files_are_merged_only_when_read(spark, data_root):
+    typed, _ = _valid_pdf(spark, f"{data_root}/sf0.001")
+    changes = incremental.stream_changes(typed)
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Aggregate" not in plan
+    assert changes.count() == typed.count()
+
+
 def test_valid_rows_are_filtered_in_one_pass(spark, data_root):
     rows = spark.read.parquet(f"{data_root}/odd/track_feed.parquet")
     counts = Observation()

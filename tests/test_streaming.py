@@ -74,3 +74,22 @@ def test_groups_of_a_batch_are_worked_out_once(spark, group, summarize):
     assert ingest.current_groups(spark, groups, group).count() == 2
     # The ranking reads the fact twice: for its rows and for the artists' names.
     assert read.value == (3 if group == "artist_name" else 6)
+
+
+def test_groups_of_a_batch_need_one_merge_of_the_changes(spark):
+    root = new_work_dir(spark, "groups_merge_test")
+    data, manifests, changes, groups = (f"{root}/{n}" for n in ("data", "manifests", "changes", "groups"))
+    fact = ingest.stream_changes_handler(spark, data, changes, DEFAULT_RUN_TS)
+    plans = []
+
+    def summarize(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return ingest.artist_totals(rows)
+
+    totals = ingest.groups_handler(spark, changes, groups, "artist_name", summarize)
+    for day, artist in enumerate(["A", "B"]):
+        land(spark, data, f"f{day}.csv", day, [dict(track_id="a", artist_name=artist), dict(track_id=f"b{day}")], manifests)
+        ingest.run_available(spark, manifests, f"{root}/ckpt", lambda batch, n: [h(batch, n) for h in (fact, totals)])
+    assert len(plans) == 2 and all("Join" not in p for p in plans)
+    got = {r["artist_name"]: (int(r["total_streams"]), r["keys"]) for r in ingest.current_groups(spark, groups, "artist_name").collect()}
+    assert got == {"A": (200, 2), "B": (100, 1)}

@@ -40,8 +40,11 @@ STREAM_CHANGES = ("track_id string, country string, landed_at timestamp, drop_fi
 
 
 def stream_changes(typed: DataFrame) -> DataFrame:
-    """Each file's last row of a (track_id, country), from typed valid rows with their lineage."""
-    return _last_rows(typed.withColumn("first_landed_at", F.col("landed_at")), "drop_file")
+    """Changes of the stream fact, from typed valid rows with their lineage.
+
+    A file's rows with the same (track_id, country) all stay; they are merged with those of other files on reading.
+    """
+    return typed.select(*STREAM_KEY, *VERSION, *FACT_VALUES, F.col("landed_at").alias("first_landed_at"))
 
 
 def current_streams(changes: DataFrame) -> DataFrame:
@@ -49,11 +52,7 @@ def current_streams(changes: DataFrame) -> DataFrame:
 
     ``first_landed_at`` is the earliest arrival of the key.
     """
-    return _last_rows(changes)
-
-
-def _last_rows(rows: DataFrame, *by: str) -> DataFrame:
-    merged = rows.groupBy(*STREAM_KEY, *[F.col(c).alias(f"__{c}") for c in by]).agg(
+    merged = changes.groupBy(*STREAM_KEY).agg(
         F.max(F.struct(*VERSION, *FACT_VALUES)).alias("last"), F.min("first_landed_at").alias("first_landed_at"))
     return merged.select(*STREAM_KEY, "last.*", "first_landed_at")
 
